@@ -38,31 +38,26 @@ def latest_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
     return out if rank_col else out.drop(name)
 
 
-def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """One row per key holding the row with the largest ``order`` tuple.
+def _first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first under ``order`` with every other column as tie-break.
 
-    Uses a hash aggregate of ``max_by(struct(row), struct(order))`` instead of a
-    window, so no sort is needed and map-side partial aggregation keeps a hot key
-    down to one candidate per task before the shuffle.
+    A ``row_number() = 1`` filter is planned as a WindowGroupLimit: each map
+    task keeps only its best row per key before the shuffle, so a hot key costs
+    one row per task in the exchange, and no struct aggregate (which would fall
+    back to a sort-based aggregation) is needed.
     """
-    value_cols = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*_cols(order))
-    # Ties on the ordering fall back to the whole row so the choice is total.
-    ordering = F.struct(ordering, F.struct(*[F.col(c) for c in value_cols]))
-    packed = F.max_by(F.struct(*[F.col(c) for c in value_cols]), ordering).alias("__best")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in value_cols])
-            .select(*df.columns))
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    return best_row(df, keys, [*order, *rest])
+
+
+def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """One row per key holding the row with the largest ``order`` tuple."""
+    return _first_by(df, keys, [c.desc_nulls_last() for c in _cols(order)])
 
 
 def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key holding the row with the smallest ``order`` tuple."""
-    value_cols = [c for c in df.columns if c not in keys]
-    ordering = F.struct(F.struct(*_cols(order)), F.struct(*[F.col(c) for c in value_cols]))
-    packed = F.min_by(F.struct(*[F.col(c) for c in value_cols]), ordering).alias("__best")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in value_cols])
-            .select(*df.columns))
+    return _first_by(df, keys, [c.asc_nulls_last() for c in _cols(order)])
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, *, contig: str = "chromosome",
