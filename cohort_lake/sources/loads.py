@@ -82,6 +82,25 @@ CLINICAL_CSV_SCHEMAS: Mapping[str, T.StructType] = {
 }
 
 
+SAMPLE_SHEET_SCHEMA = T.StructType([
+    T.StructField("sample", T.StringType()),
+    T.StructField("pop", T.StringType()),
+    T.StructField("super_pop", T.StringType()),
+    T.StructField("gender", T.StringType()),
+])
+
+
+def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated sample sheet with a header row; column names lower-cased.
+
+    Columns are matched by (lower-cased) header name, so sheets that spell the
+    header ``Sample`` or ``Super_Pop`` load the same way.
+    """
+    raw = spark.read.option("header", True).option("sep", "\t").csv(path)
+    lowered = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    return lowered.select(*[F.col(f.name).cast(f.dataType) for f in SAMPLE_SHEET_SCHEMA.fields])
+
+
 def read_clinical_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A headered clinical CSV read with its explicit schema (empty fields become null)."""
     return (spark.read.option("header", True).option("mode", "FAILFAST")

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohort_lake.sources.audit import LoadAudit, exclude_failed_loads, load_audit_state
-from cohort_lake.sources.loads import ingest_clinical_csvs, load_call_files
+from cohort_lake.sources.loads import ingest_clinical_csvs, load_call_files, read_sample_sheet
 from cohort_lake.sources.vcf import read_text_lines
 from tests.conftest import rows
 
@@ -81,3 +81,11 @@ def test_clinical_csv_ingest_skips_missing(spark, scratch):
     assert r.panel_id is None and r.test_date is None and r.mtm_per_ml is None
     assert dict(t.dtypes)["test_date"] == "date" and "load_id" in t.columns
     assert load_audit_state(audit.read()).count() == 1
+
+
+def test_sample_sheet(spark, scratch):
+    # Made-up sheet with mixed-case headers and an extra column.
+    with open(f"{scratch}/panel.tsv", "w") as fh:
+        fh.write("Sample\tPop\tSuper_Pop\tGender\tExtra\nS1\tGBR\tEUR\tFemale\tx\nS2\tYRI\tAFR\tmale\ty\n")
+    got = rows(read_sample_sheet(spark, f"{scratch}/panel.tsv"))
+    assert got == [("S1", "GBR", "EUR", "Female"), ("S2", "YRI", "AFR", "male")]
