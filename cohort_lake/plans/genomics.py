@@ -181,6 +181,23 @@ def _population_rows(fact: DataFrame, current_dim: DataFrame, populations: DataF
                   & (j["ancestry_population_code"] == populations["population_code"]))
 
 
+def default_frequency_variant(variants: DataFrame) -> DataFrame:
+    """One-row relation: the smallest SNV variant key that carries an rsid."""
+    return (variants.filter((F.col("variant_type") == "SNV") & F.col("rsid").isNotNull())
+            .agg(F.min("variant_key").alias("variant_key")))
+
+
+def calls_of_variants(genotype_calls: DataFrame, keys: DataFrame) -> DataFrame:
+    """Call rows whose variant key is in ``keys`` (a semi join before any merge).
+
+    Merging is per (sample, variant), so restricting the calls to the wanted
+    variants first gives the same merged rows while the merge only touches
+    those variants instead of the whole call table.
+    """
+    k = keys.select(F.col("variant_key").alias("__vk")).distinct()
+    return (genotype_calls.join(k, variant_key() == F.col("__vk"), "left_semi"))
+
+
 def allele_frequency(fact: DataFrame, variants: DataFrame, current_dim: DataFrame,
                      populations: DataFrame, variant: str | None = None) -> DataFrame:
     """Allele frequency of one SNV per super population.
@@ -189,9 +206,7 @@ def allele_frequency(fact: DataFrame, variants: DataFrame, current_dim: DataFram
     relation and joined in, so nothing is collected to the driver.
     """
     if variant is None:
-        chosen = (variants.filter((F.col("variant_type") == "SNV") & F.col("rsid").isNotNull())
-                  .agg(F.min("variant_key").alias("variant_key")))
-        rows = fact.join(F.broadcast(chosen), "variant_key", "left_semi")
+        rows = fact.join(F.broadcast(default_frequency_variant(variants)), "variant_key", "left_semi")
     else:
         rows = fact.filter(F.col("variant_key") == variant)
     g = (_population_rows(rows, current_dim, populations)
@@ -236,10 +251,8 @@ def allele_frequency_allele_aware(calls_with_alt_idx: DataFrame, cohort_samples:
     return out.withColumn("allele_frequency", ratio("alt_allele_total", "called_allele_total"))
 
 
-def annotated_carriers(fact: DataFrame, variants: DataFrame, current_dim: DataFrame,
-                       populations: DataFrame, genes: DataFrame | Sequence[str],
-                       super_population: str = DEFAULT_SUPER_POPULATION) -> DataFrame:
-    """Pathogenic-annotated variants of a gene set carried in one ancestry."""
+def annotated_variants(variants: DataFrame, genes: DataFrame | Sequence[str]) -> DataFrame:
+    """Variants of the gene set whose significance mentions pathogenic (case-insensitive)."""
     sig = F.col("clinvar_significance")
     pathogenic = None
     for pattern in PATHOGENIC_PATTERNS:
@@ -247,10 +260,15 @@ def annotated_carriers(fact: DataFrame, variants: DataFrame, current_dim: DataFr
         pathogenic = c if pathogenic is None else pathogenic | c
     v = variants.filter(pathogenic)
     if isinstance(genes, DataFrame):
-        v = v.join(F.broadcast(genes.select("gene_symbol").distinct()), "gene_symbol", "left_semi")
-    else:
-        v = v.filter(F.col("gene_symbol").isin(*list(genes)))
-    v = v.select("variant_key", "gene_symbol", F.col("chromosome").alias("v_chromosome"),
+        return v.join(genes.select("gene_symbol").distinct(), "gene_symbol", "left_semi")
+    return v.filter(F.col("gene_symbol").isin(*list(genes)))
+
+
+def annotated_carriers(fact: DataFrame, variants: DataFrame, current_dim: DataFrame,
+                       populations: DataFrame, genes: DataFrame | Sequence[str],
+                       super_population: str = DEFAULT_SUPER_POPULATION) -> DataFrame:
+    """Pathogenic-annotated variants of a gene set carried in one ancestry."""
+    v = annotated_variants(variants, genes).select("variant_key", "gene_symbol", F.col("chromosome").alias("v_chromosome"),
                  F.col("position").alias("v_position"), "ref_allele", "alt_allele",
                  "variant_type", "clinvar_significance", "clinvar_review_status")
     pops = populations.filter(F.col("super_population") == super_population)
@@ -438,8 +456,11 @@ def fct_variant_observation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def allele_frequency_job(spark: SparkSession, root: str) -> DataFrame:
     g = GenomicInputs(spark, root)
-    return allele_frequency(g.fact(), g.dim_variant(), g.current_dim(),
-                            dim_population(g.b.cohort_samples))
+    variants = g.dim_variant()
+    # The chosen variant is a one-row relation, so broadcasting it is bounded.
+    calls = calls_of_variants(g.b.genotype_calls, F.broadcast(default_frequency_variant(variants)))
+    fact = fct_variant_observation(merged_observations(calls), g.current_dim())
+    return allele_frequency(fact, variants, g.current_dim(), dim_population(g.b.cohort_samples))
 
 
 def allele_frequency_all_variants_job(spark: SparkSession, root: str) -> DataFrame:
@@ -455,7 +476,11 @@ def allele_frequency_allele_aware_job(spark: SparkSession, root: str) -> DataFra
 def annotated_carriers_job(spark: SparkSession, root: str) -> DataFrame:
     g = GenomicInputs(spark, root)
     genes = dim_gene(g.b.gene_spans).filter("is_cancer_gene")
-    return annotated_carriers(g.fact(), g.dim_variant(), g.current_dim(),
+    variants = g.dim_variant()
+    wanted = annotated_variants(variants, genes)
+    fact = fct_variant_observation(
+        merged_observations(calls_of_variants(g.b.genotype_calls, wanted)), g.current_dim())
+    return annotated_carriers(fact, variants, g.current_dim(),
                               dim_population(g.b.cohort_samples), genes)
 
 
