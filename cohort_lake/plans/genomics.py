@@ -473,15 +473,27 @@ def allele_frequency_allele_aware_job(spark: SparkSession, root: str) -> DataFra
     return allele_frequency_allele_aware(vcf_lines_to_calls(b.vcf_lines), b.cohort_samples)
 
 
-def annotated_carriers_job(spark: SparkSession, root: str) -> DataFrame:
+def annotated_carriers_report(spark: SparkSession, root: str,
+                              genes: DataFrame | Sequence[str] | None = None,
+                              super_population: str = DEFAULT_SUPER_POPULATION) -> DataFrame:
+    """Carrier report over a bronze root for a gene set (default: the cancer genes of dim_gene).
+
+    Calls are cut to the pathogenic variants of the gene set before the
+    per-(sample, variant) merge, so the merge never touches the rest of the calls.
+    """
     g = GenomicInputs(spark, root)
-    genes = dim_gene(g.b.gene_spans).filter("is_cancer_gene")
+    if genes is None:
+        genes = dim_gene(g.b.gene_spans).filter("is_cancer_gene")
     variants = g.dim_variant()
     wanted = annotated_variants(variants, genes)
     fact = fct_variant_observation(
         merged_observations(calls_of_variants(g.b.genotype_calls, wanted)), g.current_dim())
     return annotated_carriers(fact, variants, g.current_dim(),
-                              dim_population(g.b.cohort_samples), genes)
+                              dim_population(g.b.cohort_samples), genes, super_population)
+
+
+def annotated_carriers_job(spark: SparkSession, root: str) -> DataFrame:
+    return annotated_carriers_report(spark, root)
 
 
 def select_panel_job(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -37,6 +38,8 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in BRONZE_TABLES:
+        if not os.path.exists(f"{root}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
