@@ -65,14 +65,23 @@ def genes_for_join(gene_spans: DataFrame) -> DataFrame:
 
 
 def int_variants_annotated(genotype_calls: DataFrame, gene_spans: DataFrame,
-                           variant_annotations: DataFrame) -> DataFrame:
-    """Distinct variants x every overlapping gene x every matching annotation record."""
+                           variant_annotations: DataFrame,
+                           annotated_with: F.Column | None = None) -> DataFrame:
+    """Distinct variants x every overlapping gene x every matching annotation record.
+
+    ``annotated_with`` (a predicate over the annotation columns) keeps only the
+    variants with at least one annotation record satisfying it, before the gene
+    and annotation joins; each kept variant still gets all of its rows. A report
+    that needs, say, pathogenic variants then never joins the rest of the calls.
+    """
     v = distinct_variants(genotype_calls)
-    with_genes = interval_join(v, genes_for_join(gene_spans), how="left")
     ann = normalized_annotations(variant_annotations).select(
         "variant_key", "rsid", F.col("clnsig").alias("clinvar_significance"),
         F.col("clndn").alias("clinvar_disease_names"),
         F.col("clnrevstat").alias("clinvar_review_status"))
+    if annotated_with is not None:
+        v = v.join(ann.filter(annotated_with).select("variant_key"), "variant_key", "left_semi")
+    with_genes = interval_join(v, genes_for_join(gene_spans), how="left")
     return with_genes.join(ann, "variant_key", "left").select(
         "variant_key", "chromosome", "position", "ref_allele", "alt_allele", "variant_type",
         "gene_symbol", "ensembl_id", "biotype", "rsid", "clinvar_significance",
@@ -209,6 +218,11 @@ def allele_frequency(fact: DataFrame, variants: DataFrame, current_dim: DataFram
         rows = fact.join(F.broadcast(default_frequency_variant(variants)), "variant_key", "left_semi")
     else:
         rows = fact.filter(F.col("variant_key") == variant)
+    return population_frequency(rows, current_dim, populations)
+
+
+def population_frequency(rows: DataFrame, current_dim: DataFrame, populations: DataFrame) -> DataFrame:
+    """Per (variant, super population) frequency of observation-fact rows."""
     g = (_population_rows(rows, current_dim, populations)
          .withColumn("__dosage", genotype_dosage()).withColumn("__called", called_alleles())
          .filter(F.col("__dosage").isNotNull()))
@@ -251,14 +265,18 @@ def allele_frequency_allele_aware(calls_with_alt_idx: DataFrame, cohort_samples:
     return out.withColumn("allele_frequency", ratio("alt_allele_total", "called_allele_total"))
 
 
-def annotated_variants(variants: DataFrame, genes: DataFrame | Sequence[str]) -> DataFrame:
-    """Variants of the gene set whose significance mentions pathogenic (case-insensitive)."""
-    sig = F.col("clinvar_significance")
-    pathogenic = None
+def is_pathogenic(sig: F.Column) -> F.Column:
+    """Significance text mentions pathogenic (case-insensitive)."""
+    out = None
     for pattern in PATHOGENIC_PATTERNS:
         c = sig.ilike(pattern)
-        pathogenic = c if pathogenic is None else pathogenic | c
-    v = variants.filter(pathogenic)
+        out = c if out is None else out | c
+    return out
+
+
+def annotated_variants(variants: DataFrame, genes: DataFrame | Sequence[str]) -> DataFrame:
+    """Variants of the gene set whose significance mentions pathogenic (case-insensitive)."""
+    v = variants.filter(is_pathogenic(F.col("clinvar_significance")))
     if isinstance(genes, DataFrame):
         return v.join(genes.select("gene_symbol").distinct(), "gene_symbol", "left_semi")
     return v.filter(F.col("gene_symbol").isin(*list(genes)))
@@ -414,12 +432,13 @@ class GenomicInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.b = Bronze(spark, root)
 
-    def int_variants(self) -> DataFrame:
+    def int_variants(self, annotated_with: F.Column | None = None) -> DataFrame:
         return int_variants_annotated(self.b.genotype_calls, self.b.gene_spans,
-                                      self.b.variant_annotations)
+                                      self.b.variant_annotations, annotated_with)
 
-    def dim_variant(self) -> DataFrame:
-        return dim_variant(self.int_variants())
+    def dim_variant(self, annotated_with: F.Column | None = None) -> DataFrame:
+        """The variant dimension, or its rows for variants with a matching annotation."""
+        return dim_variant(self.int_variants(annotated_with))
 
     def current_dim(self) -> DataFrame:
         return current_dim_patient(self.b.patients)
@@ -456,11 +475,13 @@ def fct_variant_observation_job(spark: SparkSession, root: str) -> DataFrame:
 
 def allele_frequency_job(spark: SparkSession, root: str) -> DataFrame:
     g = GenomicInputs(spark, root)
-    variants = g.dim_variant()
+    # Only SNVs with an rsid on some annotation record can have one on their best row.
+    variants = g.dim_variant(F.col("rsid").isNotNull()).filter(F.col("variant_type") == "SNV")
     # The chosen variant is a one-row relation, so broadcasting it is bounded.
     calls = calls_of_variants(g.b.genotype_calls, F.broadcast(default_frequency_variant(variants)))
+    # The calls hold only the chosen variant, so the fact needs no second selection.
     fact = fct_variant_observation(merged_observations(calls), g.current_dim())
-    return allele_frequency(fact, variants, g.current_dim(), dim_population(g.b.cohort_samples))
+    return population_frequency(fact, g.current_dim(), dim_population(g.b.cohort_samples))
 
 
 def allele_frequency_all_variants_job(spark: SparkSession, root: str) -> DataFrame:
@@ -484,10 +505,17 @@ def annotated_carriers_report(spark: SparkSession, root: str,
     g = GenomicInputs(spark, root)
     if genes is None:
         genes = dim_gene(g.b.gene_spans).filter("is_cancer_gene")
-    variants = g.dim_variant()
-    wanted = annotated_variants(variants, genes)
+    # A best row can only be pathogenic if some annotation record of the variant is.
+    pathogenic = is_pathogenic(F.col("clnsig"))
+    variants = g.dim_variant(pathogenic)
+    # Calls are cut to the keys of pathogenic annotation records (a superset of the
+    # reported variants, so the per-(sample, variant) merge is unchanged). The keys
+    # come from the annotation table alone, whose size Spark knows from its files,
+    # so the semi-join is broadcast when that is under the threshold, and shuffled
+    # on the key otherwise.
+    keys = normalized_annotations(g.b.variant_annotations).filter(pathogenic).select("variant_key")
     fact = fct_variant_observation(
-        merged_observations(calls_of_variants(g.b.genotype_calls, wanted)), g.current_dim())
+        merged_observations(calls_of_variants(g.b.genotype_calls, keys)), g.current_dim())
     return annotated_carriers(fact, variants, g.current_dim(),
                               dim_population(g.b.cohort_samples), genes, super_population)
 

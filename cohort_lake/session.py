@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # PySpark otherwise walks the Python stack and makes several JVM calls for every
+    # column function, only to decorate error messages; jobs here build plans with
+    # hundreds of expressions, where that costs seconds of driver time per job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -25,16 +25,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Bronze:
-    """Lazy accessor for the bronze tables under one root (``bronze.mrd_tests``)."""
+    """Lazy accessor for the bronze tables under one root (``bronze.mrd_tests``).
+
+    Each table is opened once per accessor: a job that uses a table in several
+    branches lists its files and reads its footers once, and Spark still
+    re-scans it per branch (or reuses the exchange) as the plan requires.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
