@@ -717,10 +717,17 @@ def patient_change_log_job(spark: SparkSession, root: str) -> DataFrame:
     return patient_change_log(Bronze(spark, root).patients)
 
 
-def variant_keys_of_calls(genotype_calls: DataFrame) -> DataFrame:
-    """Distinct variant keys with their surrogate key (the key set of the variant dimension)."""
-    return (genotype_calls.select(variant_key().alias("variant_key")).distinct()
-            .filter(F.col("variant_key").isNotNull())
+def variant_keys_of_calls(genotype_calls: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Distinct variant keys with their surrogate key (the key set of the variant dimension).
+
+    With ``among`` (a frame with a ``variant_key`` column) only those keys are
+    looked for: the call keys are semi-joined to it before the distinct, so a
+    lookup for a few panel variants does not de-duplicate every call variant.
+    """
+    keys = genotype_calls.select(variant_key().alias("variant_key"))
+    if among is not None:
+        keys = keys.join(among.select("variant_key").distinct(), "variant_key", "left_semi")
+    return (keys.distinct().filter(F.col("variant_key").isNotNull())
             .withColumn("variant_sk", md5_hex("variant_key")))
 
 
@@ -731,7 +738,7 @@ def fct_mrd_detection_job(spark: SparkSession, root: str) -> DataFrame:
                               current_dim, dim_panel(c.b.panel_variants))
     # The variant dimension holds one row per distinct call variant with
     # variant_sk = md5(variant_key); the key lookup only needs that key set.
-    variants = variant_keys_of_calls(c.b.genotype_calls)
+    variants = variant_keys_of_calls(c.b.genotype_calls, among=c.b.mrd_detections)
     return fct_mrd_detection(c.detections, tests_fact.select("test_id", "test_sk"), variants,
                              current_dim)
 
