@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Bronze tables of the warehouse, in load order.
 BRONZE_TABLES = (
@@ -20,10 +21,26 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one bronze table; Catalyst prunes columns and pushes filters into the scan."""
+    """Scan one bronze table; Catalyst prunes columns and pushes filters into the scan.
+
+    A table folder written with ``partitionBy`` (``sample_id=<id>/...`` below it,
+    at any depth) is discovered as a Hive-partitioned dataset: the partition
+    columns come back as columns and filters on them prune whole folders.
+    """
     return spark.read.parquet(table_path(root, name))
 
 
+def read_sample_calls(spark: SparkSession, root: str, sample_id: str,
+                      table: str = "genotype_calls") -> DataFrame:
+    """The call rows of one sample.
+
+    On a table partitioned by ``sample_id`` the filter prunes the scan to that
+    sample's folder (a ``PartitionFilters`` entry in the plan); on an unpartitioned
+    table it is pushed into the Parquet reader as a row-group filter.
+    """
+    return read_table(spark, root, table).filter(F.col("sample_id") == sample_id)
+
+
 class Bronze:
     """Lazy accessor for the bronze tables under one root (``bronze.mrd_tests``).
 

@@ -8,6 +8,8 @@ parse in parallel (compressed files are one task each, plain text splits).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,10 +136,24 @@ def pending_inputs(lines: DataFrame, loaded_calls: DataFrame, force: bool = Fals
     return files.join(loaded, "sample_id", "left_anti").select("source_file", "sample_id")
 
 
+def glob_filter(patterns: str | Sequence[str]) -> str:
+    """One file-name glob matching any of ``patterns`` (``{a,b}`` alternation)."""
+    if isinstance(patterns, str):
+        return patterns
+    pats = list(patterns)
+    if not pats:
+        raise ValueError("no file-name pattern given")
+    return pats[0] if len(pats) == 1 else "{" + ",".join(pats) + "}"
+
+
 def read_text_lines(spark: SparkSession, paths: str | list[str],
-                    glob: str | None = None) -> DataFrame:
+                    glob: str | Sequence[str] | None = None) -> DataFrame:
     """Raw text files as ``(source_file, source_uri, line_no, line)``.
 
+    ``glob`` keeps the files whose name matches a pattern, or any of several
+    patterns (for example ``["*.vcf", "*.vcf.gz"]``); the listing itself filters,
+    so unmatched files are never opened.
+
     Line numbers are exact and 1-based per file without funnelling a file
     through one task: each scan split counts its lines, a small window over the
     per-split counts gives every split its starting line, and rows are numbered
@@ -145,7 +161,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str],
     """
     reader = spark.read
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        reader = reader.option("pathGlobFilter", glob_filter(glob))
     raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("source_uri"),
         F.col("_metadata.file_name").alias("source_file"),

@@ -89,3 +89,29 @@ def test_sample_sheet(spark, scratch):
         fh.write("Sample\tPop\tSuper_Pop\tGender\tExtra\nS1\tGBR\tEUR\tFemale\tx\nS2\tYRI\tAFR\tmale\ty\n")
     got = rows(read_sample_sheet(spark, f"{scratch}/panel.tsv"))
     assert got == [("S1", "GBR", "EUR", "Female"), ("S2", "YRI", "AFR", "male")]
+
+
+def test_glob_selection_of_several_patterns(spark, scratch):
+    # Made-up files: two call files in different compressions and one unrelated file.
+    for name, text in (("A.vcf", "#h\na\n"), ("B.g.vcf", "#h\nb\nc\n"), ("notes.txt", "x\n")):
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write(text)
+    got = read_text_lines(spark, scratch, glob=["*.vcf", "*.g.vcf"])
+    assert rows(got, "source_file", "line_no", "line") == [
+        ("A.vcf", 1, "#h"), ("A.vcf", 2, "a"), ("B.g.vcf", 1, "#h"), ("B.g.vcf", 2, "b"),
+        ("B.g.vcf", 3, "c")]
+    assert read_text_lines(spark, scratch, glob="*.txt").count() == 1
+
+
+def test_partitioned_calls_scan_prunes_to_one_sample(spark, data_dir, scratch):
+    from cohort_lake.sources.bronze import read_sample_calls, read_table
+    from cohort_lake.sources.sinks import write_partitioned
+    calls = read_table(spark, f"{data_dir}/sf0.001", "genotype_calls")
+    write_partitioned(calls, f"{scratch}/bronze/genotype_calls.parquet", "sample_id")
+    sample = sorted(r[0] for r in calls.select("sample_id").distinct().collect())[-1]
+    one = read_sample_calls(spark, f"{scratch}/bronze", sample)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sample_id" in plan and sample in plan
+    assert one.count() == calls.filter(F.col("sample_id") == sample).count() > 0
+    whole = read_table(spark, f"{scratch}/bronze", "genotype_calls")
+    assert whole.count() == calls.count() and "sample_id" in whole.columns
