@@ -86,3 +86,14 @@ def test_read_text_lines_numbers_every_split(spark, scratch):
         assert rows(got, "source_file", "line_no", "line") == sorted(expected, key=sort_key)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_calls_and_rejects_of_odd_records_match_reference_sql(spark, scratch):
+    from cohort_lake.plans.reference_sql import reference_sql
+    from tests.compare import diff
+    _lines(spark).unionByName(_lines(spark, "S2.vcf")).write.parquet(f"{scratch}/vcf_lines.parquet")
+    lines = spark.read.parquet(f"{scratch}/vcf_lines.parquet")
+    for got, name in ((vcf_lines_to_calls(lines), "vcf_to_bronze_calls"),
+                      (vcf_rejects(lines), "vcf_rejects")):
+        missing, extra = diff(got, reference_sql(name), scratch)
+        assert not missing and not extra, (name, list(missing.items())[:3], list(extra.items())[:3])
