@@ -18,7 +18,7 @@ from cohort_lake.functions.columns import variant_key
 from cohort_lake.plans.staging import current_patients, stg_tests
 from cohort_lake.session import new_run_dir
 from cohort_lake.sources.bronze import Bronze
-from cohort_lake.sources.sinks import write_parquet
+from cohort_lake.sources.sinks import DEFAULT_WRITE_THREADS, run_together, write_parquet
 
 # Required (never-null) columns declared per bronze table.
 NOT_NULL_RULES: Mapping[str, Sequence[str]] = {
@@ -268,31 +268,39 @@ def check_names() -> list[str]:
     return names
 
 
-def run_suite(spark: SparkSession, root: str, store_dir: str) -> DataFrame:
+def run_suite(spark: SparkSession, root: str, store_dir: str,
+              threads: int = DEFAULT_WRITE_THREADS) -> DataFrame:
     """Run every check, store its failing rows under ``store_dir``, report one row per check.
 
     Writes one table of failing rows per source table (row checks), one per
-    key-check kind and one per singular check; the summary is then counted
-    from the stored rows, so every check's plan runs exactly once.
+    key-check kind and one per singular check, ``threads`` writes at a time
+    (they are independent); the summary is then counted from the stored rows,
+    so every check's plan runs exactly once.
     """
     b = Bronze(spark, root)
     store = store_dir.rstrip("/")
-    counts = []
+    writes = []
+    counters = []
+
+    def stored(path: str, rows: DataFrame):
+        writes.append(lambda: write_parquet(rows, path))
+        return lambda: spark.read.parquet(path)
+
     for table, rows in failing_rows_by_table(b).items():
-        path = f"{store}/rows/{table}"
-        write_parquet(rows, path)
-        counts.append(spark.read.parquet(path).groupBy("check_name")
-                      .agg(F.count(F.lit(1)).alias("violations")))
+        read = stored(f"{store}/rows/{table}", rows)
+        counters.append(lambda read=read: read().groupBy("check_name")
+                        .agg(F.count(F.lit(1)).alias("violations")))
     for kind, (rows, name_col) in grouped_checks(b).items():
-        path = f"{store}/{kind}"
-        write_parquet(rows, path)
-        counts.append(spark.read.parquet(path).groupBy(name_col)
-                      .agg(F.sum("n_rows").alias("violations")))
+        read = stored(f"{store}/{kind}", rows)
+        counters.append(lambda read=read, name_col=name_col: read().groupBy(name_col)
+                        .agg(F.sum("n_rows").alias("violations")))
     for name, fn in SINGULAR_CHECKS.items():
-        path = f"{store}/{name}"
-        write_parquet(fn(b), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("violations"))
-                      .select(F.lit(name).alias("check_name"), "violations"))
+        read = stored(f"{store}/{name}", fn(b))
+        counters.append(lambda read=read, name=name: read()
+                        .agg(F.count(F.lit(1)).alias("violations"))
+                        .select(F.lit(name).alias("check_name"), "violations"))
+    run_together(writes, threads)
+    counts = [c() for c in counters]
     found = counts[0]
     for c in counts[1:]:
         found = found.unionByName(c)

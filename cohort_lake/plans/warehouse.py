@@ -10,6 +10,8 @@ second build over the same bronze data adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from cohort_lake.plans.quality import run_suite
 from cohort_lake.plans.staging import current_patients, stg_detections, stg_events, stg_tests
 from cohort_lake.session import new_run_dir
 from cohort_lake.sources.bronze import Bronze
-from cohort_lake.sources.sinks import VersionedTable, clustered, write_parquet
+from cohort_lake.sources.sinks import (DEFAULT_WRITE_THREADS, VersionedTable, clustered,
+                                      run_together, write_parquet)
 
 # Day spine of the date dimension: first day, and the day the spine stops before.
 DATE_SPINE_START = "2015-01-01"
@@ -47,8 +50,13 @@ def _observation_fact(rows: DataFrame, current_dim: DataFrame) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
-                    run_checks: bool = True) -> DataFrame:
-    """Build every table under ``out_root`` and return ``(table_name, n_rows)``."""
+                    run_checks: bool = True, threads: int = DEFAULT_WRITE_THREADS) -> DataFrame:
+    """Build every table under ``out_root`` and return ``(table_name, n_rows)``.
+
+    Tables are built level by level; the writes of one level do not depend on
+    each other and run together (``threads`` at a time), each level reading
+    the published tables of the levels below.
+    """
     b = Bronze(spark, bronze_root)
     out = out_root.rstrip("/")
     published: dict[str, str] = {}
@@ -59,53 +67,87 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         published[name] = path
         return spark.read.parquet(path)
 
+    def step(name: str, build) -> Callable[[], DataFrame]:
+        return lambda: publish(name, build())
+
     tests = stg_tests(b.mrd_tests)
     events = stg_events(b.clinical_events)
     detections = stg_detections(b.mrd_detections)
-    current = publish("stg_patients", current_patients(b.patients))
-
-    # Intermediate
-    int_variants = publish("int_variants_annotated",
-                           G.int_variants_annotated(b.genotype_calls, b.gene_spans,
-                                                    b.variant_annotations))
-    publish("int_patients_panel", C.int_patients_panel(current, b.panel_variants))
-    int_tests = publish("int_tests_with_panel", C.int_tests_with_panel(tests, detections, current))
-
-    # History and dimensions
     history = VersionedTable(spark, f"{out}/snap_dim_patient")
-    history.write(C.patient_history(b.patients))
-    published["snap_dim_patient"] = history.path(history.current_version())
-    dim_patient = publish("dim_patient", scd2_dimension(history.read(), "patient_id", "patient_sk"))
-    current_dim = dim_patient.filter("is_current")
-    publish("dim_gene", G.dim_gene(b.gene_spans))
-    populations = publish("dim_population", G.dim_population(b.cohort_samples))
-    dim_panel = publish("dim_panel", C.dim_panel(b.panel_variants))
-    dim_variant = publish("dim_variant", G.dim_variant(int_variants))
-    publish("dim_date", dim_date(spark))
-
-    # Facts: observations merged on (sample, variant), tests appended once per id
     obs_table = VersionedTable(spark, f"{out}/fct_variant_observation")
-    merge_batch(obs_table, G.merged_observations(b.genotype_calls).withColumnRenamed(
-        "sample_id", "germline_sample_id"), ["germline_sample_id", "variant_key"],
-        ["ingested_at", "load_id"],
-        prepare=lambda df: clustered(df, ["chromosome"], ["chromosome", "position"]))
-    observations = obs_table.read().withColumnRenamed("germline_sample_id", "sample_id")
-    fct_obs = publish("fct_variant_observation_view", _observation_fact(observations, current_dim))
-    test_table = VersionedTable(spark, f"{out}/fct_mrd_test")
-    append_unseen(test_table, C.fct_mrd_test(int_tests, current_dim, dim_panel), "test_id",
-                  prepare=sorted_by("patient_id", "test_date"))
-    fct_test = test_table.read()
-    published["fct_mrd_test"] = test_table.path(test_table.current_version())
-    publish("fct_mrd_detection", C.fct_mrd_detection(detections, fct_test, dim_variant, current_dim))
-    publish("fct_clinical_event", C.fct_clinical_event(events, current_dim))
-
-    # Marts
-    timeline = publish("mart_patient_timeline", C.build_timeline(current_dim, tests, events))
-    publish("mart_cohort_extract", C.cohort_extract(timeline))
-    publish("allele_frequency", G.allele_frequency(fct_obs, dim_variant, current_dim, populations))
 
+    def write_history() -> None:
+        history.write(C.patient_history(b.patients))
+        published["snap_dim_patient"] = history.path(history.current_version())
+
+    def merge_observations() -> None:
+        # Observations merged on (sample, variant), latest load winning.
+        merge_batch(obs_table, G.merged_observations(b.genotype_calls).withColumnRenamed(
+            "sample_id", "germline_sample_id"), ["germline_sample_id", "variant_key"],
+            ["ingested_at", "load_id"],
+            prepare=lambda df: clustered(df, ["chromosome"], ["chromosome", "position"]))
+
+    def run_checks_step() -> None:
+        publish("dq_summary", run_suite(spark, bronze_root, f"{out}/dq_failures", threads))
+
+    # Level 1: staging, intermediate and dimension tables read only bronze tables.
+    level1 = [
+        step("stg_patients", lambda: current_patients(b.patients)),
+        step("int_variants_annotated", lambda: G.int_variants_annotated(
+            b.genotype_calls, b.gene_spans, b.variant_annotations)),
+        write_history,
+        step("dim_gene", lambda: G.dim_gene(b.gene_spans)),
+        step("dim_population", lambda: G.dim_population(b.cohort_samples)),
+        step("dim_panel", lambda: C.dim_panel(b.panel_variants)),
+        step("dim_date", lambda: dim_date(spark)),
+        merge_observations,
+    ]
     if run_checks:
-        publish("dq_summary", run_suite(spark, bronze_root, f"{out}/dq_failures"))
+        level1.append(run_checks_step)
+    run_together(level1, threads)
+    current = spark.read.parquet(published["stg_patients"])
+    int_variants = spark.read.parquet(published["int_variants_annotated"])
+    populations = spark.read.parquet(published["dim_population"])
+    dim_panel = spark.read.parquet(published["dim_panel"])
+
+    # Level 2: models over the current patients, the history and the annotated variants.
+    run_together([
+        step("int_patients_panel", lambda: C.int_patients_panel(current, b.panel_variants)),
+        step("int_tests_with_panel", lambda: C.int_tests_with_panel(tests, detections, current)),
+        step("dim_patient", lambda: scd2_dimension(history.read(), "patient_id", "patient_sk")),
+        step("dim_variant", lambda: G.dim_variant(int_variants)),
+    ], threads)
+    int_tests = spark.read.parquet(published["int_tests_with_panel"])
+    current_dim = spark.read.parquet(published["dim_patient"]).filter("is_current")
+    dim_variant = spark.read.parquet(published["dim_variant"])
+    test_table = VersionedTable(spark, f"{out}/fct_mrd_test")
+
+    def append_tests() -> None:
+        # Tests appended once per id.
+        append_unseen(test_table, C.fct_mrd_test(int_tests, current_dim, dim_panel), "test_id",
+                      prepare=sorted_by("patient_id", "test_date"))
+        published["fct_mrd_test"] = test_table.path(test_table.current_version())
+
+    # Level 3: facts and the patient timeline.
+    observations = obs_table.read().withColumnRenamed("germline_sample_id", "sample_id")
+    run_together([
+        step("fct_variant_observation_view", lambda: _observation_fact(observations, current_dim)),
+        append_tests,
+        step("fct_clinical_event", lambda: C.fct_clinical_event(events, current_dim)),
+        step("mart_patient_timeline", lambda: C.build_timeline(current_dim, tests, events)),
+    ], threads)
+    fct_obs = spark.read.parquet(published["fct_variant_observation_view"])
+    fct_test = spark.read.parquet(published["fct_mrd_test"])
+    timeline = spark.read.parquet(published["mart_patient_timeline"])
+
+    # Level 4: detection fact, research extract and the frequency report.
+    run_together([
+        step("fct_mrd_detection", lambda: C.fct_mrd_detection(detections, fct_test, dim_variant,
+                                                               current_dim)),
+        step("mart_cohort_extract", lambda: C.cohort_extract(timeline)),
+        step("allele_frequency", lambda: G.allele_frequency(fct_obs, dim_variant, current_dim,
+                                                            populations)),
+    ], threads)
 
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "n_rows") for name, path in published.items()]

@@ -9,11 +9,33 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+# How many independent writes one build step submits at once.
+DEFAULT_WRITE_THREADS = 4
+
+
+def run_together(steps: Sequence[Callable[[], T]], threads: int = DEFAULT_WRITE_THREADS) -> list[T]:
+    """Run independent Spark actions (typically table writes) from a few driver threads.
+
+    Spark schedules the jobs of all threads on the same executors, so small tables
+    whose jobs use a handful of tasks share the cluster instead of queueing one
+    after another. Results come back in the order of ``steps``; the first error
+    is raised once every step has finished or failed.
+    """
+    if threads <= 1 or len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(threads, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
 
 class FileSystem:
     """Thin access to the Hadoop file system that owns ``path``."""
