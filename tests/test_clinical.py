@@ -110,3 +110,23 @@ def test_lead_time_stats_match_numpy(spark):
     s = sorted(pos)
     for q, v in ((0.25, a.q1_lead_time_days), (0.5, a.median_lead_time_days), (0.75, a.q3_lead_time_days)):
         assert v == s[int(np.ceil(q * len(s))) - 1]
+
+
+def test_approx_quartiles_within_rank_error_on_a_large_skewed_group(spark):
+    from pyspark.sql import functions as F
+    n = 30_000
+    # One stage holds most patients; lead times are heavily repeated at small values.
+    tl = spark.range(n).select(
+        F.when(F.col("id") % 10 < 8, F.lit("III")).otherwise(F.lit("I")).alias("stage_at_diagnosis"),
+        ((F.col("id") * 7919) % 997 * (F.col("id") % 3) + 1).cast("int").alias("mrd_lead_time_days"))
+    got = {r.stage_at_diagnosis: r for r in lead_time_quantiles_approx(tl).collect()}
+    # Brute force over the test's own small table: every group's sorted values.
+    for stage, s in tl.groupBy("stage_at_diagnosis").agg(
+            F.sort_array(F.collect_list("mrd_lead_time_days")).alias("v")).collect():
+        r = got[stage]
+        assert r.n_patients == len(s)
+        for q, v in ((0.25, r.q1_lead_time_days), (0.5, r.median_lead_time_days),
+                     (0.75, r.q3_lead_time_days)):
+            target = int(np.ceil(q * len(s)))
+            ranks = [i + 1 for i, x in enumerate(s) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(s)
