@@ -1,4 +1,4 @@
-"""Incremental maintenance of fact tables stored as immutable versions.
+"""Incremental maintenance of fact tables.
 
 ``merge_batch`` upserts on a key (latest row wins), ``append_unseen`` appends
 only keys the target lacks. Both write the result as the next version of a
@@ -6,16 +6,26 @@ only keys the target lacks. Both write the result as the next version of a
 overwrites the files it reads, a crash leaves the previous version current,
 and re-running with the same batch is a no-op. When the batch brings columns
 the target lacks, older rows get nulls in them (schema evolution).
+
+``merge_into_buckets`` is the form for very large facts: the table is
+partitioned by a hash bucket of an entity column (the sample, for calls), and
+a batch reads and rewrites only the buckets it touches, so a load costs in
+proportion to the entities it brings, not to the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohort_lake.operators.relational import latest_by
-from cohort_lake.sources.sinks import VersionedTable
+from cohort_lake.session import new_run_dir
+from cohort_lake.sources.sinks import FileSystem, VersionedTable
+
+BUCKET_COLUMN = "bucket"
+DEFAULT_BUCKETS = 1024
 
 
 def evolve(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -73,3 +83,79 @@ def sorted_by(*cols: str) -> Callable[[DataFrame], DataFrame]:
         n = df.sparkSession.sparkContext.defaultParallelism
         return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     return run
+
+
+def bucket_of(cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Stable hash bucket in ``[0, buckets)`` of the given columns."""
+    return F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(int(buckets))).cast("int")
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A bucket-partitioned table; buckets written after a schema change may carry more
+    columns, so the file schemas are merged (older rows read null there)."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def _bucket_values(df: DataFrame) -> list[int]:
+    # At most ``buckets`` small integers: the partition values a batch touches.
+    return sorted(r[0] for r in df.select(BUCKET_COLUMN).distinct().collect())
+
+
+def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+                       order: Sequence[str], bucket_cols: Sequence[str], *,
+                       buckets: int = DEFAULT_BUCKETS, gate_col: str = "load_id",
+                       prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Upsert ``batch`` on ``keys`` (largest ``order`` wins) into a bucket-partitioned table.
+
+    ``bucket_cols`` must be part of ``keys``, so all versions of a key share a
+    bucket. Without a table the batch is the full build. Otherwise only the
+    buckets the batch touches are read (partition pruning), rows of loads that
+    a bucket already holds are skipped there (``gate_col``), the rest is merged
+    with those buckets and staged below the shared folder, and the staged
+    buckets replace the old ones by dynamic partition overwrite; buckets the
+    batch does not touch are neither read nor written. The gate is per bucket,
+    so a rerun after a failure during the final overwrite redoes exactly the
+    buckets that were not replaced. Returns the number of buckets written.
+    """
+    if not set(bucket_cols) <= set(keys):
+        raise ValueError("bucket columns must be merge keys")
+    fs = FileSystem(spark, path)
+    b = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_cols, buckets))
+    prep = prepare or (lambda df: df)
+    # Dynamic partition overwrite moves finished bucket folders in at commit (and
+    # writes no _SUCCESS marker at the root), so bucket folders mean a committed table.
+    if not any(d.startswith(f"{BUCKET_COLUMN}=") for d in fs.list_dirs(path)):
+        merged = latest_by(b, list(keys), list(order))
+        prep(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
+        return len(_bucket_values(spark.read.parquet(path)))
+    target = read_bucketed(spark, path)
+    touched = _bucket_values(b)
+    current = target.filter(F.col(BUCKET_COLUMN).isin(touched))
+    seen = current.select(gate_col, BUCKET_COLUMN).distinct()
+    new = b.join(seen, [gate_col, BUCKET_COLUMN], "left_anti")
+    rebuilt = _bucket_values(new)
+    if not rebuilt:
+        return 0
+    merged = latest_by(current.filter(F.col(BUCKET_COLUMN).isin(rebuilt))
+                       .unionByName(new, allowMissingColumns=True), list(keys), list(order))
+    stage = new_run_dir(spark, "bucket_merge")
+    prep(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stage)
+    (read_bucketed(spark, stage).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path))
+    fs.delete_own(stage)
+    return len(rebuilt)
+
+
+def clustered_in_buckets(*sort_cols: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``prepare`` step for bucket-partitioned writes: range-partition on the bucket and
+    the sort columns, then sort within files.
+
+    Range partitioning splits a hot bucket (one entity with a large share of the rows)
+    over several writers instead of one, and the sort keeps Parquet row-group min/max
+    statistics tight for range filters on the sort columns.
+    """
+    def run(df: DataFrame) -> DataFrame:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        return (df.repartitionByRange(n, BUCKET_COLUMN, *sort_cols)
+                .sortWithinPartitions(BUCKET_COLUMN, *sort_cols))
+    return run

@@ -4,8 +4,9 @@ The dependency order is plain Python; each layer is a set of DataFrame
 functions and every published table is written once as Parquet and read back
 by the layers above it, which cuts lineage at the layer boundary (the
 ``int_*`` and ``dim_*`` tables are read by several models). The two
-incremental facts are versioned tables maintained by merge / append, so a
-second build over the same bronze data adds nothing.
+incremental facts are maintained by merge / append (the observation fact
+bucket by bucket, the test fact as versions), so a second build over the same
+bronze data adds nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_lake.operators.history import scd2_dimension
-from cohort_lake.operators.incremental import append_unseen, merge_batch, sorted_by
+from cohort_lake.operators.incremental import (BUCKET_COLUMN, append_unseen, clustered_in_buckets,
+                                              merge_into_buckets, read_bucketed, sorted_by)
 from cohort_lake.plans import clinical as C
 from cohort_lake.plans import genomics as G
 from cohort_lake.plans.quality import run_suite
@@ -74,18 +76,22 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
     events = stg_events(b.clinical_events)
     detections = stg_detections(b.mrd_detections)
     history = VersionedTable(spark, f"{out}/snap_dim_patient")
-    obs_table = VersionedTable(spark, f"{out}/fct_variant_observation")
+    obs_path = f"{out}/fct_variant_observation"
 
     def write_history() -> None:
         history.write(C.patient_history(b.patients))
         published["snap_dim_patient"] = history.path(history.current_version())
 
     def merge_observations() -> None:
-        # Observations merged on (sample, variant), latest load winning.
-        merge_batch(obs_table, G.merged_observations(b.genotype_calls).withColumnRenamed(
-            "sample_id", "germline_sample_id"), ["germline_sample_id", "variant_key"],
-            ["ingested_at", "load_id"],
-            prepare=lambda df: clustered(df, ["chromosome"], ["chromosome", "position"]))
+        # Observations merged on (sample, variant), latest load winning. The table is
+        # partitioned by a hash bucket of the sample, so a load of new samples reads and
+        # rewrites only their buckets, and files are sorted by chromosome and position.
+        merge_into_buckets(
+            spark, obs_path, G.merged_observations(b.genotype_calls).withColumnRenamed(
+                "sample_id", "germline_sample_id"), ["germline_sample_id", "variant_key"],
+            ["ingested_at", "load_id"], ["germline_sample_id"],
+            prepare=clustered_in_buckets("chromosome", "position"))
+        published["fct_variant_observation"] = obs_path
 
     def run_checks_step() -> None:
         publish("dq_summary", run_suite(spark, bronze_root, f"{out}/dq_failures", threads))
@@ -129,7 +135,8 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         published["fct_mrd_test"] = test_table.path(test_table.current_version())
 
     # Level 3: facts and the patient timeline.
-    observations = obs_table.read().withColumnRenamed("germline_sample_id", "sample_id")
+    observations = (read_bucketed(spark, obs_path).drop(BUCKET_COLUMN)
+                    .withColumnRenamed("germline_sample_id", "sample_id"))
     run_together([
         step("fct_variant_observation_view", lambda: _observation_fact(observations, current_dim)),
         append_tests,

@@ -1,7 +1,9 @@
-"""Versioned facts: first build, idempotent merge, empty batch, schema evolution, append-once."""
+"""Incremental facts: versioned merge and append, and the bucket-partitioned merge."""
 
 from __future__ import annotations
 
+import os
+
 from cohort_lake.operators.incremental import append_unseen, merge_batch
 from cohort_lake.sources.sinks import VersionedTable, publish_guarded
 from tests.conftest import rows
@@ -44,3 +46,44 @@ def test_guarded_publish(spark, scratch):
     assert [p for p in os.listdir(scratch) if "staging" in p] == []
     assert publish_guarded(df, f"{scratch}/ok", 5) == 5
     assert spark.read.parquet(f"{scratch}/ok").count() == 5
+
+
+def _bucket_files(path):
+    out = {}
+    for d in sorted(os.listdir(path)):
+        if d.startswith("bucket="):
+            out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
+    return out
+
+
+def test_merge_into_buckets_rewrites_only_touched_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+    from cohort_lake.operators.incremental import bucket_of, merge_into_buckets, read_bucketed
+    schema = "s string, v string, x int, load_id string, ts int"
+    keys, order = ["s", "v"], ["ts", "load_id"]
+    path = f"{scratch}/obs"
+    first = [(s, v, 1, "L1", 1) for s in ("a", "b", "c", "e", "f") for v in ("v1", "v2")]
+    first.append(("a", "v1", 1, "L1", 1))  # an exact repeat
+    b1 = spark.createDataFrame(first, schema)
+    assert merge_into_buckets(spark, path, b1, keys, order, ["s"], buckets=16) > 0
+    before = _bucket_files(path)
+    # A later load re-sends one key of sample a and brings a new sample d.
+    b2 = spark.createDataFrame([("a", "v1", 2, "L2", 2), ("d", "v1", 2, "L2", 2)], schema)
+    touched = {f"bucket={r[0]}" for r in b2.select(bucket_of(["s"], 16)).distinct().collect()}
+    assert merge_into_buckets(spark, path, b2, keys, order, ["s"], buckets=16) == len(touched)
+    after = _bucket_files(path)
+    for bucket, files in before.items():
+        if bucket not in touched:
+            assert after[bucket] == files
+    got = read_bucketed(spark, path).drop("bucket")
+    want = spark.createDataFrame(first + [("a", "v1", 2, "L2", 2), ("d", "v1", 2, "L2", 2)], schema)
+    want = want.groupBy(*keys).agg(F.max_by(F.struct("x", "load_id", "ts"), F.struct("ts", "load_id")).alias("w"))
+    assert rows(got.select("s", "v", "x", "load_id", "ts")) == rows(want.select("s", "v", "w.*"))
+    # The same load again, or an empty batch, writes nothing.
+    assert merge_into_buckets(spark, path, b2, keys, order, ["s"], buckets=16) == 0
+    assert merge_into_buckets(spark, path, b2.limit(0), keys, order, ["s"], buckets=16) == 0
+    # A batch with an extra column adds it; older rows read null there.
+    b3 = spark.createDataFrame([("b", "v3", 3, "L3", 3, "q")], schema + ", note string")
+    assert merge_into_buckets(spark, path, b3, keys, order, ["s"], buckets=16) == 1
+    t = read_bucketed(spark, path)
+    assert t.count() == 12 and t.filter(F.col("note").isNotNull()).count() == 1

@@ -34,3 +34,5 @@ def test_full_build_publishes_every_table_and_is_repeatable(spark, data_dir, scr
     again = {r.table_name: r.n_rows for r in build_warehouse(spark, root, out).collect()}
     assert again["fct_mrd_test"] == report["fct_mrd_test"]
     assert again["fct_variant_observation_view"] == report["fct_variant_observation_view"]
+    assert again["fct_variant_observation"] == report["fct_variant_observation"] == \
+        genomics.fct_variant_observation_job(spark, root).count()
