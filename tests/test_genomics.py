@@ -108,3 +108,15 @@ def test_no_python_udf_or_cartesian_plans(spark, data_dir, module):
         for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan, (name, bad)
+
+
+@pytest.mark.parametrize("job", ["genomics.annotated_carriers_job", "genomics.allele_frequency_job",
+                                 "clinical.fct_mrd_detection_job"])
+def test_call_table_is_cut_by_a_broadcast_semi_join(spark, data_dir, job):
+    """Reports that need a few variants filter the calls through a broadcast key set,
+    instead of shuffling the whole call table into a sort-merge semi-join."""
+    module, name = job.split(".")
+    fn = getattr(importlib.import_module(f"cohort_lake.plans.{module}"), name)
+    plan = fn(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi), semi
