@@ -24,6 +24,7 @@ from cohort_lake.operators.relational import (best_row, interval_join, latest_by
 from cohort_lake.plans.clinical import current_dim_patient
 from cohort_lake.plans.staging import normalized_annotations
 from cohort_lake.sources.bronze import Bronze
+from cohort_lake.sources.sinks import publish_guarded
 from cohort_lake.sources.vcf import vcf_lines_to_calls
 
 # Full names of the five continental super populations.
@@ -39,6 +40,8 @@ DEFAULT_SUPER_POPULATION = "EUR"
 # Case-insensitive significance patterns that mark a pathogenic annotation.
 PATHOGENIC_PATTERNS = ("%pathogenic%", "%likely_pathogenic%")
 DEFAULT_REGION = "chr22:17000000-18000000"
+# A published region slice with fewer rows than this is treated as a failed extraction.
+MIN_SLICE_ROWS = 1000
 PANEL_SIZE = 16
 PANEL_MIN_DEPTH = 20
 DEFAULT_SEED = 42
@@ -382,6 +385,17 @@ def slice_region(calls: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
     return calls.filter(cond)
 
 
+def publish_region_slice(calls: DataFrame, region: str, path: str,
+                         min_rows: int = MIN_SLICE_ROWS) -> int:
+    """Write the calls of one region to ``path``; returns the rows written.
+
+    Fewer than ``min_rows`` rows (a wrong region, or a contig named ``22``
+    instead of ``chr22``) publish nothing and raise ``ValueError``: the slice is
+    staged, counted from the written files, and only then moved into place.
+    """
+    return publish_guarded(slice_region(calls, region), path, min_rows)
+
+
 def seeded_sample_subset(cohort_samples: DataFrame, n: int = DEFAULT_SUBSET_SIZE,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` distinct samples with the smallest seeded hash: stable, and nested in ``n``."""

@@ -205,8 +205,15 @@ def load_call_files(spark: SparkSession, lines: DataFrame, bronze_root: str, aud
     write_partitioned(calls, calls_path, "sample_id")
     write_parquet(vcf_rejects(files).withColumn("load_id", file_load_id),
                   f"{bronze_root.rstrip('/')}/vcf_rejects", mode="append")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{run_dir}/manifest_json")
-    manifest_totals(manifest).coalesce(1).write.mode("overwrite").json(f"{run_dir}/manifest_totals")
+    # Bytes now stored per loaded sample partition: one listing per file of this run.
+    # (Several files of one sample share its partition, so the run total counts each
+    # sample once.)
+    sizes = [(sid, fs.size(f"{calls_path}/sample_id={sid}")) for sid in sorted({r.sample_id for r in rows})]
+    size_frame = spark.createDataFrame(sizes, "sample_id string, bytes_written bigint")
+    manifest.join(F.broadcast(size_frame), "sample_id", "left").coalesce(1).write.mode(
+        "overwrite").json(f"{run_dir}/manifest_json")
+    (manifest_totals(manifest).withColumn("bytes_written", F.lit(sum(n for _, n in sizes)))
+     .coalesce(1).write.mode("overwrite").json(f"{run_dir}/manifest_totals"))
     finished = utc_now()
     audit.events_frame(manifest.select(
         "load_id", F.lit("raw_calls").alias("source_table"),

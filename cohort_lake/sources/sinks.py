@@ -64,6 +64,12 @@ class FileSystem:
         """Delete a folder this library created in the current call."""
         self._fs.delete(self._Path(path), True)
 
+    def size(self, path: str) -> int:
+        """Bytes below ``path`` (0 when it does not exist), from the file listing."""
+        if not self.exists(path):
+            return 0
+        return int(self._fs.getContentSummary(self._Path(path)).getLength())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 

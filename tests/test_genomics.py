@@ -120,3 +120,19 @@ def test_call_table_is_cut_by_a_broadcast_semi_join(spark, data_dir, job):
     plan = fn(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     semi = [line for line in plan.splitlines() if "LeftSemi" in line]
     assert semi and all("BroadcastHashJoin" in line for line in semi), semi
+
+
+def test_region_slice_publish_has_a_row_floor(spark, scratch):
+    import os
+    from cohort_lake.plans.genomics import publish_region_slice
+    data = [("S1", "chr1", p, "A", "G") for p in range(1, 1201)] + [("S1", "chr2", p, "A", "G")
+                                                                    for p in range(1, 6)]
+    calls = spark.createDataFrame(data, "sample_id string, chromosome string, position bigint, "
+                                        "ref_allele string, alt_allele string")
+    assert publish_region_slice(calls, "chr1", f"{scratch}/chr1") == 1200
+    assert spark.read.parquet(f"{scratch}/chr1").count() == 1200
+    with pytest.raises(ValueError):
+        publish_region_slice(calls, "chr2", f"{scratch}/chr2")
+    with pytest.raises(ValueError):
+        publish_region_slice(calls, "chr1:1-500", f"{scratch}/part")
+    assert not os.path.exists(f"{scratch}/chr2") and not os.path.exists(f"{scratch}/part")

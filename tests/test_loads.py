@@ -46,6 +46,11 @@ def test_call_load_skip_force_and_audit(spark, scratch):
     manifest = [json.loads(l) for f in os.listdir(f"{scratch}/run1/manifest_json") if f.endswith(".json")
                 for l in open(f"{scratch}/run1/manifest_json/{f}")]
     assert sorted((m["sample_id"], m["rows_written"]) for m in manifest) == [("S1", 2), ("S2", 1)]
+    assert all(m["bytes_written"] > 0 for m in manifest)
+    totals = [json.loads(l) for f in os.listdir(f"{scratch}/run1/manifest_totals") if f.endswith(".json")
+              for l in open(f"{scratch}/run1/manifest_totals/{f}")]
+    assert totals[0]["rows_written"] == 3 and totals[0]["bytes_written"] == sum(
+        m["bytes_written"] for m in manifest)
     # Everything already loaded: nothing to do.
     assert load_call_files(spark, lines, f"{scratch}/bronze", audit, f"{scratch}/run2").files == 0
     # A new sample loads alone; the others' partitions stay as they were.
