@@ -183,6 +183,12 @@ def load_call_files(spark: SparkSession, lines: DataFrame, bronze_root: str, aud
     else:
         todo = pending_inputs(lines, lines.limit(0).select(F.lit("").alias("sample_id")), force=True)
     files = lines.join(todo.select("source_file"), "source_file", "left_semi")
+    # The numbered lines feed the manifest, the calls and the rejects: stage them once
+    # in the run folder, so compressed text is read and numbered once, not per output
+    # (and a lost executor re-reads Parquet instead of re-running the numbering).
+    staged = f"{run_dir.rstrip('/')}/lines"
+    write_parquet(files.select("source_file", "line_no", "line"), staged)
+    files = spark.read.parquet(staged)
     run_tag = deterministic_load_id("raw_calls", run_dir)
     # One load (and one audit row) per file: its id is derived from the run and the file.
     file_load_id = F.md5(F.concat(F.lit(run_tag + "|"), F.col("source_file")))

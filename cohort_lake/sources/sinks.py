@@ -84,18 +84,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str, mode: str = "overwrite") -> None:
-    """One folder per key value; rows of a key are gathered into few files first.
+    """One folder per key value; with overwrite, only the key values present are replaced.
 
-    Hash-repartitioning on the key keeps one writer per partition value, so
-    file counts stay at one or a few per value instead of one per task.
+    The ``rebalance`` hint gathers each key's rows into few files, and lets adaptive
+    execution split a key holding a large share of the rows over several writers
+    (and merge small keys), so a hot key never lands in one task. The dynamic
+    overwrite mode is set on this writer only, not on the session.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_parquet(df.repartition(partition_by), path, mode, [partition_by])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", partition_by).write.mode(mode).option("compression", "zstd")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], sort_by: Sequence[str],
