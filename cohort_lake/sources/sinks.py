@@ -103,7 +103,10 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], sort_by: Sequence[str],
     filters on the sort columns (zone maps without an index).
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*sort_by)
+    # Ranging on the sort columns too lets one hot clustering value (say, a megabase
+    # holding a large share of the rows) span several files instead of one task.
+    keys = list(dict.fromkeys([*cluster_by, *sort_by]))
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*sort_by)
 
 
 def publish_guarded(df: DataFrame, path: str, min_rows: int) -> int:
