@@ -122,26 +122,31 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
     fs = FileSystem(spark, path)
     b = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_cols, buckets))
     prep = prepare or (lambda df: df)
+
+    def bucket_dirs(folder: str) -> list[str]:
+        return [d for d in fs.list_dirs(folder) if d.startswith(f"{BUCKET_COLUMN}=")]
+
     # Dynamic partition overwrite moves finished bucket folders in at commit (and
     # writes no _SUCCESS marker at the root), so bucket folders mean a committed table.
-    if not any(d.startswith(f"{BUCKET_COLUMN}=") for d in fs.list_dirs(path)):
-        merged = latest_by(b, list(keys), list(order))
-        prep(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
-        return len(_bucket_values(spark.read.parquet(path)))
+    if not bucket_dirs(path):
+        prep(latest_by(b, list(keys), list(order))).write.mode("overwrite").partitionBy(
+            BUCKET_COLUMN).parquet(path)
+        return len(bucket_dirs(path))
+    # The batch is evaluated once: staged, then read for the gate and the merge.
+    stage = new_run_dir(spark, "bucket_merge")
+    b.write.parquet(f"{stage}/batch")
+    b = spark.read.parquet(f"{stage}/batch")
     target = read_bucketed(spark, path)
-    touched = _bucket_values(b)
-    current = target.filter(F.col(BUCKET_COLUMN).isin(touched))
+    current = target.filter(F.col(BUCKET_COLUMN).isin(_bucket_values(b)))
     seen = current.select(gate_col, BUCKET_COLUMN).distinct()
     new = b.join(seen, [gate_col, BUCKET_COLUMN], "left_anti")
     rebuilt = _bucket_values(new)
-    if not rebuilt:
-        return 0
-    merged = latest_by(current.filter(F.col(BUCKET_COLUMN).isin(rebuilt))
-                       .unionByName(new, allowMissingColumns=True), list(keys), list(order))
-    stage = new_run_dir(spark, "bucket_merge")
-    prep(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(stage)
-    (read_bucketed(spark, stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path))
+    if rebuilt:
+        merged = latest_by(current.filter(F.col(BUCKET_COLUMN).isin(rebuilt))
+                           .unionByName(new, allowMissingColumns=True), list(keys), list(order))
+        prep(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{stage}/merged")
+        (read_bucketed(spark, f"{stage}/merged").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path))
     fs.delete_own(stage)
     return len(rebuilt)
 
