@@ -136,3 +136,39 @@ def test_region_slice_publish_has_a_row_floor(spark, scratch):
     with pytest.raises(ValueError):
         publish_region_slice(calls, "chr1:1-500", f"{scratch}/part")
     assert not os.path.exists(f"{scratch}/chr2") and not os.path.exists(f"{scratch}/part")
+
+
+def test_select_panel_properties_on_the_test_calls(spark, data_dir):
+    """Brute force over sf0.01: count, candidacy, bin spread and index order per sample."""
+    import math
+    from collections import defaultdict
+    calls = spark.read.parquet(f"{data_dir}/sf0.01/genotype_calls.parquet")
+    picked = select_panel(calls).collect()
+    cand = defaultdict(dict)
+    for r in calls.collect():
+        if (r.genotype in ("0/1", "0|1", "1/0", "1|0") and r.filter_status == "PASS"
+                and r.variant_type == "SNV" and r.read_depth is not None and r.read_depth >= 20):
+            key = f"{r.chromosome}_{r.position}_{r.ref_allele}_{r.alt_allele}"
+            cand[r.sample_id][key] = (r.chromosome, r.position)
+    by_sample = defaultdict(list)
+    for r in picked:
+        by_sample[r.sample_id].append(r)
+    assert set(by_sample) == {s for s, c in cand.items() if c}
+    for s, rows_ in by_sample.items():
+        c = cand[s]
+        assert len(rows_) == min(len(c), 16) == len({r.variant_key for r in rows_})
+        assert all(r.variant_key in c for r in rows_)
+        lo = min(p for _, p in c.values())
+        hi = max(p for _, p in c.values())
+        w = (hi - lo) / 16
+
+        def bin_of(p):
+            return 0 if hi == lo else max(math.ceil((p - lo) / w), 1) - 1
+        have = {bin_of(p) for _, p in c.values()}
+        got = defaultdict(int)
+        for r in rows_:
+            got[bin_of(r.position)] += 1
+        if max(got.values()) > 1:
+            assert set(got) == have
+        order = sorted(rows_, key=lambda r: (r.chromosome, r.position, r.variant_key))
+        assert [r.variant_index for r in order] == list(range(len(rows_)))
