@@ -103,7 +103,7 @@ def _bucket_values(df: DataFrame) -> list[int]:
 
 def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                        order: Sequence[str], bucket_cols: Sequence[str], *,
-                       buckets: int = DEFAULT_BUCKETS, gate_col: str = "load_id",
+                       buckets: int = DEFAULT_BUCKETS, gate_col: str | None = "load_id",
                        prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Upsert ``batch`` on ``keys`` (largest ``order`` wins) into a bucket-partitioned table.
 
@@ -115,7 +115,10 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
     buckets replace the old ones by dynamic partition overwrite; buckets the
     batch does not touch are neither read nor written. The gate is per bucket,
     so a rerun after a failure during the final overwrite redoes exactly the
-    buckets that were not replaced. Returns the number of buckets written.
+    buckets that were not replaced. With ``gate_col=None`` every touched bucket
+    is merged again; the latest-row merge is idempotent, so re-applying a batch
+    (a replayed micro-batch) rewrites the same rows. Returns the number of
+    buckets written.
     """
     if not set(bucket_cols) <= set(keys):
         raise ValueError("bucket columns must be merge keys")
@@ -138,8 +141,11 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
     b = spark.read.parquet(f"{stage}/batch")
     target = read_bucketed(spark, path)
     current = target.filter(F.col(BUCKET_COLUMN).isin(_bucket_values(b)))
-    seen = current.select(gate_col, BUCKET_COLUMN).distinct()
-    new = b.join(seen, [gate_col, BUCKET_COLUMN], "left_anti")
+    if gate_col is None:
+        new = b
+    else:
+        seen = current.select(gate_col, BUCKET_COLUMN).distinct()
+        new = b.join(seen, [gate_col, BUCKET_COLUMN], "left_anti")
     rebuilt = _bucket_values(new)
     if rebuilt:
         merged = latest_by(current.filter(F.col(BUCKET_COLUMN).isin(rebuilt))

@@ -8,6 +8,8 @@ resumes after the last committed batch and never re-reads committed files.
 * ``merge_calls_stream`` keeps the observation table as numbered versions;
   batch ``n`` reads version ``n`` and writes version ``n + 1``, so replaying a
   batch rewrites the same version with the same rows.
+* ``merge_calls_stream_into_buckets`` is the same stream for very large
+  tables: each batch rewrites only the sample buckets it touches;
 * ``append_tests_stream`` appends into a table partitioned by batch id; batch
   ``n`` checks only partitions ``< n`` for already-seen test ids and overwrites
   its own partition, so a replay cannot duplicate rows.
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_lake.operators.incremental import (BUCKET_COLUMN, DEFAULT_BUCKETS, merge_into_buckets,
+                                              read_bucketed)
 from cohort_lake.operators.relational import earliest_by, latest_by
 from cohort_lake.plans.genomics import calls_stream_merge_batch
 from cohort_lake.session import new_run_dir
@@ -66,6 +70,27 @@ def merge_calls_stream(spark: SparkSession, source_path: str, table_root: str,
     return table
 
 
+def merge_calls_stream_into_buckets(spark: SparkSession, source_path: str, table_path: str,
+                                    checkpoint: str, buckets: int = DEFAULT_BUCKETS,
+                                    max_files: int | None = None) -> DataFrame:
+    """Run the call stream into a sample-bucketed observation table; returns the table.
+
+    The form for very large tables: a micro-batch reads and rewrites only the
+    buckets of the samples it brings (``merge_into_buckets``), instead of writing
+    the whole table as a new version. A replayed batch merges its buckets again,
+    which the latest-row rule makes a no-op in content.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge_into_buckets(spark, table_path, calls_stream_merge_batch(batch), list(MERGE_KEYS),
+                           list(MERGE_ORDER), ["sample_id"], buckets=buckets, gate_col=None)
+
+    q = (_stream(spark, source_path, max_files).writeStream
+         .foreachBatch(apply).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return read_bucketed(spark, table_path).drop(BUCKET_COLUMN)
+
+
 def first_seen_tests(batch: DataFrame) -> DataFrame:
     """Earliest row per test id within a batch (exact repeats are identical)."""
     return earliest_by(batch.select(*TEST_COLUMNS), ["test_id"], ["ingested_at", "load_id"])

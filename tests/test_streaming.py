@@ -53,3 +53,24 @@ def test_merge_keeps_latest_and_survives_restart(spark, scratch):
     versions = table.versions()
     merge_calls_stream(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck")
     assert table.versions() == versions
+
+
+def test_bucketed_merge_stream_matches_versioned_and_survives_restart(spark, scratch):
+    from cohort_lake.streaming.incremental import merge_calls_stream_into_buckets
+    src = f"{scratch}/calls"
+    spark.createDataFrame([_call("S1", 1, "0/1", "L1", T1), _call("S1", 2, "0/1", "L1", T1),
+                           _call("S1", 2, "0/1", "L1", T1)], CALL_SCHEMA).write.parquet(f"{src}/a")
+    merge_calls_stream_into_buckets(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck", buckets=8)
+    # A later file re-sends one key of S1 and brings S2, both from one load.
+    spark.createDataFrame([_call("S1", 2, "1/1", "L2", T2), _call("S2", 2, "0/1", "L2", T2)],
+                          CALL_SCHEMA).write.parquet(f"{src}/b")
+    got = merge_calls_stream_into_buckets(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck",
+                                          buckets=8)
+    want = [("S1", "chr1_1_A_G", "0/1", "L1"), ("S1", "chr1_2_A_G", "1/1", "L2"),
+            ("S2", "chr1_2_A_G", "0/1", "L2")]
+    assert rows(got, "sample_id", "variant_key", "genotype", "load_id") == want
+    again = merge_calls_stream_into_buckets(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck",
+                                            buckets=8)
+    assert rows(again, "sample_id", "variant_key", "genotype", "load_id") == want
+    versioned = merge_calls_stream(spark, f"{src}/*", f"{scratch}/obs_v", f"{scratch}/ck_v").read()
+    assert rows(versioned.select(*got.columns)) == rows(got)
