@@ -208,14 +208,19 @@ def _event_status() -> F.Column:
 
 
 def governed_extract(timeline: DataFrame, consent_col: str = "consented_for_research",
-                     id_col: str = "patient_sk") -> DataFrame:
-    """Consented rows only (null or false excluded), identifier replaced by its md5."""
+                     id_col: str = "patient_sk", salt: str | None = None) -> DataFrame:
+    """Consented rows only (null or false excluded), identifier replaced by its md5.
+
+    The plain md5 of a key that can be derived again is linkable; a ``salt``
+    (kept out of the extract) is prepended before hashing when given.
+    """
+    masked = md5_hex(id_col) if salt is None else F.md5(F.concat(F.lit(salt), F.col(id_col)))
     return (timeline.filter(F.col(consent_col) == F.lit(True))
-            .withColumn(f"{id_col}_masked", md5_hex(id_col)))
+            .withColumn(f"{id_col}_masked", masked))
 
 
-def cohort_extract(timeline: DataFrame) -> DataFrame:
-    g = governed_extract(timeline)
+def cohort_extract(timeline: DataFrame, salt: str | None = None) -> DataFrame:
+    g = governed_extract(timeline, salt=salt)
     return g.select(
         "patient_sk_masked", "tumor_type", "stage_at_diagnosis", "age_at_diagnosis",
         "sex_at_birth", "ancestry_super_population", "trial_id", "treatment_arm",

@@ -39,6 +39,8 @@ DEFAULT_CANCER_GENE_COUNT = 20
 DEFAULT_SUPER_POPULATION = "EUR"
 # Case-insensitive significance patterns that mark a pathogenic annotation.
 PATHOGENIC_PATTERNS = ("%pathogenic%", "%likely_pathogenic%")
+# Significance terms that count as pathogenic when matching whole terms only.
+PATHOGENIC_TERMS = ("pathogenic", "likely_pathogenic")
 DEFAULT_REGION = "chr22:17000000-18000000"
 # A published region slice with fewer rows than this is treated as a failed extraction.
 MIN_SLICE_ROWS = 1000
@@ -98,9 +100,17 @@ def variant_gene_overlap(genotype_calls: DataFrame, gene_spans: DataFrame) -> Da
     return j.select("chromosome", "position", "ensembl_id", "gene_symbol")
 
 
-def dim_variant(int_variants: DataFrame) -> DataFrame:
-    """Best annotated row per variant: gene and significance filled first, then a total order."""
-    order = [F.col("gene_symbol").isNull().asc(), F.col("clinvar_significance").isNull().asc(),
+def dim_variant(int_variants: DataFrame, blank_as_missing: bool = False) -> DataFrame:
+    """Best annotated row per variant: gene and significance filled first, then a total order.
+
+    Annotation files write an absent field as an empty string, which by default
+    counts as filled; ``blank_as_missing=True`` ranks empty strings with nulls.
+    """
+    def missing(name: str) -> F.Column:
+        c = F.col(name)
+        return (c.isNull() | (c == "")) if blank_as_missing else c.isNull()
+
+    order = [missing("gene_symbol").asc(), missing("clinvar_significance").asc(),
              F.col("gene_symbol").asc_nulls_last(), F.col("clinvar_review_status").asc_nulls_last(),
              F.col("ensembl_id").asc_nulls_last(), F.col("rsid").asc_nulls_last(),
              F.col("clinvar_significance").asc_nulls_last(),
@@ -241,16 +251,38 @@ def population_frequency(rows: DataFrame, current_dim: DataFrame, populations: D
                       "homozygous_alt_count", "heterozygous_count")
 
 
-def allele_frequency_all_variants(genotype_calls: DataFrame, cohort_samples: DataFrame) -> DataFrame:
+def allele_frequency_all_variants(genotype_calls: DataFrame, cohort_samples: DataFrame,
+                                  missing_as_ref: bool = False) -> DataFrame:
+    """Frequency of every variant per super population.
+
+    By default only samples with a row for the variant count (reference-homozygous
+    blocks are dropped at load, so they have none). ``missing_as_ref=True`` counts
+    every sequenced sample of the population instead, a sample without a row as
+    two reference alleles; rows whose genotype has no dosage (no-calls, other
+    alleles) still leave the sample out. Either way a (variant, population) pair
+    is reported only when the population has a row for the variant.
+    """
     obs = merged_observations(genotype_calls).select("sample_id", "variant_key", "genotype")
     s = cohort_samples.select(F.col("sample").alias("sample_id"), "super_pop")
     g = (obs.join(s, "sample_id")
-         .withColumn("__dosage", genotype_dosage()).withColumn("__called", called_alleles())
-         .filter(F.col("__dosage").isNotNull()))
+         .withColumn("__dosage", genotype_dosage()).withColumn("__called", called_alleles()))
+    has = F.col("__dosage").isNotNull()
     out = g.groupBy("variant_key", "super_pop").agg(
-        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(has).alias("n_samples"),
         F.sum("__dosage").cast("bigint").alias("alt_allele_total"),
-        F.sum("__called").cast("bigint").alias("called_allele_total"))
+        F.sum(F.when(has, F.col("__called"))).cast("bigint").alias("called_allele_total"),
+        F.count_if(~has).alias("__dropped"))
+    if missing_as_ref:
+        # One row per super population with sequenced samples: a handful of codes.
+        sequenced = (obs.select("sample_id").distinct().join(s, "sample_id")
+                     .groupBy("super_pop").agg(F.count(F.lit(1)).alias("__sequenced")))
+        n = F.col("__sequenced") - F.col("__dropped")
+        out = (out.join(F.broadcast(sequenced), "super_pop")
+               .withColumn("called_allele_total",
+                           (F.col("called_allele_total") + 2 * (n - F.col("n_samples"))).cast("bigint"))
+               .withColumn("n_samples", n.cast("bigint")))
+    out = out.filter(F.col("n_samples") > 0).select(
+        "variant_key", "super_pop", "n_samples", "alt_allele_total", "called_allele_total")
     return out.withColumn("allele_frequency", ratio("alt_allele_total", "called_allele_total"))
 
 
@@ -268,8 +300,17 @@ def allele_frequency_allele_aware(calls_with_alt_idx: DataFrame, cohort_samples:
     return out.withColumn("allele_frequency", ratio("alt_allele_total", "called_allele_total"))
 
 
-def is_pathogenic(sig: F.Column) -> F.Column:
-    """Significance text mentions pathogenic (case-insensitive)."""
+def is_pathogenic(sig: F.Column, exact_terms: bool = False) -> F.Column:
+    """Significance text mentions pathogenic (case-insensitive).
+
+    The default pattern match also accepts labels such as
+    'Conflicting_classifications_of_pathogenicity'; ``exact_terms=True`` accepts
+    only a '/', '|', ',' or ';' separated term equal to 'pathogenic' or
+    'likely_pathogenic'.
+    """
+    if exact_terms:
+        terms = F.split(F.lower(sig), "[/|,;]")
+        return F.exists(terms, lambda t: t.isin(*PATHOGENIC_TERMS))
     out = None
     for pattern in PATHOGENIC_PATTERNS:
         c = sig.ilike(pattern)
@@ -277,9 +318,10 @@ def is_pathogenic(sig: F.Column) -> F.Column:
     return out
 
 
-def annotated_variants(variants: DataFrame, genes: DataFrame | Sequence[str]) -> DataFrame:
+def annotated_variants(variants: DataFrame, genes: DataFrame | Sequence[str],
+                       exact_terms: bool = False) -> DataFrame:
     """Variants of the gene set whose significance mentions pathogenic (case-insensitive)."""
-    v = variants.filter(is_pathogenic(F.col("clinvar_significance")))
+    v = variants.filter(is_pathogenic(F.col("clinvar_significance"), exact_terms))
     if isinstance(genes, DataFrame):
         return v.join(genes.select("gene_symbol").distinct(), "gene_symbol", "left_semi")
     return v.filter(F.col("gene_symbol").isin(*list(genes)))
@@ -287,9 +329,10 @@ def annotated_variants(variants: DataFrame, genes: DataFrame | Sequence[str]) ->
 
 def annotated_carriers(fact: DataFrame, variants: DataFrame, current_dim: DataFrame,
                        populations: DataFrame, genes: DataFrame | Sequence[str],
-                       super_population: str = DEFAULT_SUPER_POPULATION) -> DataFrame:
+                       super_population: str = DEFAULT_SUPER_POPULATION,
+                       exact_terms: bool = False) -> DataFrame:
     """Pathogenic-annotated variants of a gene set carried in one ancestry."""
-    v = annotated_variants(variants, genes).select("variant_key", "gene_symbol", F.col("chromosome").alias("v_chromosome"),
+    v = annotated_variants(variants, genes, exact_terms).select("variant_key", "gene_symbol", F.col("chromosome").alias("v_chromosome"),
                  F.col("position").alias("v_position"), "ref_allele", "alt_allele",
                  "variant_type", "clinvar_significance", "clinvar_review_status")
     pops = populations.filter(F.col("super_population") == super_population)
@@ -510,7 +553,8 @@ def allele_frequency_allele_aware_job(spark: SparkSession, root: str) -> DataFra
 
 def annotated_carriers_report(spark: SparkSession, root: str,
                               genes: DataFrame | Sequence[str] | None = None,
-                              super_population: str = DEFAULT_SUPER_POPULATION) -> DataFrame:
+                              super_population: str = DEFAULT_SUPER_POPULATION,
+                              exact_terms: bool = False) -> DataFrame:
     """Carrier report over a bronze root for a gene set (default: the cancer genes of dim_gene).
 
     Calls are cut to the pathogenic variants of the gene set before the
@@ -520,7 +564,7 @@ def annotated_carriers_report(spark: SparkSession, root: str,
     if genes is None:
         genes = dim_gene(g.b.gene_spans).filter("is_cancer_gene")
     # A best row can only be pathogenic if some annotation record of the variant is.
-    pathogenic = is_pathogenic(F.col("clnsig"))
+    pathogenic = is_pathogenic(F.col("clnsig"), exact_terms)
     variants = g.dim_variant(pathogenic)
     # Calls are cut to the keys of pathogenic annotation records (a superset of the
     # reported variants, so the per-(sample, variant) merge is unchanged). The keys
@@ -531,7 +575,8 @@ def annotated_carriers_report(spark: SparkSession, root: str,
     fact = fct_variant_observation(
         merged_observations(calls_of_variants(g.b.genotype_calls, keys)), g.current_dim())
     return annotated_carriers(fact, variants, g.current_dim(),
-                              dim_population(g.b.cohort_samples), genes, super_population)
+                              dim_population(g.b.cohort_samples), genes, super_population,
+                              exact_terms)
 
 
 def annotated_carriers_job(spark: SparkSession, root: str) -> DataFrame:

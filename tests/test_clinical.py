@@ -130,3 +130,14 @@ def test_approx_quartiles_within_rank_error_on_a_large_skewed_group(spark):
             target = int(np.ceil(q * len(s)))
             ranks = [i + 1 for i, x in enumerate(s) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(s)
+
+
+def test_salted_mask(spark):
+    from cohort_lake.plans.clinical import governed_extract
+    tl = spark.createDataFrame([("sk1", True), ("sk2", False), ("sk3", None)],
+                               "patient_sk string, consented_for_research boolean")
+    plain = governed_extract(tl).collect()
+    salted = governed_extract(tl, salt="s3cret").collect()
+    assert [r.patient_sk for r in plain] == ["sk1"] == [r.patient_sk for r in salted]
+    assert plain[0].patient_sk_masked != salted[0].patient_sk_masked
+    assert len(salted[0].patient_sk_masked) == 32

@@ -172,3 +172,47 @@ def test_select_panel_properties_on_the_test_calls(spark, data_dir):
             assert set(got) == have
         order = sorted(rows_, key=lambda r: (r.chromosome, r.position, r.variant_key))
         assert [r.variant_index for r in order] == list(range(len(rows_)))
+
+
+def test_exact_pathogenic_terms_and_blank_fields(spark):
+    from cohort_lake.plans.genomics import dim_variant, is_pathogenic
+    labels = spark.createDataFrame(
+        [("Pathogenic",), ("Pathogenic/Likely_pathogenic",), ("likely_pathogenic",),
+         ("Conflicting_classifications_of_pathogenicity",), ("Benign",), (None,)], "s string")
+    got = labels.select("s", is_pathogenic(F.col("s")).alias("p"),
+                        is_pathogenic(F.col("s"), exact_terms=True).alias("x")).collect()
+    assert [(r.p, r.x) for r in got] == [(True, True), (True, True), (True, True), (True, False),
+                                         (False, False), (None, None)]
+    cols = ("variant_key string, chromosome string, position bigint, ref_allele string, "
+            "alt_allele string, variant_type string, gene_symbol string, ensembl_id string, "
+            "biotype string, rsid string, clinvar_significance string, "
+            "clinvar_disease_names string, clinvar_review_status string")
+    # Made-up rows: one variant with a blank-significance record and a filled one.
+    rows_in = [("k", "chr1", 1, "A", "G", "SNV", "G1", "E1", "b", "rs1", "", "", "a"),
+               ("k", "chr1", 1, "A", "G", "SNV", "G1", "E1", "b", "rs1", "Benign", "d", "b")]
+    iv = spark.createDataFrame(rows_in, cols)
+    assert dim_variant(iv).collect()[0].clinvar_significance == ""
+    assert dim_variant(iv, blank_as_missing=True).collect()[0].clinvar_significance == "Benign"
+
+
+def test_frequency_denominator_with_missing_as_reference(spark):
+    import datetime as dt
+    from cohort_lake.plans.genomics import allele_frequency_all_variants
+    schema = ("sample_id string, chromosome string, position bigint, ref_allele string, "
+              "alt_allele string, genotype string, read_depth int, variant_allele_count int, "
+              "variant_allele_freq double, quality double, filter_status string, load_id string, "
+              "ingested_at timestamp")
+    t = dt.datetime(2025, 1, 1)
+    call = lambda s, pos, gt: (s, "chr1", pos, "A", "G", gt, 10, 5, 0.5, 30.0, "PASS", "L1", t)
+    # Made-up calls: S3 has a no-call at position 1; S4 is on the sheet but has no calls.
+    calls = spark.createDataFrame([call("S1", 1, "0/1"), call("S2", 1, "1/1"), call("S3", 2, "0/1"),
+                                   call("S3", 1, "./."), call("S5", 1, "0|1")], schema)
+    sheet = spark.createDataFrame([("S1", "EUR"), ("S2", "EUR"), ("S3", "EUR"), ("S4", "EUR"),
+                                   ("S5", "AFR")], "sample string, super_pop string")
+    cols = ("variant_key", "super_pop", "n_samples", "alt_allele_total", "called_allele_total")
+    plain = rows(allele_frequency_all_variants(calls, sheet), *cols)
+    assert plain == [("chr1_1_A_G", "AFR", 1, 1, 2), ("chr1_1_A_G", "EUR", 2, 3, 4),
+                     ("chr1_2_A_G", "EUR", 1, 1, 2)]
+    ref = rows(allele_frequency_all_variants(calls, sheet, missing_as_ref=True), *cols)
+    assert ref == [("chr1_1_A_G", "AFR", 1, 1, 2), ("chr1_1_A_G", "EUR", 2, 3, 4),
+                   ("chr1_2_A_G", "EUR", 3, 1, 6)]
