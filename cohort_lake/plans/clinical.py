@@ -353,8 +353,25 @@ def cumulative_incidence(timeline: DataFrame, landmarks: Sequence[int] = INCIDEN
 
 def testing_compliance(timeline: DataFrame, min_tests: int = COMPLIANCE_MIN_TESTS,
                        min_days: int = COMPLIANCE_MIN_DAYS,
-                       by: Sequence[str] = ("tumor_type", "stage_at_diagnosis")) -> DataFrame:
+                       by: Sequence[str] = ("tumor_type", "stage_at_diagnosis"),
+                       tests: DataFrame | None = None,
+                       within_days: int | None = None) -> DataFrame:
+    """Share of followed-up patients with at least ``min_tests`` tests, per stratum.
+
+    By default every test counts. With ``tests`` and ``within_days``, only tests at
+    most ``within_days`` after surgery count (for example the first year's schedule);
+    eligibility still follows the last test of any date.
+    """
     follow = F.datediff(F.col("last_test_date"), F.col("primary_surgery_date"))
+    if within_days is not None:
+        if tests is None:
+            raise ValueError("within_days needs the tests")
+        early = (tests.filter(F.col("days_since_surgery") <= within_days)
+                 .groupBy("patient_id").agg(F.count(F.lit(1)).alias("__early")))
+        timeline = (timeline.join(early, "patient_id", "left")
+                    .withColumn("total_test_count",
+                                F.when(F.col("total_test_count").isNotNull(),
+                                       F.coalesce(F.col("__early"), F.lit(0)))))
     k = F.col("total_test_count")
     out = (timeline.filter(F.col("primary_surgery_date").isNotNull() & (follow >= min_days))
            .groupBy(*by)

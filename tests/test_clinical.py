@@ -141,3 +141,23 @@ def test_salted_mask(spark):
     assert [r.patient_sk for r in plain] == ["sk1"] == [r.patient_sk for r in salted]
     assert plain[0].patient_sk_masked != salted[0].patient_sk_masked
     assert len(salted[0].patient_sk_masked) == 32
+
+
+def test_compliance_counting_only_the_first_year(spark):
+    import datetime as dt
+    from cohort_lake.plans.clinical import testing_compliance
+    surgery = dt.date(2024, 1, 1)
+    tl = spark.createDataFrame(
+        [("P1", "crc", "II", surgery, dt.date(2025, 6, 1), 5), ("P2", "crc", "II", surgery,
+                                                               dt.date(2025, 1, 10), 4)],
+        "patient_id string, tumor_type string, stage_at_diagnosis string, "
+        "primary_surgery_date date, last_test_date date, total_test_count bigint")
+    # Made-up tests: P1 has three tests in the first year, P2 four.
+    tests = spark.createDataFrame([("P1", d) for d in (30, 120, 300, 500, 520)]
+                                  + [("P2", d) for d in (30, 90, 200, 365)],
+                                  "patient_id string, days_since_surgery int")
+    every = testing_compliance(tl).collect()[0]
+    assert (every.n_eligible_patients, every.n_compliant) == (2, 2)
+    first_year = testing_compliance(tl, tests=tests, within_days=365).collect()[0]
+    assert (first_year.n_eligible_patients, first_year.n_compliant) == (2, 1)
+    assert first_year.min_tests == 3 and first_year.max_tests == 4
