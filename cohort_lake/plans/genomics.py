@@ -57,10 +57,16 @@ OBSERVATION_VALUE_COLUMNS = ("genotype", "read_depth", "variant_allele_count",
 # Variants and genes ---------------------------------------------------------------------
 
 def distinct_variants(genotype_calls: DataFrame) -> DataFrame:
-    return genotype_calls.select(
-        variant_key().alias("variant_key"), "chromosome",
-        F.col("position").cast("bigint").alias("position"), "ref_allele", "alt_allele",
-        "variant_type").distinct()
+    """Distinct call variants with their key.
+
+    The key is a function of the other columns, so it is built after the
+    de-duplication: once per variant, and never carried through the shuffle.
+    """
+    d = genotype_calls.select(
+        "chromosome", F.col("position").cast("bigint").alias("position"), "ref_allele",
+        "alt_allele", "variant_type").distinct()
+    return d.select(variant_key().alias("variant_key"), "chromosome", "position", "ref_allele",
+                    "alt_allele", "variant_type")
 
 
 def genes_for_join(gene_spans: DataFrame) -> DataFrame:
