@@ -1,0 +1,22 @@
+-- from: stg_patients, int_variants_annotated, int_patients_panel, int_tests_with_panel, snapshot_patients, dim_patient, dim_gene, dim_population, dim_panel, dim_variant, fct_variant_observation, fct_mrd_test, fct_mrd_detection, fct_clinical_event, patient_timeline, cohort_extract, allele_frequency, dq_suite
+-- Row count of every table the full build publishes, each from its own statement.
+select 'stg_patients' as table_name, count(*) as n_rows from stg_patients
+union all select 'int_variants_annotated', count(*) from int_variants_annotated
+union all select 'int_patients_panel', count(*) from int_patients_panel
+union all select 'int_tests_with_panel', count(*) from int_tests_with_panel
+union all select 'snap_dim_patient', count(*) from snapshot_patients
+union all select 'dim_patient', count(*) from dim_patient
+union all select 'dim_gene', count(*) from dim_gene
+union all select 'dim_population', count(*) from dim_population
+union all select 'dim_panel', count(*) from dim_panel
+union all select 'dim_variant', count(*) from dim_variant
+union all select 'dim_date', date_diff('day', date '2015-01-01', date '2030-12-31')
+union all select 'fct_variant_observation', count(*) from fct_variant_observation
+union all select 'fct_variant_observation_view', count(*) from fct_variant_observation
+union all select 'fct_mrd_test', count(*) from fct_mrd_test
+union all select 'fct_mrd_detection', count(*) from fct_mrd_detection
+union all select 'fct_clinical_event', count(*) from fct_clinical_event
+union all select 'mart_patient_timeline', count(*) from patient_timeline
+union all select 'mart_cohort_extract', count(*) from cohort_extract
+union all select 'allele_frequency', count(*) from allele_frequency
+union all select 'dq_summary', count(*) from dq_suite
