@@ -37,27 +37,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def eager_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Delete the shuffle files of each query that ends inside the block.
-
-    Long jobs of several written tables would otherwise hold the shuffles of all their
-    steps on disk until the driver happens to collect garbage.
-    """
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside the block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     Cuts the lineage with files that outlive any executor, and keeps costly columns
-    from being computed again by every later use.
+    from being computed again by every later use. The shuffles it took are deleted.
     """
     path = new_run_dir(df.sparkSession, name)
-    with eager_cleanup(df.sparkSession):
-        df.write.parquet(path)
+    with setting(df.sparkSession, SHUFFLE_CLEANUP, "true"):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -26,7 +26,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
         larger = both.where("other > node").join(least, "node").select(
             F.col("other").alias("high"), F.col("least").alias("low")).where("high != low").distinct()
-        larger = stage(larger, "component_links")
         root = larger.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
         smaller = larger.join(root, larger["high"] == root["node"]).select(
             F.col("low").alias("high"), F.col("least").alias("low")).where("high != low").union(

@@ -109,11 +109,13 @@ def open_groups(rows: DataFrame, percent: int) -> DataFrame:
     ``rows`` has ``group``, ``piece``, ``is_query``, ``node`` and ``shingles``. A piece's members
     arrive first and stay in memory; its queries stream past them.
     """
+    columns = rows.columns
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, members, index = None, [], None
         for batch in batches:
             found = []
-            for group, piece, is_query, node, shingles in zip(*(batch[c] for c in rows.columns), strict=True):
+            for group, piece, is_query, node, shingles in zip(*(batch[c] for c in columns), strict=True):
                 if (group, piece) != key:
                     key, members, index = (group, piece), [], None
                 if not is_query:
