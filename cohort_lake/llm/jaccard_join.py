@@ -4,9 +4,10 @@ The result is exact: every pair of texts at or above the threshold is in one com
 Comparing all pairs is avoided as follows.
 
 1. Equal shingle sets become one node, however many copies there are.
-2. Two sets of similarity t share one of the first ``n - ceil(t * n) + 1`` shingles of both,
-   in any fixed order. The order puts rare shingles first, so boilerplate is not looked at.
-   Only these shingles, each with the nodes that hold it, are shuffled.
+2. Two sets of similarity t share k of the first ``n - ceil(t * n) + k`` shingles of both, in
+   any fixed order and for any k. The order puts rare shingles first, so boilerplate is not
+   looked at. Only these shingles are shuffled, and only nodes go on of whose first
+   shingles at least k have another holder.
 3. Each shared shingle proposes its most typical node as a partner for the others. Links
    that hold form groups of similar documents.
 4. The matrix of shingles and groups gives, for each group, the larger groups it may still
@@ -81,6 +82,11 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def least_common(size: int | Column) -> int | Column:
+    """Shingles among the first ones that a set of ``size`` has in common with a partner as large."""
+    return 1 + size // 20 if isinstance(size, int) else 1 + F.floor(size / 20)
+
+
 def similar_sizes(a: Column, b: Column, percent: int) -> Column:
     return (100 * a >= percent * b) & (100 * b >= percent * a)
 
@@ -164,7 +170,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 shingles = ordered_shingles(text, width, powers, ranks.value)
                 keys.append(set_key(shingles))
                 sizes.append(shingles.size)
-                firsts.append(shingles[:shingles.size - least_overlap(shingles.size, percent) + 1].view(np.int64))
+                firsts.append(shingles[:shingles.size - least_overlap(shingles.size, percent) + least_common(shingles.size)].view(np.int64))
             yield batch[["doc_id", "text_key"]].assign(node=keys, n_shingles=sizes, firsts=firsts)
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,13 +186,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = profiles.where("n_shingles > 0").dropDuplicates(["node"])
     tokens = nodes.select("node", "text_key", F.col("n_shingles").alias("size"), F.posexplode("firsts").alias("place", "token"))
     holders = Window.partitionBy("token")
-    shared = stage(tokens.repartition("token").select(
+    held_twice = stage(tokens.repartition("token").select(
         "*", F.min("node").over(holders).alias("least"), F.max("node").over(holders).alias("most"),
         F.min(F.struct("place", "node", "size")).over(holders).alias("typical"),
     ).where("least < most").drop("least", "most"), "shared_shingles")
+    smallest_partner = F.ceil(percent * F.col("size") / 100)
+    wanted = stage(held_twice.groupBy("node", "text_key", "size").agg(F.count("*").alias("common")).where(
+        F.col("common") >= least_common(smallest_partner)).select("node", "text_key"), "possible_duplicates")
+    shared = held_twice.join(wanted.select("node"), "node", "left_semi")
 
-    wanted = shared.select("text_key").distinct()
-    sets = stage(keyed.join(wanted, "text_key", "left_semi").select("text").mapInPandas(
+    sets = stage(keyed.join(wanted.select("text_key"), "text_key", "left_semi").select("text").mapInPandas(
         whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle_sets")
     typical = F.col("typical")
     stars = shared.where(
