@@ -45,6 +45,13 @@ def surrogate_key(*cols: ColumnOrName) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
 
 
+def utc_text(ts: ColumnOrName) -> Column:
+    """A timestamp as text in UTC, whatever the session's time zone."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
+
+
 def md5_hex(c: ColumnOrName) -> Column:
     """Plain md5 hex of one column (null stays null)."""
     return F.md5(_col(c).cast("string"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_lake.functions.columns import surrogate_key
+from cohort_lake.functions.columns import surrogate_key, utc_text
 from cohort_lake.operators.relational import null_safe_differs
 
 OPEN_END = "9999-12-31 00:00:00"
@@ -89,7 +89,7 @@ def scd2_dimension(history: DataFrame, key: str, sk_name: str) -> DataFrame:
     """Presentation of a history: surrogate key, effective dates, current flag."""
     rest = [c for c in history.columns if c not in (key, "valid_from", "valid_to")]
     return history.select(
-        surrogate_key(key, "valid_from").alias(sk_name),
+        surrogate_key(key, utc_text("valid_from")).alias(sk_name),
         key,
         F.col("valid_from").alias("eff_from"),
         F.coalesce(F.col("valid_to"), F.lit(OPEN_END).cast("timestamp")).alias("eff_to"),

@@ -80,8 +80,7 @@ def append_unseen(table: VersionedTable, batch: DataFrame, key: str,
 def sorted_by(*cols: str) -> Callable[[DataFrame], DataFrame]:
     """A ``prepare`` step that range-partitions and sorts on ``cols`` before writing."""
     def run(df: DataFrame) -> DataFrame:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+        return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     return run
 
 
@@ -109,12 +108,12 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
 
     ``bucket_cols`` must be part of ``keys``, so all versions of a key share a
     bucket. Without a table the batch is the full build. Otherwise only the
-    buckets the batch touches are read (partition pruning), rows of loads that
-    a bucket already holds are skipped there (``gate_col``), the rest is merged
+    buckets the batch touches are read (partition pruning), rows that a bucket
+    already holds from the same load (``gate_col``) are skipped, the rest is merged
     with those buckets and staged below the shared folder, and the staged
     buckets replace the old ones by dynamic partition overwrite; buckets the
-    batch does not touch are neither read nor written. The gate is per bucket,
-    so a rerun after a failure during the final overwrite redoes exactly the
+    batch does not touch are neither read nor written. A load that arrives in
+    parts loses none of them. The gate is per row, so a rerun after a failure during the final overwrite redoes exactly the
     buckets that were not replaced. With ``gate_col=None`` every touched bucket
     is merged again; the latest-row merge is idempotent, so re-applying a batch
     (a replayed micro-batch) rewrites the same rows. Returns the number of
@@ -144,8 +143,8 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
     if gate_col is None:
         new = b
     else:
-        seen = current.select(gate_col, BUCKET_COLUMN).distinct()
-        new = b.join(seen, [gate_col, BUCKET_COLUMN], "left_anti")
+        held = [*keys, gate_col, BUCKET_COLUMN]
+        new = latest_by(b, list(keys), list(order)).join(current.select(*held), held, "left_anti")
     rebuilt = _bucket_values(new)
     if rebuilt:
         merged = latest_by(current.filter(F.col(BUCKET_COLUMN).isin(rebuilt))
@@ -166,7 +165,6 @@ def clustered_in_buckets(*sort_cols: str) -> Callable[[DataFrame], DataFrame]:
     statistics tight for range filters on the sort columns.
     """
     def run(df: DataFrame) -> DataFrame:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        return (df.repartitionByRange(n, BUCKET_COLUMN, *sort_cols)
+        return (df.repartitionByRange(BUCKET_COLUMN, *sort_cols)
                 .sortWithinPartitions(BUCKET_COLUMN, *sort_cols))
     return run

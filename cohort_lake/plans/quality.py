@@ -204,10 +204,10 @@ def dq_panel_size(b: Bronze, n: int = PANEL_SIZE) -> DataFrame:
 
 
 SINGULAR_CHECKS = {
-    "positive_before_surgery": dq_positive_before_surgery,
-    "panel_in_germline": dq_panel_in_germline,
-    "test_dates_monotonic": dq_test_dates_monotonic,
-    "panel_size": dq_panel_size,
+    "dq_positive_before_surgery": dq_positive_before_surgery,
+    "dq_panel_in_germline": dq_panel_in_germline,
+    "dq_test_dates_monotonic": dq_test_dates_monotonic,
+    "dq_panel_size": dq_panel_size,
 }
 
 

@@ -9,8 +9,8 @@ with key_checks(check_name) as (
          ('relationships:mrd_tests'), ('relationships:mrd_detections'),
          ('relationships:panel_variants'), ('relationships:clinical_events'),
          ('relationships:patients'),
-         ('positive_before_surgery'), ('panel_in_germline'), ('test_dates_monotonic'),
-         ('panel_size')),
+         ('dq_positive_before_surgery'), ('dq_panel_in_germline'), ('dq_test_dates_monotonic'),
+         ('dq_panel_size')),
 found as (
   select 'unique:' || table_name as check_name, sum(n_rows) as violations
   from dq_unique group by table_name
@@ -19,10 +19,10 @@ found as (
   union all
   select 'relationships:' || split_part(rule, '.', 1), sum(n_rows) from dq_relationships
   group by split_part(rule, '.', 1)
-  union all select 'positive_before_surgery', count(*) from dq_positive_before_surgery
-  union all select 'panel_in_germline', count(*) from dq_panel_in_germline
-  union all select 'test_dates_monotonic', count(*) from dq_test_dates_monotonic
-  union all select 'panel_size', count(*) from dq_panel_size),
+  union all select 'dq_positive_before_surgery', count(*) from dq_positive_before_surgery
+  union all select 'dq_panel_in_germline', count(*) from dq_panel_in_germline
+  union all select 'dq_test_dates_monotonic', count(*) from dq_test_dates_monotonic
+  union all select 'dq_panel_size', count(*) from dq_panel_size),
 all_checks as (
   select 'not_null:' || table_name || '.' || column_name as check_name, violations from dq_not_null
   union all

@@ -8,6 +8,8 @@ intermediate tables (the cluster-wide ``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +66,20 @@ def build_session(app_name: str = "cohort_lake", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside the block only."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-visible folder named by ``spark.checkpoint.dir``.
 

@@ -52,7 +52,7 @@ def closing_status(rows_failed: int, error: str | None = None) -> str:
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class LoadAudit:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_lake.session import setting
+
 # Bronze tables of the warehouse, in load order.
 BRONZE_TABLES = (
     "genotype_calls", "vcf_lines", "cohort_samples", "gene_spans", "variant_annotations",
@@ -25,9 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     A table folder written with ``partitionBy`` (``sample_id=<id>/...`` below it,
     at any depth) is discovered as a Hive-partitioned dataset: the partition
-    columns come back as columns and filters on them prune whole folders.
+    columns come back as columns and filters on them prune whole folders. They
+    are read as text, so an id such as ``0012`` keeps its zeros.
     """
-    return spark.read.parquet(table_path(root, name))
+    with setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        return spark.read.parquet(table_path(root, name))
 
 
 def read_sample_calls(spark: SparkSession, root: str, sample_id: str,

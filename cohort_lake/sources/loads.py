@@ -2,7 +2,7 @@
 
 Each loader is one Spark job per output table plus small audit writes. Loads
 are idempotent: call files whose sample is already present are skipped unless
-``force`` is set, and partition overwrite replaces only re-loaded samples.
+``force`` is set, and a file that is loaded again replaces only its own rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_lake.sources.audit import LoadAudit, deterministic_load_id, utc_now
+from cohort_lake.sources.bronze import read_table, table_path
 from cohort_lake.sources.reference import annotation_lines_to_rows, gff3_lines_to_genes
 from cohort_lake.sources.sinks import FileSystem, stamp_audit, write_parquet, write_partitioned
 from cohort_lake.sources.vcf import (CALL_COLUMNS, manifest_totals, pending_inputs,
@@ -113,7 +114,8 @@ def ingest_clinical_csvs(spark: SparkSession, csv_dir: str, bronze_root: str,
     """Load each present clinical CSV into its bronze Parquet table with audit columns.
 
     ``tables`` maps table names to file names (default ``<table>.csv``). A
-    missing file is skipped with a warning. Returns one row per loaded table
+    missing file is skipped with a warning. The load id names the file, and a file
+    loaded again replaces the rows it brought before. Returns one row per loaded table
     with the rows written, counted from the written files.
     """
     files = tables or {t: f"{t}.csv" for t in CLINICAL_CSV_SCHEMAS}
@@ -124,12 +126,12 @@ def ingest_clinical_csvs(spark: SparkSession, csv_dir: str, bronze_root: str,
         if not fs.exists(path):
             log.warning("clinical extract %s is missing; skipped", path)
             continue
-        load_id = deterministic_load_id("raw_" + table, path, utc_now().isoformat())
+        load_id = deterministic_load_id("raw_" + table, path)
         started = audit.start(load_id, "raw_" + table, path) if audit else None
         out = f"{bronze_root.rstrip('/')}/{table}.parquet"
         df = stamp_audit(read_clinical_csv(spark, path, table), load_id, path)
-        write_parquet(df, out, mode="append")
-        n = spark.read.parquet(out).filter(F.col("load_id") == load_id).count()
+        write_partitioned(df, out, "load_id")
+        n = read_table(spark, bronze_root, table).filter(F.col("load_id") == load_id).count()
         if audit:
             audit.finish(load_id, "raw_" + table, path, started, n, 0)
         results.append((table, n))
@@ -146,11 +148,11 @@ def load_reference_lines(spark: SparkSession, lines: DataFrame, kind: str, bronz
                "annotations": ("variant_annotations", "raw_annotations",
                                annotation_lines_to_rows)}
     table, source_table, parse = parsers[kind]
-    load_id = deterministic_load_id(source_table, source_uri, utc_now().isoformat())
+    load_id = deterministic_load_id(source_table, source_uri)
     started = audit.start(load_id, source_table, source_uri) if audit else None
     out = f"{bronze_root.rstrip('/')}/{table}.parquet"
-    write_parquet(stamp_audit(parse(lines), load_id, source_uri), out, mode="append")
-    n = spark.read.parquet(out).filter(F.col("load_id") == load_id).count()
+    write_partitioned(stamp_audit(parse(lines), load_id, source_uri), out, "load_id")
+    n = read_table(spark, bronze_root, table).filter(F.col("load_id") == load_id).count()
     if audit:
         audit.finish(load_id, source_table, source_uri, started, n, 0)
     return n
@@ -170,15 +172,15 @@ def load_call_files(spark: SparkSession, lines: DataFrame, bronze_root: str, aud
 
     Steps: pick pending files (samples without rows unless ``force``); open one
     audit row per file; parse and write the calls with audit columns (dynamic
-    partition overwrite, so only the loaded samples change); append rejected
+    partition overwrite, so only the loaded files' rows change); append rejected
     records with their reason to the dead-letter table; write the per-file
     manifest with run totals as JSON; close every audit row with the file's
     written and failed counts.
     """
-    calls_path = f"{bronze_root.rstrip('/')}/genotype_calls"
+    calls_path = table_path(bronze_root, "genotype_calls")
     fs = FileSystem(spark, bronze_root)
     if fs.exists(calls_path) and not force:
-        existing = spark.read.parquet(calls_path).select("sample_id")
+        existing = read_table(spark, bronze_root, "genotype_calls").select("sample_id")
         todo = pending_inputs(lines, existing)
     else:
         todo = pending_inputs(lines, lines.limit(0).select(F.lit("").alias("sample_id")), force=True)
@@ -187,30 +189,38 @@ def load_call_files(spark: SparkSession, lines: DataFrame, bronze_root: str, aud
     # in the run folder, so compressed text is read and numbered once, not per output
     # (and a lost executor re-reads Parquet instead of re-running the numbering).
     staged = f"{run_dir.rstrip('/')}/lines"
-    write_parquet(files.select("source_file", "line_no", "line"), staged)
+    uri = F.col("source_uri") if "source_uri" in lines.columns else F.col("source_file")
+    # One load (and one audit row) per file. Its id names the file, so loading a file
+    # again replaces the rows it brought before and leaves the sample's other files alone.
+    load = F.md5(F.concat(F.lit("raw_calls|"), uri))
+    write_parquet(files.select("source_file", uri.alias("source_uri"), load.alias("load_id"), "line_no", "line"), staged)
     files = spark.read.parquet(staged)
+    loads = files.groupBy("source_file").agg(F.min("source_uri").alias("source_uri"), F.min("load_id").alias("load_id"))
     run_tag = deterministic_load_id("raw_calls", run_dir)
-    # One load (and one audit row) per file: its id is derived from the run and the file.
-    file_load_id = F.md5(F.concat(F.lit(run_tag + "|"), F.col("source_file")))
-    manifest = sample_manifest(files).withColumn("load_id", file_load_id).cache()
+    manifest = sample_manifest(files).join(loads, "source_file").cache()
     rows = manifest.collect()  # one row per input file: bounded by the file count, not data
     started = utc_now()
-    uri = F.concat(F.lit(f"{run_dir}/input/"), F.col("source_file"))
     if not rows:
         manifest.unpersist()
         return CallLoadResult(run_tag, 0, 0, 0)
     audit.events_frame(manifest.select(
         "load_id", F.lit("raw_calls").alias("source_table"),
-        uri.alias("source_uri"), F.lit(started).alias("started_at"),
+        "source_uri", F.lit(started).alias("started_at"),
         F.lit(None).cast("timestamp").alias("finished_at"), F.lit("running").alias("status"),
         F.lit(None).cast("bigint").alias("rows_loaded"), F.lit(None).cast("bigint").alias("rows_failed"),
         F.lit(None).cast("string").alias("error_message")))
-    calls = vcf_lines_to_calls(files).select(*CALL_COLUMNS)
-    calls = calls.withColumns({"load_id": file_load_id, "source_uri": uri,
-                               "ingested_at": F.lit(started)})
-    write_partitioned(calls, calls_path, "sample_id")
-    write_parquet(vcf_rejects(files).withColumn("load_id", file_load_id),
-                  f"{bronze_root.rstrip('/')}/vcf_rejects", mode="append")
+    try:
+        calls = vcf_lines_to_calls(files, keep=("load_id", "source_uri")).select(*CALL_COLUMNS, "load_id", "source_uri")
+        write_partitioned(calls.withColumn("ingested_at", F.lit(started)), calls_path, "sample_id", "load_id")
+        rejects = vcf_rejects(files).join(loads.select("source_file", "load_id"), "source_file")
+        write_parquet(rejects, f"{bronze_root.rstrip('/')}/vcf_rejects", mode="append")
+    except Exception as error:
+        audit.events_frame(manifest.select(
+            "load_id", F.lit("raw_calls").alias("source_table"), "source_uri", F.lit(started).alias("started_at"),
+            F.lit(utc_now()).alias("finished_at"), F.lit("failed").alias("status"),
+            F.lit(None).cast("bigint").alias("rows_loaded"), F.lit(None).cast("bigint").alias("rows_failed"),
+            F.lit(str(error)[:1000]).alias("error_message")))
+        raise
     # Bytes now stored per loaded sample partition: one listing per file of this run.
     # (Several files of one sample share its partition, so the run total counts each
     # sample once.)
@@ -223,7 +233,7 @@ def load_call_files(spark: SparkSession, lines: DataFrame, bronze_root: str, aud
     finished = utc_now()
     audit.events_frame(manifest.select(
         "load_id", F.lit("raw_calls").alias("source_table"),
-        uri.alias("source_uri"), F.lit(started).alias("started_at"),
+        "source_uri", F.lit(started).alias("started_at"),
         F.lit(finished).alias("finished_at"),
         F.when(F.col("rows_failed") > 0, F.lit("success_with_errors"))
         .otherwise(F.lit("success")).alias("status"),

@@ -83,16 +83,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str, mode: str = "overwrite") -> None:
-    """One folder per key value; with overwrite, only the key values present are replaced.
+def write_partitioned(df: DataFrame, path: str, *partition_by: str, mode: str = "overwrite") -> None:
+    """One folder per value of the keys; with overwrite, only the values present are replaced.
 
     The ``rebalance`` hint gathers each key's rows into few files, and lets adaptive
     execution split a key holding a large share of the rows over several writers
     (and merge small keys), so a hot key never lands in one task. The dynamic
     overwrite mode is set on this writer only, not on the session.
     """
-    (df.hint("rebalance", partition_by).write.mode(mode).option("compression", "zstd")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+    (df.hint("rebalance", *partition_by).write.mode(mode).option("compression", "zstd")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], sort_by: Sequence[str],
@@ -102,11 +102,11 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], sort_by: Sequence[str],
     Parquet row-group min/max statistics then skip most row groups for range
     filters on the sort columns (zone maps without an index).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     # Ranging on the sort columns too lets one hot clustering value (say, a megabase
     # holding a large share of the rows) span several files instead of one task.
     keys = list(dict.fromkeys([*cluster_by, *sort_by]))
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*sort_by)
+    counted = [partitions] if partitions else []
+    return df.repartitionByRange(*counted, *keys).sortWithinPartitions(*sort_by)
 
 
 def publish_guarded(df: DataFrame, path: str, min_rows: int) -> int:

@@ -136,10 +136,6 @@ def pending_inputs(lines: DataFrame, loaded_calls: DataFrame, force: bool = Fals
     return files.join(loaded, "sample_id", "left_anti").select("source_file", "sample_id")
 
 
-# Most (file, split) offset rows broadcast when numbering lines (about 100 bytes each).
-MAX_BROADCAST_SPLITS = 1_000_000
-
-
 def glob_filter(patterns: str | Sequence[str]) -> str:
     """One file-name glob matching any of ``patterns`` (``{a,b}`` alternation)."""
     if isinstance(patterns, str):
@@ -178,11 +174,6 @@ def read_text_lines(spark: SparkSession, paths: str | list[str],
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
     offsets = blocks.select("source_uri", "__block", "__first", "__offset")
-    # The offset table has one row per (file, split), at most files + splits rows, a
-    # number the listing gives before anything runs. Under the bound it is broadcast, so
-    # the lines are numbered where they are read instead of being shuffled to the join.
-    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["source_uri", "__block"])
     return numbered.select(
         "source_file", "source_uri",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -71,3 +73,13 @@ def test_dimension_keys(spark):
     import hashlib
     assert r.patient_sk == hashlib.md5(f"P3_{T1:%Y-%m-%d %H:%M:%S}".encode()).hexdigest()
     assert r.eff_to == dt.datetime(9999, 12, 31)
+
+
+def test_surrogate_keys_do_not_follow_the_session_time_zone(spark):
+    from cohort_lake.session import setting
+    history = spark.sql("select 'p' as id, timestamp_seconds(1700000000) as valid_from, cast(null as timestamp) as valid_to")
+    keys = set()
+    for zone in ("UTC", "America/New_York"):
+        with setting(spark, "spark.sql.session.timeZone", zone):
+            keys.add(scd2_dimension(history, "id", "sk").first()["sk"])
+    assert keys == {hashlib.md5(b"p_2023-11-14 22:13:20").hexdigest()}

@@ -87,3 +87,12 @@ def test_merge_into_buckets_rewrites_only_touched_buckets(spark, scratch):
     assert merge_into_buckets(spark, path, b3, keys, order, ["s"], buckets=16) == 1
     t = read_bucketed(spark, path)
     assert t.count() == 12 and t.filter(F.col("note").isNotNull()).count() == 1
+
+
+def test_a_load_that_arrives_in_two_parts_loses_nothing(spark, scratch):
+    from cohort_lake.operators.incremental import merge_into_buckets, read_bucketed
+    part = "select 's' as sample, {} as position, 'L1' as load_id, 1 as seen"
+    for position in (1, 2, 2):
+        merge_into_buckets(spark, f"{scratch}/facts", spark.sql(part.format(position)), ["sample", "position"],
+                           ["seen"], ["sample"], buckets=4)
+    assert sorted(r.position for r in read_bucketed(spark, f"{scratch}/facts").collect()) == [1, 2]

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohort_lake.sources.audit import LoadAudit, exclude_failed_loads, load_audit_state
+from cohort_lake.sources.bronze import read_table
 from cohort_lake.sources.loads import ingest_clinical_csvs, load_call_files, read_sample_sheet
 from cohort_lake.sources.vcf import read_text_lines
 from tests.conftest import rows
@@ -36,8 +37,8 @@ def test_call_load_skip_force_and_audit(spark, scratch):
     audit = LoadAudit(spark, f"{scratch}/audit")
     r = load_call_files(spark, lines, f"{scratch}/bronze", audit, f"{scratch}/run1")
     assert (r.files, r.rows_written, r.rows_failed) == (2, 3, 1)
-    calls = spark.read.parquet(f"{scratch}/bronze/genotype_calls")
-    parts = sorted(d for d in os.listdir(f"{scratch}/bronze/genotype_calls") if d.startswith("sample_id="))
+    calls = spark.read.parquet(f"{scratch}/bronze/genotype_calls.parquet")
+    parts = sorted(d for d in os.listdir(f"{scratch}/bronze/genotype_calls.parquet") if d.startswith("sample_id="))
     assert parts == ["sample_id=S1", "sample_id=S2"]
     assert calls.count() == 3 and calls.select("load_id").distinct().count() == 2
     state = rows(load_audit_state(audit.read()), "status", "rows_loaded", "rows_failed", "is_open")
@@ -57,10 +58,23 @@ def test_call_load_skip_force_and_audit(spark, scratch):
     _write(f"{scratch}/in", {"S3.region.vcf": ["chr1\t5\t.\tA\tC\t1\tPASS\t.\tGT\t0/1"]})
     lines = read_text_lines(spark, f"{scratch}/in")
     assert load_call_files(spark, lines, f"{scratch}/bronze", audit, f"{scratch}/run3").files == 1
-    assert spark.read.parquet(f"{scratch}/bronze/genotype_calls").count() == 4
+    assert spark.read.parquet(f"{scratch}/bronze/genotype_calls.parquet").count() == 4
     # Forced reload replaces partitions instead of duplicating rows.
     load_call_files(spark, lines, f"{scratch}/bronze", audit, f"{scratch}/run4", force=True)
-    assert spark.read.parquet(f"{scratch}/bronze/genotype_calls").count() == 4
+    assert spark.read.parquet(f"{scratch}/bronze/genotype_calls.parquet").count() == 4
+
+
+def test_reload_of_one_file_keeps_the_samples_other_file(spark, scratch):
+    record = "chr1\t{}\t.\tA\tG\t50\tPASS\t.\tGT:DP:AD\t0/1:20:10,10"
+    _write(f"{scratch}/in", {"0012.region.vcf": [record.format(10), record.format(20)],
+                             "0012.hard-filtered.g.vcf": [record.format(30)]})
+    audit = LoadAudit(spark, f"{scratch}/audit")
+    load_call_files(spark, read_text_lines(spark, f"{scratch}/in"), f"{scratch}/bronze", audit, f"{scratch}/run1")
+    one = read_text_lines(spark, f"{scratch}/in/0012.region.vcf")
+    load_call_files(spark, one, f"{scratch}/bronze", audit, f"{scratch}/run2", force=True)
+    calls = read_table(spark, f"{scratch}/bronze", "genotype_calls")
+    assert rows(calls, "sample_id", "position") == [("0012", 10), ("0012", 20), ("0012", 30)]
+    assert all(uri.startswith("file:") for (uri,) in rows(calls, "source_uri"))
 
 
 def test_failed_loads_are_excluded(spark):
