@@ -180,11 +180,12 @@ def dq_panel_in_germline(b: Bronze) -> DataFrame:
                                      "patient_id", "variant_key").dropDuplicates(
         ["panel_id", "variant_index"])
     sample = current_patients(b.patients).select("patient_id", "germline_sample_id")
-    calls = b.genotype_calls.select(F.col("sample_id").alias("germline_sample_id"),
-                                    variant_key().alias("variant_key")).distinct()
-    return (panels.join(sample, "patient_id", "left")
-            .join(calls, ["germline_sample_id", "variant_key"], "left_anti")
-            .select("panel_id", "variant_index", "patient_id", "variant_key"))
+    wanted = panels.join(sample, "patient_id", "left")
+    key = ["germline_sample_id", "variant_key"]
+    # The calls are cut to the panels' variants where they are read, before any shuffle.
+    called = b.genotype_calls.select(F.col("sample_id").alias("germline_sample_id"), variant_key().alias("variant_key")).join(
+        panels.select("variant_key"), "variant_key", "left_semi")
+    return wanted.join(called, key, "left_anti").select("panel_id", "variant_index", "patient_id", "variant_key")
 
 
 def dq_test_dates_monotonic(b: Bronze) -> DataFrame:
