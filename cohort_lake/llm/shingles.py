@@ -12,6 +12,20 @@ BYTE_VALUES = np.random.default_rng(2024).integers(1, 1 << 63, 256).astype(np.ui
 BLANK_BYTES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting is much faster here than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if ordered.size else ordered
+
+
+def groups_of_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the values in the order of the values, where each group of equals starts there, and its size."""
+    order = np.argsort(values)
+    ordered = values[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if values.size else order
+    return order, starts, np.diff(np.append(starts, values.size))
+
+
 class Powers:
     """Powers of an odd number modulo 2**64 and their inverses, as far as they were needed."""
 
@@ -63,7 +77,7 @@ def shingle_set(text: str | None, width: int, powers: Powers) -> np.ndarray:
     total = np.zeros(words.size - width + 1, np.uint64)
     for i in range(width):
         total = mixed(total + np.uint64(i + 1)) + words[i:words.size - width + 1 + i]
-    return np.unique(mixed(total))
+    return distinct(mixed(total))
 
 
 def set_key(values: np.ndarray) -> int:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_lake.llm.common import read_table, stage
-from cohort_lake.llm.shingles import Powers, mixed, running_hash
+from cohort_lake.llm.shingles import Powers, distinct, groups_of_equals, mixed, running_hash
 from cohort_lake.session import setting
 
 LENGTH = 100
@@ -36,7 +36,7 @@ COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])
 SAMPLE = LENGTH - PERIOD + 1
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 8
-ROUNDS = 4
+ROUNDS = 3
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -62,15 +62,15 @@ class Block:
         starts = starts[starts + SAMPLE <= self.ends[starts]]
         return starts, self.hashes(starts, SAMPLE)
 
-    def suffixes(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def suffixes(self, bits: int, received: list | None) -> tuple[np.ndarray, np.ndarray]:
         """Suffixes that hold a repeated sample within ``LENGTH`` bytes, and their hashes.
 
-        ``repeated`` tells for each distinct sample hash, in order, if another block has it.
+        ``received`` has the buckets' answers: which distinct samples other blocks have too.
         """
         starts, values = self.samples()
-        distinct, counts = np.unique(values, return_counts=True)
-        again = distinct[repeated | (counts > 1)]
-        marked = starts[contains(again, values)]
+        order, groups, sizes = groups_of_equals(values)
+        again = answers(values[order[groups]], bits, received) | (sizes > 1)
+        marked = starts[order[np.repeat(again, sizes)]]
         steps = np.zeros(self.raw.size + 1, np.int32)
         np.add.at(steps, np.maximum(marked - PERIOD + 1, 0), 1)
         np.add.at(steps, marked + 1, -1)
@@ -79,22 +79,15 @@ class Block:
         return near, self.hashes(near, LENGTH)
 
 
-def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Whether each value is in an ordered array."""
-    if not ordered.size:
-        return np.zeros(values.size, bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), ordered.size - 1)] == values
-
-
-def split_by_bucket(distinct: np.ndarray, bits: int) -> list[np.ndarray]:
+def split_by_bucket(ordered: np.ndarray, bits: int) -> list[np.ndarray]:
     """Ordered hashes by their first ``bits`` bits."""
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
-    return np.split(distinct, np.searchsorted(distinct, edges))
+    return np.split(ordered, np.searchsorted(ordered, edges))
 
 
-def answers(distinct: np.ndarray, bits: int, received: list | None) -> np.ndarray:
+def answers(ordered: np.ndarray, bits: int, received: list | None) -> np.ndarray:
     """The bits that the buckets sent back, in the order of the distinct hashes."""
-    parts = split_by_bucket(distinct, bits)
+    parts = split_by_bucket(ordered, bits)
     told = {row["bucket"]: row["told"] for row in received or []}
     return np.concatenate([np.unpackbits(np.frombuffer(told[i], np.uint8), count=part.size).astype(bool) if part.size else
                            np.zeros(0, bool) for i, part in enumerate(parts)])
@@ -102,18 +95,24 @@ def answers(distinct: np.ndarray, bits: int, received: list | None) -> np.ndarra
 
 def seen_elsewhere(blocks: list[np.ndarray]) -> np.ndarray:
     """For the distinct hashes of several blocks in a row: whether another block has them."""
-    ordered = np.sort(np.concatenate(blocks))
-    return contains(np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), np.concatenate(blocks))
+    order, _, sizes = groups_of_equals(np.concatenate(blocks))
+    elsewhere = np.empty(order.size, bool)
+    elsewhere[order] = np.repeat(sizes > 1, sizes)
+    return elsewhere
+
+
+def all_but_first(order: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each value: whether an equal one stands before it."""
+    later = np.ones(order.size, bool)
+    if order.size:
+        later[np.minimum.reduceat(order, groups)] = False
+    return later
 
 
 def seen_earlier(blocks: list[np.ndarray]) -> np.ndarray:
     """For the distinct hashes of several blocks in a row: whether an earlier block has them."""
-    values = np.concatenate(blocks)
-    order = np.argsort(values, kind="stable")
-    ordered = values[order]
-    earlier = np.zeros(values.size, bool)
-    earlier[order[1:]] = ordered[1:] == ordered[:-1]
-    return earlier
+    order, groups, _ = groups_of_equals(np.concatenate(blocks))
+    return all_but_first(order, groups)
 
 
 def pack_blocks(docs: DataFrame) -> DataFrame:
@@ -170,7 +169,7 @@ def send_hashes(blocks: DataFrame, bits: int, turn: int, rounds: int,
         for batch in batches:
             for i in range(batch.num_rows):
                 others = {name: batch.column(name)[i].as_py() for name in batch.schema.names if name != "docs"}
-                parts = split_by_bucket(np.unique(find(Block(batch.column("docs")[i].values, powers), others)), bits)
+                parts = split_by_bucket(distinct(find(Block(batch.column("docs")[i].values, powers), others)), bits)
                 chosen = [k for k, part in enumerate(parts) if part.size and k % rounds == turn]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(chosen, pa.int32()), pa.array([others["block"]] * len(chosen), pa.int64()),
@@ -203,8 +202,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
         ranked = blocks.join(samples, "block", "left")
 
         def suffixes(block: Block, others: dict) -> np.ndarray:
-            distinct = np.unique(block.samples()[1])
-            return block.suffixes(answers(distinct, bits, others["samples"]))[1]
+            return block.suffixes(bits, others["samples"])[1]
 
         told = None
         for turn in range(ROUNDS):
@@ -217,14 +215,12 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
             for i in range(batch.num_rows):
                 rows = batch.column("docs")[i].values
                 block = Block(rows, powers)
-                ranks = answers(np.unique(block.samples()[1]), bits, batch.column("samples")[i].as_py())
-                starts, values = block.suffixes(ranks)
-                distinct, first = np.unique(values, return_index=True)
-                repeats = contains(distinct[answers(distinct, bits, batch.column("suffixes")[i].as_py())], values)
-                later = np.ones(starts.size, bool)
-                later[first] = False
+                starts, values = block.suffixes(bits, batch.column("samples")[i].as_py())
+                order, groups, sizes = groups_of_equals(values)
+                repeats = all_but_first(order, groups)
+                repeats[order] |= np.repeat(answers(values[order[groups]], bits, batch.column("suffixes")[i].as_py()), sizes)
                 steps = np.zeros(block.raw.size + 1, np.int32)
-                gone = starts[repeats | later]
+                gone = starts[repeats]
                 steps[gone] += 1
                 steps[gone + LENGTH] -= 1
                 removed = np.cumsum(steps[:-1]) > 0
