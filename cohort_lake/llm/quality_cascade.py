@@ -134,10 +134,8 @@ def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + EX
     Null, blank and short texts go; repeated rows are judged alike, so all or none stay.
     """
     ordered = order_rules(docs, rules)
-    word_column = "words of the text"
-    return (docs.withColumn(word_column, split_words(docs["text"]))
-            .where(passes_all(ordered, F.col("text"), F.col(word_column)))
-            .select(*[docs[c] for c in docs.columns]))
+    # Spark moves filters below the columns they use; bound by let, the words are still split once.
+    return docs.where(let(split_words(docs["text"]), lambda words: passes_all(ordered, docs["text"], words)))
 
 
 def quality_report(docs: DataFrame, rules: Sequence[Rule] = EXTRA_RULES) -> DataFrame:
