@@ -265,6 +265,44 @@ def landmark_rates(timeline: DataFrame, by: Sequence[str] = ("tumor_type", "stag
     return out.select(*cols)
 
 
+def stage_landmark_report(timeline: DataFrame) -> DataFrame:
+    """Per stage: percent of all patients positive at day 90 and day 365, and mean lead time.
+
+    Patients without a test in a landmark's window stay in the denominator, unlike in
+    :func:`landmark_rates`. The mean includes negative lead times (recurrence first).
+    """
+    n, lead = F.count(F.lit(1)), F.col("mrd_lead_time_days")
+    return timeline.groupBy("stage_at_diagnosis").agg(
+        n.alias("n_patients"),
+        *[pct(F.count_if(F.col(f"mrd_status_d{d}")), n).alias(f"pct_pos_d{d}") for d in (90, 365)],
+        F.count(lead).alias("n_with_lead_time"), F.avg(lead).alias("avg_lead_days"))
+
+
+def recurrence_free_survival(timeline: DataFrame, landmark: int = 90,
+                             tolerance: int = LANDMARK_TOLERANCE) -> DataFrame:
+    """Kaplan-Meier curves after surgery, by the blood-test status at a landmark.
+
+    A patient leaves at the first recurrence (event) or at the last test (censored), and
+    takes part only when that is after the landmark's window, in which the groups are told
+    apart. One row per group and day with an event; patients censored on a day are still at
+    risk on it. Patients are counted per day first, so the windows run over days.
+    """
+    group, recurred = f"mrd_status_d{landmark}", F.col("has_recurred")
+    time = F.when(recurred, F.col("days_to_recurrence")).otherwise(
+        F.datediff("last_test_date", "primary_surgery_date"))
+    days = (timeline.filter(F.col(group).isNotNull())
+            .select(group, recurred, time.alias("days_after_surgery"))
+            .filter(F.col("days_after_surgery") > landmark + tolerance)
+            .groupBy(group, "days_after_surgery")
+            .agg(F.count(F.lit(1)).alias("__leaving"), F.count_if(recurred).alias("n_events")))
+    by_day = Window.partitionBy(group).orderBy("days_after_surgery")
+    onwards = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = days.withColumn("n_at_risk", F.sum("__leaving").over(onwards)).filter("n_events > 0")
+    return at_risk.select(
+        group, "days_after_surgery", "n_at_risk", "n_events",
+        F.product(1 - F.col("n_events") / F.col("n_at_risk")).over(by_day).alias("survival"))
+
+
 def _positive_lead(timeline: DataFrame) -> DataFrame:
     lead = F.col("mrd_lead_time_days")
     return timeline.filter(lead.isNotNull() & (lead > 0))
@@ -663,6 +701,14 @@ def landmark_rates_job(spark: SparkSession, root: str) -> DataFrame:
     return landmark_rates(ClinicalInputs(spark, root).timeline())
 
 
+def stage_landmark_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return stage_landmark_report(ClinicalInputs(spark, root).timeline())
+
+
+def recurrence_free_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    return recurrence_free_survival(ClinicalInputs(spark, root).timeline())
+
+
 def lead_time_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return lead_time_stats(ClinicalInputs(spark, root).timeline())
 

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_lake.functions.columns import (allele_aware_called, allele_aware_dosage,
-                                           called_alleles, classify_variant, genotype_dosage,
-                                           md5_hex, ratio, right_closed_bin, seeded_hash,
+                                           called_alleles, classify_variant, genotype_alleles,
+                                           genotype_dosage, md5_hex, pct, ratio,
+                                           right_closed_bin, seeded_hash,
                                            surrogate_key, variant_key, HET_GENOTYPES)
 from cohort_lake.operators.relational import (best_row, interval_join, latest_by, latest_n,
                                               lookup_key)
@@ -75,6 +76,21 @@ def genes_for_join(gene_spans: DataFrame) -> DataFrame:
                              "gene_symbol", "ensembl_id", "biotype")
 
 
+ANNOTATED_COLUMNS = (
+    "variant_key", "chromosome", "position", "ref_allele", "alt_allele", "variant_type",
+    "gene_symbol", "ensembl_id", "biotype", "rsid", "clinvar_significance",
+    "clinvar_disease_names", "clinvar_review_status",
+)
+
+
+def significance_records(variant_annotations: DataFrame) -> DataFrame:
+    """Annotation records by variant key, under the names of the annotated variants."""
+    return normalized_annotations(variant_annotations).select(
+        "variant_key", "rsid", F.col("clnsig").alias("clinvar_significance"),
+        F.col("clndn").alias("clinvar_disease_names"),
+        F.col("clnrevstat").alias("clinvar_review_status"))
+
+
 def int_variants_annotated(genotype_calls: DataFrame, gene_spans: DataFrame,
                            variant_annotations: DataFrame,
                            annotated_with: F.Column | None = None) -> DataFrame:
@@ -86,17 +102,25 @@ def int_variants_annotated(genotype_calls: DataFrame, gene_spans: DataFrame,
     that needs, say, pathogenic variants then never joins the rest of the calls.
     """
     v = distinct_variants(genotype_calls)
-    ann = normalized_annotations(variant_annotations).select(
-        "variant_key", "rsid", F.col("clnsig").alias("clinvar_significance"),
-        F.col("clndn").alias("clinvar_disease_names"),
-        F.col("clnrevstat").alias("clinvar_review_status"))
+    ann = significance_records(variant_annotations)
     if annotated_with is not None:
         v = v.join(ann.filter(annotated_with).select("variant_key"), "variant_key", "left_semi")
     with_genes = interval_join(v, genes_for_join(gene_spans), how="left")
-    return with_genes.join(ann, "variant_key", "left").select(
-        "variant_key", "chromosome", "position", "ref_allele", "alt_allele", "variant_type",
-        "gene_symbol", "ensembl_id", "biotype", "rsid", "clinvar_significance",
-        "clinvar_disease_names", "clinvar_review_status")
+    return with_genes.join(ann, "variant_key", "left").select(*ANNOTATED_COLUMNS)
+
+
+def variants_in_gene_lists(genotype_calls: DataFrame, gene_spans: DataFrame,
+                           variant_annotations: DataFrame, gene_lists: DataFrame) -> DataFrame:
+    """Annotated variants inside the genes of each named list (``list_name``, ``gene_symbol``).
+
+    Symbols match exactly; one repeated in a list counts once. The genes are cut to the
+    lists before the interval join, so variants elsewhere never meet the annotations.
+    """
+    listed = gene_lists.select("list_name", "gene_symbol").distinct()
+    genes = genes_for_join(gene_spans).join(listed, "gene_symbol")
+    inside = interval_join(distinct_variants(genotype_calls), genes, how="inner")
+    return inside.join(significance_records(variant_annotations), "variant_key", "left").select(
+        "list_name", *ANNOTATED_COLUMNS)
 
 
 def variant_gene_overlap(genotype_calls: DataFrame, gene_spans: DataFrame) -> DataFrame:
@@ -489,6 +513,32 @@ def genotype_dosage_table(genotype_calls: DataFrame) -> DataFrame:
                     called_alleles().alias("called_alleles"))
 
 
+def sample_quality_report(genotype_calls: DataFrame) -> DataFrame:
+    """Quality figures per sample; samples far from the others are bad or contaminated.
+
+    Share of calls that passed, mean depth, transitions per transversion of SNVs, share of
+    calls with a missing allele, and heterozygous per homozygous-alternate calls. Repeated
+    rows count once. A ratio is null when its divisor is 0.
+    """
+    calls = genotype_calls.select("sample_id", "chromosome", "position", "ref_allele", "alt_allele",
+                                  "variant_type", "genotype", "filter_status", "read_depth").distinct()
+    ref, alt, snv = F.upper("ref_allele"), F.upper("alt_allele"), F.col("variant_type") == "SNV"
+    change = snv & ref.isin(*"ACGT") & alt.isin(*"ACGT") & (ref != alt)
+    transition = F.concat(ref, alt).isin("AG", "GA", "CT", "TC")
+    alleles = genotype_alleles()
+    missing = F.array_contains(alleles, ".")
+    first, second = F.get(alleles, F.lit(0)), F.get(alleles, F.lit(1))
+    n = F.count(F.lit(1))
+    return calls.groupBy("sample_id").agg(
+        n.alias("n_calls"),
+        pct(F.count_if(F.col("filter_status") == "PASS"), n, digits=None).alias("pct_pass"),
+        F.avg("read_depth").alias("mean_depth"),
+        ratio(F.count_if(change & transition), F.count_if(change & ~transition)).alias("ti_tv"),
+        pct(F.count_if(missing), n, digits=None).alias("pct_missing"),
+        ratio(F.count_if(~missing & (first != second)),
+              F.count_if(~missing & (first == second) & (first != "0"))).alias("het_hom_ratio"))
+
+
 # Jobs over a bronze root ----------------------------------------------------------------
 
 class GenomicInputs:
@@ -515,6 +565,18 @@ def int_variants_annotated_job(spark: SparkSession, root: str) -> DataFrame:
     return GenomicInputs(spark, root).int_variants()
 
 
+def variants_in_gene_lists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Variants of the first calls and of later loads, in the genes of the caller's lists."""
+    b = Bronze(spark, root)
+    columns = ["chromosome", "position", "ref_allele", "alt_allele", "variant_type"]
+    calls = b.genotype_calls.select(*columns).union(b.call_updates.select(*columns))
+    return variants_in_gene_lists(calls, b.gene_spans, b.variant_annotations, b.gene_lists)
+
+
+def sample_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return sample_quality_report(Bronze(spark, root).genotype_calls)
+
+
 def variant_gene_overlap_job(spark: SparkSession, root: str) -> DataFrame:
     b = Bronze(spark, root)
     return variant_gene_overlap(b.genotype_calls, b.gene_spans)

@@ -8,7 +8,8 @@ import numpy as np
 
 from cohort_lake.plans.clinical import (build_timeline, cumulative_incidence, landmark_long,
                                         landmark_status, lead_time_quantiles_approx,
-                                        lead_time_stats, staleness_buckets, trajectory_summary)
+                                        lead_time_stats, recurrence_free_survival,
+                                        stage_landmark_report, staleness_buckets, trajectory_summary)
 from tests.conftest import rows
 
 TESTS = "test_id string, patient_id string, test_date date, test_sequence_number int, days_since_surgery int, is_positive boolean"
@@ -161,3 +162,22 @@ def test_compliance_counting_only_the_first_year(spark):
     first_year = testing_compliance(tl, tests=tests, within_days=365).collect()[0]
     assert (first_year.n_eligible_patients, first_year.n_compliant) == (2, 1)
     assert first_year.min_tests == 3 and first_year.max_tests == 4
+
+
+def test_stage_report_keeps_untested_patients_in_the_denominator(spark):
+    t = spark.createDataFrame(
+        [("I", True, None, 10), ("I", None, True, -4), ("I", False, False, None), ("II", None, None, None)],
+        "stage_at_diagnosis string, mrd_status_d90 boolean, mrd_status_d365 boolean, mrd_lead_time_days int")
+    assert rows(stage_landmark_report(t)) == [("I", 3, 33.3, 33.3, 2, 3.0), ("II", 1, 0.0, 0.0, 0, None)]
+
+
+def test_recurrence_free_survival(spark):
+    """Two groups, with a patient censored on an event day and one who leaves inside the window."""
+    day = lambda n: S + dt.timedelta(days=n)
+    t = spark.createDataFrame([
+        (True, S, True, 200, day(300)), (True, S, False, None, day(200)), (True, S, True, 400, day(150)),
+        (True, S, True, 120, day(500)), (True, None, False, None, day(500)), (False, S, False, None, day(500)),
+        (None, S, True, 300, day(500)), (False, S, True, 130, day(90)), (False, S, True, 130, day(90)),
+    ], "mrd_status_d90 boolean, primary_surgery_date date, has_recurred boolean, days_to_recurrence int, last_test_date date")
+    got = [(g, d, n, e, round(s, 9)) for g, d, n, e, s in rows(recurrence_free_survival(t))]
+    assert got == [(False, 130, 3, 2, round(1 / 3, 9)), (True, 200, 3, 1, round(2 / 3, 9)), (True, 400, 1, 1, 0.0)]

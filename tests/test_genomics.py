@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cohort_lake.functions.columns import (allele_aware_called, allele_aware_dosage,
                                            classify_variant, right_closed_bin)
-from cohort_lake.plans.genomics import (parse_region, seeded_sample_subset, select_panel,
-                                        slice_region)
+from cohort_lake.plans.genomics import (parse_region, sample_quality_report, seeded_sample_subset,
+                                        select_panel, slice_region, variants_in_gene_lists)
 from tests.conftest import rows
 
 CALLS = ("sample_id string, chromosome string, position bigint, ref_allele string, alt_allele string, "
@@ -216,3 +216,24 @@ def test_frequency_denominator_with_missing_as_reference(spark):
     ref = rows(allele_frequency_all_variants(calls, sheet, missing_as_ref=True), *cols)
     assert ref == [("chr1_1_A_G", "AFR", 1, 1, 2), ("chr1_1_A_G", "EUR", 2, 3, 4),
                    ("chr1_2_A_G", "EUR", 3, 1, 6)]
+
+
+def test_sample_quality_report(spark):
+    """Repeated rows count once; lower-case bases, a missing allele and a non-base allele."""
+    calls = [("S1", "chr1", 1, "A", "g", "SNV", "0/1", "PASS", 10), ("S1", "chr1", 1, "A", "g", "SNV", "0/1", "PASS", 10),
+             ("S1", "chr1", 2, "C", "A", "SNV", "1|1", "q10", None), ("S1", "chr1", 3, "T", "C", "SNV", "1/2", "PASS", 20),
+             ("S1", "chr1", 4, "T", "*", "OTHER", "./1", "PASS", 30), ("S2", "chr1", 1, "A", "G", "SNV", "0/0", "PASS", None)]
+    assert rows(sample_quality_report(spark.createDataFrame(calls, CALLS))) == [
+        ("S1", 4, 75.0, 20.0, 2.0, 25.0, 2.0), ("S2", 1, 100.0, None, None, 0.0, None)]
+
+
+def test_variants_in_gene_lists(spark):
+    """A symbol shared by two genes and a repeated, a null and a wrongly cased list entry."""
+    calls = spark.createDataFrame([("S1", "chr1", p, "A", "G", "SNV", "0/1", "PASS", 9) for p in (15, 15, 500)], CALLS)
+    genes = spark.createDataFrame([("chr1", 10, 20, "AAA", "E1", "b"), ("chr1", 15, 15, "AAA", "E2", "b"), ("chr1", 1, 900, "BBB", "E3", "b")],
+                                  "chromosome string, start_position bigint, end_position bigint, gene_symbol string, ensembl_id string, biotype string")
+    notes = spark.createDataFrame([("1", 15, "A", "G", "rs1", "Benign", "d", "r", "AAA:1")] * 2,
+                                  "chromosome string, position bigint, ref_allele string, alt_allele string, rsid string, clnsig string, clndn string, clnrevstat string, geneinfo string")
+    lists = spark.createDataFrame([("x", "AAA"), ("x", "AAA"), ("x", None), ("y", "bbb"), ("z", "BBB")], "list_name string, gene_symbol string")
+    got = rows(variants_in_gene_lists(calls, genes, notes, lists), "list_name", "position", "ensembl_id", "rsid")
+    assert got == [("x", 15, "E1", "rs1")] * 2 + [("x", 15, "E2", "rs1")] * 2 + [("z", 15, "E3", "rs1")] * 2 + [("z", 500, "E3", None)]
