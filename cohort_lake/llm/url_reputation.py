@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_lake.llm.common import count_words, read_table
+from cohort_lake.llm.common import count_words, read_table, stage
 from cohort_lake.llm.quality_cascade import count_symbols
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -89,13 +89,14 @@ def prior_strength(groups: DataFrame, overall: float, weakest: float = 1.0, stro
 def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = ()) -> DataFrame:
     """Posterior bad rate per host: ``host``, ``rate`` and its standard ``deviation``.
 
-    ``outcomes`` has ``host`` and boolean ``bad`` for each labelled page.
+    ``outcomes`` has ``host`` and boolean ``bad`` for each labelled page. The counts per host
+    are written out, so the outcomes are read and judged once.
     """
     counts = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    hosts = outcomes.where(F.col("bad").isNotNull()).groupBy("host").agg(
+    hosts = stage(outcomes.where(F.col("bad").isNotNull()).groupBy("host").agg(
         F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad")).select(
         "*", registered_domain(F.col("host"), long_suffixes).alias("domain"),
-        public_suffix(F.col("host"), long_suffixes).alias("suffix"))
+        public_suffix(F.col("host"), long_suffixes).alias("suffix")), "host_counts")
     domains = hosts.groupBy("domain", "suffix").agg(*counts)
     suffixes = domains.groupBy("suffix").agg(*counts)
     pages, bad = suffixes.agg(F.sum("pages"), F.sum("bad")).first()
