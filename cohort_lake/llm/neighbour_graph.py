@@ -185,7 +185,7 @@ def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int, rou
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 20, degree: int = 32, trees: int = 10,
-                       steps: int = 1, width: int = 40, rounds: int = 2, sample_rows: int = 20_000, seed: int = 3) -> DataFrame:
+                       steps: int = 1, width: int = 64, rounds: int = 4, sample_rows: int = 20_000, seed: int = 3) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest other vectors found.
 
     Nearness is the inner product in double precision, ties go to the smaller vec_id. Equal
