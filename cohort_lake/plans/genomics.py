@@ -53,6 +53,9 @@ MEGABASE = 1_000_000
 
 OBSERVATION_VALUE_COLUMNS = ("genotype", "read_depth", "variant_allele_count",
                              "variant_allele_freq", "quality", "filter_status")
+# Columns of a call row; any others that a load brings are carried into the fact.
+CALL_COLUMNS = ("sample_id", "variant_key", "chromosome", "position", "ref_allele", "alt_allele",
+                "variant_type", *OBSERVATION_VALUE_COLUMNS, "load_id", "source_uri", "ingested_at")
 
 
 # Variants and genes ---------------------------------------------------------------------
@@ -189,8 +192,15 @@ def dim_population(cohort_samples: DataFrame) -> DataFrame:
 
 # Observations ---------------------------------------------------------------------------
 
+def _extra_columns(calls: DataFrame) -> list[F.Column]:
+    return [F.col(f"`{c}`") for c in calls.columns if c not in CALL_COLUMNS]
+
+
 def merged_observations(genotype_calls: DataFrame) -> DataFrame:
-    """One row per (sample, variant): the latest ``ingested_at`` wins, ties to the larger load."""
+    """One row per (sample, variant): the latest ``ingested_at`` wins, ties to the larger load.
+
+    Columns beyond those of a call row are kept as they are.
+    """
     c = genotype_calls.select(
         "sample_id", variant_key().alias("variant_key"), "chromosome",
         F.col("position").cast("bigint").alias("position"), "genotype",
@@ -198,16 +208,22 @@ def merged_observations(genotype_calls: DataFrame) -> DataFrame:
         F.col("variant_allele_count").cast("int").alias("variant_allele_count"),
         F.col("variant_allele_freq").cast("double").alias("variant_allele_freq"),
         F.col("quality").cast("double").alias("quality"), "filter_status", "load_id",
-        "ingested_at")
+        "ingested_at", *_extra_columns(genotype_calls))
     return latest_by(c, ["sample_id", "variant_key"], ["ingested_at", "load_id"])
 
 
 def fct_variant_observation(observations: DataFrame, current_dim: DataFrame) -> DataFrame:
-    """Observation fact with hashed keys and the megabase clustering column.
+    """Observation fact with hashed keys and the megabase clustering column."""
+    return observation_rows(observations, current_dim).drop("ingested_at")
+
+
+def observation_rows(observations: DataFrame, current_dim: DataFrame) -> DataFrame:
+    """Rows of the observation fact with ``ingested_at``, by which later loads are merged.
 
     ``variant_sk`` equals md5(variant_key), the key of the variant dimension,
     which holds every distinct call variant; computing it directly avoids a join.
     """
+    extra = _extra_columns(observations)
     f = observations.withColumnRenamed("sample_id", "germline_sample_id")
     f = lookup_key(f, current_dim, [("germline_sample_id", "germline_sample_id")], "patient_sk")
     return f.select(
@@ -215,7 +231,7 @@ def fct_variant_observation(observations: DataFrame, current_dim: DataFrame) ->
         "germline_sample_id", "variant_key", md5_hex("variant_key").alias("variant_sk"),
         "patient_sk", "chromosome", "position",
         (F.col("position") / MEGABASE).cast("int").alias("pos_mb"),
-        *OBSERVATION_VALUE_COLUMNS, "load_id")
+        *OBSERVATION_VALUE_COLUMNS, "load_id", "ingested_at", *extra)
 
 
 def calls_stream_merge_batch(genotype_calls: DataFrame) -> DataFrame:

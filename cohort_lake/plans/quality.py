@@ -87,6 +87,22 @@ RANGE_RULES: Sequence[tuple[str, str, float | None, float | None]] = (
     ("mrd_detections", "vaf_blood", 0, 1),
 )
 
+# Keys of the built tables, which must be present and unique.
+BUILT_KEYS: Mapping[str, str] = {
+    "dim_patient": "patient_sk",
+    "dim_variant": "variant_sk",
+    "fct_variant_observation": "observation_sk",
+    "fct_mrd_test": "test_sk",
+    "mart_patient_timeline": "patient_sk",
+}
+
+# Keys in built facts and the dimension that must hold them.
+BUILT_REFERENCES: Sequence[tuple[str, str, str]] = (
+    ("fct_variant_observation", "patient_sk", "dim_patient"),
+    ("fct_variant_observation", "variant_sk", "dim_variant"),
+    ("fct_mrd_test", "patient_sk", "dim_patient"),
+)
+
 PANEL_SIZE = 16
 
 
@@ -204,6 +220,31 @@ def dq_panel_size(b: Bronze, n: int = PANEL_SIZE) -> DataFrame:
             .filter(F.col("n_variants") != n))
 
 
+def check_built_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``check_name``, ``violations`` and ``status`` of every key and reference of built tables.
+
+    A key's violations are the rows in which it is null or shared with another row; a
+    reference's are the rows whose key the dimension lacks. Null references are allowed.
+    """
+    rows = F.col("n_rows")
+
+    def counted(table: str, key: str) -> DataFrame:
+        return tables[table].groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+    found = {f"unique:{table}.{key}": counted(table, key).filter(F.col("key").isNull() | (rows > 1))
+             for table, key in BUILT_KEYS.items()}
+    for table, key, dimension in BUILT_REFERENCES:
+        known = tables[dimension].select(F.col(key).alias("key"))
+        found[relationship_name(table, key, dimension, key)] = counted(table, key).filter(
+            F.col("key").isNotNull()).join(known, "key", "left_anti")
+    out = None
+    for name, bad in found.items():
+        part = bad.agg(F.coalesce(F.sum(rows), F.lit(0)).alias("violations")).select(
+            F.lit(name).alias("check_name"), "violations")
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("status", _status())
+
+
 SINGULAR_CHECKS = {
     "dq_positive_before_surgery": dq_positive_before_surgery,
     "dq_panel_in_germline": dq_panel_in_germline,

@@ -6,7 +6,8 @@ by the layers above it, which cuts lineage at the layer boundary (the
 ``int_*`` and ``dim_*`` tables are read by several models). The two
 incremental facts are maintained by merge / append (the observation fact
 bucket by bucket, the test fact as versions), so a second build over the same
-bronze data adds nothing.
+bronze data adds nothing. Of the calls it reads only the loads that are new or
+have changed since the last build.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 from cohort_lake.operators.history import scd2_dimension
 from cohort_lake.operators.incremental import (BUCKET_COLUMN, append_unseen, clustered_in_buckets,
                                               merge_into_buckets, read_bucketed, sorted_by)
+from cohort_lake.operators.relational import lookup_key
 from cohort_lake.plans import clinical as C
 from cohort_lake.plans import genomics as G
-from cohort_lake.plans.quality import run_suite
+from cohort_lake.plans.quality import check_built_tables, run_suite
 from cohort_lake.plans.staging import current_patients, stg_detections, stg_events, stg_tests
 from cohort_lake.session import new_run_dir
 from cohort_lake.sources.bronze import Bronze
-from cohort_lake.sources.sinks import (DEFAULT_WRITE_THREADS, VersionedTable, clustered,
-                                      run_together, write_parquet)
+from cohort_lake.sources.sinks import (DEFAULT_WRITE_THREADS, VersionedTable, run_together,
+                                      write_parquet)
 
 # Day spine of the date dimension: first day, and the day the spine stops before.
 DATE_SPINE_START = "2015-01-01"
@@ -46,9 +48,39 @@ def dim_date(spark: SparkSession, start: str = DATE_SPINE_START, end: str = DATE
         F.coalesce(F.dayofweek(d).isin(1, 7), F.lit(False)).alias("is_weekend"))
 
 
-def _observation_fact(rows: DataFrame, current_dim: DataFrame) -> DataFrame:
-    fact = G.fct_variant_observation(rows, current_dim)
-    return clustered(fact, ["chromosome", "pos_mb"], ["chromosome", "position"])
+def merge_call_loads(spark: SparkSession, calls: DataFrame, current_dim: DataFrame,
+                     path: str, state: VersionedTable) -> int:
+    """Merge the call loads that are new or have changed into the observation fact at ``path``.
+
+    ``state`` remembers the row count and latest time of every merged load, so a load that
+    has gained rows is merged again and an unchanged one is not read beyond these two
+    columns. The state is written last: a crash in between repeats a merge, which changes
+    nothing. Rows get the patient key that is current when their load is merged. Returns
+    the number of buckets written.
+    """
+    run = new_run_dir(spark, "call_loads")
+    write_parquet(calls.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max("ingested_at").alias("last_ingested")), f"{run}/found")
+    found = spark.read.parquet(f"{run}/found")
+    merged = state.read()
+    changed = found
+    if merged is not None:
+        same = [found[c].eqNullSafe(merged[c]) for c in found.columns]
+        changed = found.join(merged, same, "left_anti")
+    # Written out, so that Spark knows how small the list of loads is when it joins the calls.
+    write_parquet(changed.select(F.col("load_id").alias("changed_load")), f"{run}/changed")
+    changed = spark.read.parquet(f"{run}/changed")
+    if changed.isEmpty():
+        return 0
+    new = calls.join(changed, calls["load_id"].eqNullSafe(changed["changed_load"]), "left_semi")
+    # A bucket of samples is rewritten only if a load brings rows for it; files are sorted
+    # by chromosome and position.
+    written = merge_into_buckets(
+        spark, path, G.observation_rows(G.merged_observations(new), current_dim),
+        ["germline_sample_id", "variant_key"], ["ingested_at", "load_id"], ["germline_sample_id"],
+        prepare=clustered_in_buckets("chromosome", "position"))
+    state.write(found)
+    return written
 
 
 def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
@@ -82,17 +114,6 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         history.write(C.patient_history(b.patients))
         published["snap_dim_patient"] = history.path(history.current_version())
 
-    def merge_observations() -> None:
-        # Observations merged on (sample, variant), latest load winning. The table is
-        # partitioned by a hash bucket of the sample, so a load of new samples reads and
-        # rewrites only their buckets, and files are sorted by chromosome and position.
-        merge_into_buckets(
-            spark, obs_path, G.merged_observations(b.genotype_calls).withColumnRenamed(
-                "sample_id", "germline_sample_id"), ["germline_sample_id", "variant_key"],
-            ["ingested_at", "load_id"], ["germline_sample_id"],
-            prepare=clustered_in_buckets("chromosome", "position"))
-        published["fct_variant_observation"] = obs_path
-
     def run_checks_step() -> None:
         publish("dq_summary", run_suite(spark, bronze_root, f"{out}/dq_failures", threads))
 
@@ -106,7 +127,6 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         step("dim_population", lambda: G.dim_population(b.cohort_samples)),
         step("dim_panel", lambda: C.dim_panel(b.panel_variants)),
         step("dim_date", lambda: dim_date(spark)),
-        merge_observations,
     ]
     if run_checks:
         level1.append(run_checks_step)
@@ -134,16 +154,21 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
                       prepare=sorted_by("patient_id", "test_date"))
         published["fct_mrd_test"] = test_table.path(test_table.current_version())
 
+    def merge_observations() -> None:
+        merge_call_loads(spark, b.genotype_calls, current_dim, obs_path,
+                         VersionedTable(spark, f"{out}/merged_call_loads"))
+        published["fct_variant_observation"] = obs_path
+
     # Level 3: facts and the patient timeline.
-    observations = (read_bucketed(spark, obs_path).drop(BUCKET_COLUMN)
-                    .withColumnRenamed("germline_sample_id", "sample_id"))
     run_together([
-        step("fct_variant_observation_view", lambda: _observation_fact(observations, current_dim)),
+        merge_observations,
         append_tests,
         step("fct_clinical_event", lambda: C.fct_clinical_event(events, current_dim)),
         step("mart_patient_timeline", lambda: C.build_timeline(current_dim, tests, events)),
     ], threads)
-    fct_obs = spark.read.parquet(published["fct_variant_observation_view"])
+    # The fact keeps the patient key of the time of its load; reports go by the current one.
+    fct_obs = lookup_key(read_bucketed(spark, obs_path).drop(BUCKET_COLUMN, "patient_sk"), current_dim,
+                         [("germline_sample_id", "germline_sample_id")], "patient_sk")
     fct_test = spark.read.parquet(published["fct_mrd_test"])
     timeline = spark.read.parquet(published["mart_patient_timeline"])
 
@@ -155,6 +180,9 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         step("allele_frequency", lambda: G.allele_frequency(fct_obs, dim_variant, current_dim,
                                                             populations)),
     ], threads)
+    if run_checks:
+        publish("dq_built_tables", check_built_tables(
+            {name: read_bucketed(spark, path) for name, path in published.items()}))
 
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "n_rows") for name, path in published.items()]
@@ -166,3 +194,10 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
 
 def full_warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, root, new_run_dir(spark, "warehouse"))
+
+
+def built_table_checks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, then report whether its keys are unique and its references hold."""
+    out = new_run_dir(spark, "warehouse")
+    build_warehouse(spark, root, out)
+    return spark.read.parquet(f"{out}/dq_built_tables")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from cohort_lake.plans.quality import check_names, run_suite
+from cohort_lake.plans.quality import check_built_tables, check_names, run_suite
 
 
 def test_suite_reports_every_check(spark, data_dir, scratch):
@@ -15,3 +15,18 @@ def test_suite_reports_every_check(spark, data_dir, scratch):
     assert out["unique:mrd_tests"][0] > 0
     assert out["not_null:genotype_calls.chromosome"] == (0, "pass")
     assert os.path.isdir(f"{scratch}/dq/rows/genotype_calls")
+
+
+def test_built_tables_report_repeated_keys_and_broken_references(spark):
+    patients = spark.createDataFrame([("p1",), ("p2",)], "patient_sk string")
+    tables = {
+        "dim_patient": patients,
+        "mart_patient_timeline": patients,
+        "dim_variant": spark.createDataFrame([("v1",), ("v1",)], "variant_sk string"),
+        "fct_variant_observation": spark.createDataFrame(
+            [("o1", "p1", "v1"), ("o2", None, "v1")], "observation_sk string, patient_sk string, variant_sk string"),
+        "fct_mrd_test": spark.createDataFrame([("t1", "p2"), (None, "p9")], "test_sk string, patient_sk string"),
+    }
+    out = {r.check_name: r.violations for r in check_built_tables(tables).collect() if r.status == "fail"}
+    assert out == {"unique:dim_variant.variant_sk": 2, "unique:fct_mrd_test.test_sk": 1,
+                   "fct_mrd_test.patient_sk -> dim_patient.patient_sk": 1}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from cohort_lake.plans import clinical, genomics
-from cohort_lake.plans.warehouse import build_warehouse
+from cohort_lake.plans.warehouse import build_warehouse, merge_call_loads
+from cohort_lake.sources.sinks import VersionedTable
 from tests.compare import multiset
 
 
@@ -14,13 +17,14 @@ def test_full_build_publishes_every_table_and_is_repeatable(spark, data_dir, scr
     expected = {"stg_patients", "int_variants_annotated", "int_patients_panel",
                 "int_tests_with_panel", "snap_dim_patient", "dim_patient", "dim_gene",
                 "dim_population", "dim_panel", "dim_variant", "dim_date",
-                "fct_variant_observation_view", "fct_mrd_test", "fct_mrd_detection",
+                "fct_variant_observation", "fct_mrd_test", "fct_mrd_detection",
                 "fct_clinical_event", "mart_patient_timeline", "mart_cohort_extract",
-                "allele_frequency", "dq_summary"}
+                "allele_frequency", "dq_summary", "dq_built_tables"}
     assert expected <= set(report)
     same = {"dim_variant": genomics.dim_variant_job, "dim_patient": clinical.dim_patient_job,
             "fct_mrd_detection": clinical.fct_mrd_detection_job,
-            "fct_clinical_event": clinical.fct_clinical_event_job}
+            "fct_clinical_event": clinical.fct_clinical_event_job,
+            "fct_variant_observation": genomics.fct_variant_observation_job}
     for table, job in same.items():
         want = job(spark, root)
         got = spark.read.parquet(f"{out}/{table}").select(*want.columns)
@@ -33,6 +37,35 @@ def test_full_build_publishes_every_table_and_is_repeatable(spark, data_dir, scr
 
     again = {r.table_name: r.n_rows for r in build_warehouse(spark, root, out).collect()}
     assert again["fct_mrd_test"] == report["fct_mrd_test"]
-    assert again["fct_variant_observation_view"] == report["fct_variant_observation_view"]
     assert again["fct_variant_observation"] == report["fct_variant_observation"] == \
         genomics.fct_variant_observation_job(spark, root).count()
+
+
+def test_calls_merge_by_changed_load(spark, scratch):
+    """A load arriving in parts is merged whole, new columns are added, known loads are skipped."""
+    columns = ("sample_id string, chromosome string, position long, ref_allele string, alt_allele string, "
+               "genotype string, read_depth int, variant_allele_count int, variant_allele_freq double, "
+               "quality double, filter_status string, load_id string, ingested_at timestamp")
+    day = datetime(2024, 5, 1)
+
+    def call(position, load, **more):
+        return {"sample_id": "0012", "chromosome": "chr1", "position": position, "ref_allele": "A",
+                "alt_allele": "T", "genotype": "0/1", "load_id": load, "ingested_at": day, **more}
+
+    patients = spark.createDataFrame([("0012", "key")], "germline_sample_id string, patient_sk string")
+    path, state = f"{scratch}/fact", VersionedTable(spark, f"{scratch}/loads")
+
+    def merge(calls, extra=""):
+        return merge_call_loads(spark, spark.createDataFrame(calls, columns + extra), patients, path, state)
+
+    def held(*names):
+        table = spark.read.option("mergeSchema", "true").parquet(path)
+        return sorted(tuple(r) for r in table.select("position", *names).collect())
+
+    first, rest = call(1, "L1"), call(2, "L1")
+    assert merge([first]) == 1
+    assert merge([first]) == 0
+    assert merge([first, rest]) == 1
+    assert held("patient_sk") == [(1, "key"), (2, "key")]
+    assert merge([first, rest, call(3, "L2", phase_set=7)], ", phase_set long") == 1
+    assert held("phase_set") == [(1, None), (2, None), (3, 7)]
