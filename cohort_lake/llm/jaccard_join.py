@@ -18,7 +18,7 @@ Comparing all pairs is avoided as follows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ SLOT_BITS = 20
 REST_BITS = 64 - SLOT_BITS
 CHUNKS = 64
 PIECE_SIZE = 256
+FILTER_BITS = 26
+BITMAP_BITS = 15  # of the bitmaps that Spark builds
 
 
 def rarity_ranks(docs: DataFrame, width: int) -> np.ndarray:
@@ -70,6 +72,28 @@ def rarity_ranks(docs: DataFrame, width: int) -> np.ndarray:
     return ranks
 
 
+def likely_among(keys: DataFrame) -> Callable[[str], Column]:
+    """Test of a 64-bit hash column: true for every ``text_key`` of ``keys`` and for few others.
+
+    It looks up one bit in 8 MB, whatever the number of keys. With very many keys more others
+    pass, so an exact join has to follow; the test keeps most texts out of its shuffle.
+    """
+    slot = F.shiftrightunsigned("text_key", 64 - FILTER_BITS)
+    parts = keys.groupBy(F.shiftright(slot, BITMAP_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))).alias("bits"))
+    table = np.zeros((1 << FILTER_BITS - BITMAP_BITS, 1 << BITMAP_BITS - 3), np.uint8)
+    for row in parts.collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.pandas_udf("boolean")
+    def likely(hashes: pd.Series) -> pd.Series:
+        slots = hashes.to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+        return pd.Series(shared.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1)
+
+    return likely
+
+
 def ordered_shingles(text: str | None, width: int, powers: Powers, ranks: np.ndarray) -> np.ndarray:
     """The shingle set renamed so that numeric order is the order by rarity."""
     values = shingle_set(text, width, powers)
@@ -195,7 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.col("common") >= least_common(smallest_partner)).select("node", "text_key"), "possible_duplicates")
     shared = held_twice.join(wanted.select("node"), "node", "left_semi")
 
-    sets = stage(keyed.join(wanted.select("text_key"), "text_key", "left_semi").select("text").mapInPandas(
+    sets = stage(keyed.where(likely_among(wanted)("text_key")).join(wanted.select("text_key"), "text_key", "left_semi").select("text").mapInPandas(
         whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle_sets")
     typical = F.col("typical")
     stars = shared.where(

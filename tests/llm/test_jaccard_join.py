@@ -7,7 +7,9 @@ import random
 import pytest
 
 from cohort_lake.llm.components import connected_components
-from cohort_lake.llm.jaccard_join import near_duplicates
+from pyspark.sql import functions as F
+
+from cohort_lake.llm.jaccard_join import likely_among, near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -61,3 +63,10 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(40).selectExpr("id + 1 as a", "id as b").union(spark.sql("select 100L, 101L"))
     found = {row.node: row.component for row in connected_components(edges).collect()}
     assert found == {**{node: 0 for node in range(41)}, 100: 100, 101: 100}
+
+
+def test_key_filter_lets_every_key_pass_and_few_others(spark):
+    table = spark.range(20_000).select("id", F.xxhash64("id").alias("text_key"))
+    passed = {r.id for r in table.where(likely_among(table.where("id < 5000"))("text_key")).select("id").collect()}
+    assert set(range(5000)) <= passed
+    assert len(passed) < 5100
