@@ -103,6 +103,7 @@ def _bucket_values(df: DataFrame) -> list[int]:
 def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
                        order: Sequence[str], bucket_cols: Sequence[str], *,
                        buckets: int = DEFAULT_BUCKETS, gate_col: str | None = "load_id",
+                       replace_col: str | None = None,
                        prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Upsert ``batch`` on ``keys`` (largest ``order`` wins) into a bucket-partitioned table.
 
@@ -116,8 +117,10 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
     parts loses none of them. The gate is per row, so a rerun after a failure during the final overwrite redoes exactly the
     buckets that were not replaced. With ``gate_col=None`` every touched bucket
     is merged again; the latest-row merge is idempotent, so re-applying a batch
-    (a replayed micro-batch) rewrites the same rows. Returns the number of
-    buckets written.
+    (a replayed micro-batch) rewrites the same rows. ``replace_col`` takes the place
+    of the gate where a load can come again with other rows: what the table holds of
+    an entity (``bucket_cols``) from a load of the batch gives way to the batch's rows.
+    Returns the number of buckets written.
     """
     if not set(bucket_cols) <= set(keys):
         raise ValueError("bucket columns must be merge keys")
@@ -140,7 +143,10 @@ def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: S
     b = spark.read.parquet(f"{stage}/batch")
     target = read_bucketed(spark, path)
     current = target.filter(F.col(BUCKET_COLUMN).isin(_bucket_values(b)))
-    if gate_col is None:
+    if replace_col is not None:
+        new, part = b, [*bucket_cols, replace_col]
+        current = current.join(b.select(*part).distinct(), part, "left_anti")
+    elif gate_col is None:
         new = b
     else:
         held = [*keys, gate_col, BUCKET_COLUMN]

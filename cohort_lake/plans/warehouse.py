@@ -53,9 +53,10 @@ def merge_call_loads(spark: SparkSession, calls: DataFrame, current_dim: DataFra
     """Merge the call loads that are new or have changed into the observation fact at ``path``.
 
     ``state`` remembers the row count and latest time of every merged load, so a load that
-    has gained rows is merged again and an unchanged one is not read beyond these two
-    columns. The state is written last: a crash in between repeats a merge, which changes
-    nothing. Rows get the patient key that is current when their load is merged. Returns
+    has changed is merged again. Its samples are then merged from all their calls: corrected
+    calls replace the old ones, and a call it no longer has gives way to that of an earlier
+    load. Other samples are not read beyond these two columns. The state is written last: a crash in between repeats a merge, which changes
+    nothing. Rows get the patient key that is current when their sample is merged. Returns
     the number of buckets written.
     """
     run = new_run_dir(spark, "call_loads")
@@ -73,12 +74,15 @@ def merge_call_loads(spark: SparkSession, calls: DataFrame, current_dim: DataFra
     if changed.isEmpty():
         return 0
     new = calls.join(changed, calls["load_id"].eqNullSafe(changed["changed_load"]), "left_semi")
+    if merged is not None:
+        samples = new.select(F.col("sample_id").alias("changed_sample")).distinct()
+        new = calls.join(samples, calls["sample_id"].eqNullSafe(samples["changed_sample"]), "left_semi")
     # A bucket of samples is rewritten only if a load brings rows for it; files are sorted
     # by chromosome and position.
     written = merge_into_buckets(
         spark, path, G.observation_rows(G.merged_observations(new), current_dim),
         ["germline_sample_id", "variant_key"], ["ingested_at", "load_id"], ["germline_sample_id"],
-        prepare=clustered_in_buckets("chromosome", "position"))
+        replace_col="load_id", prepare=clustered_in_buckets("chromosome", "position"))
     state.write(found)
     return written
 

@@ -69,3 +69,7 @@ def test_calls_merge_by_changed_load(spark, scratch):
     assert held("patient_sk") == [(1, "key"), (2, "key")]
     assert merge([first, rest, call(3, "L2", phase_set=7)], ", phase_set long") == 1
     assert held("phase_set") == [(1, None), (2, None), (3, 7)]
+    # L1 comes again with a corrected genotype and without its second call.
+    again = call(1, "L1", genotype="1/1") | {"ingested_at": datetime(2024, 5, 2)}
+    assert merge([again, call(3, "L2", phase_set=7)], ", phase_set long") == 1
+    assert held("genotype") == [(1, "1/1"), (3, "0/1")]
