@@ -2,9 +2,10 @@
 
 NN-descent builds the graph: every vector starts with the best partners from the leaves of a
 few random projection trees, then learns of better ones from the neighbours of its
-neighbours. Queries walk the graph greedily: the best vectors found so far show their own
-neighbours, until the best ones have all been asked. Vectors meet through Spark joins,
-never all against all; a leaf holds a bounded number of them.
+neighbours, until hardly any list of neighbours changes. Queries walk the graph greedily:
+the best vectors found so far show their own neighbours, until the best ones have all been
+asked. Vectors meet through Spark joins, never all against all; a leaf holds a bounded
+number of them.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 
 from cohort_lake.llm.common import read_table, stage
 
-LEAF_SIZE = 4096
-LISTS = "node long, near array<long>, scores array<float>"
+EDGES = "node long, near long, score float"
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -54,63 +54,68 @@ def grow_trees(sample: np.ndarray, trees: int, depth: int, seed: int) -> list[tu
     return grown
 
 
-def groups(batches: Iterator[pd.DataFrame], keys: list[str], most: int) -> Iterator[pd.DataFrame]:
-    """Rows with equal keys from a stream sorted by them, at most about ``most`` at a time."""
-    rest = None
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of a stream sorted by ``keys``, in frames that cut no group of equal keys."""
+    rest = []
     for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        changed = (rows[keys].to_numpy()[1:] != rows[keys].to_numpy()[:-1]).any(axis=1)
-        cuts = [0, *(np.flatnonzero(changed) + 1).tolist()]
-        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
-            for start in range(first, last, most):
-                yield rows.iloc[start:min(start + most, last)]
-        rest = rows.iloc[cuts[-1]:] if len(rows) else None
-        while rest is not None and len(rest) >= 2 * most:
-            yield rest.iloc[:most]
-            rest = rest.iloc[most:]
-    if rest is not None:
-        for start in range(0, len(rest), most):
-            yield rest.iloc[start:start + most]
-
-
-def best_partners(rows: pd.DataFrame, count: int) -> pd.DataFrame:
+        if not len(batch):
+            continue
+        values = batch[keys].to_numpy()
+        start = int((values == values[-1]).all(axis=1).argmax())
+        if rest and (start or (rest[0][keys].to_numpy()[0] != values[0]).any()):
+            yield pd.concat([*rest, batch.iloc[:start]], ignore_index=True)
+            rest = []
+        elif start:
+            yield batch.iloc[:start]
+        rest.append(batch.iloc[start:])
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+def split_leaf(vectors: np.ndarray, most: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Places of the vectors in parts of at most ``most``, halved by planes between two of their own."""
+    parts = [np.arange(len(vectors))]
+    while parts:
+        inside = parts.pop()
+        if len(inside) <= most:
+            yield inside
+            continue
+        a, b = rng.choice(inside, 2, replace=False)
+        order = np.argsort(vectors[inside] @ (vectors[a] - vectors[b]), kind="stable")
+        parts += [inside[order[:len(inside) // 2]], inside[order[len(inside) // 2:]]]
+
+
+def best_partners(nodes: np.ndarray, vectors: np.ndarray, count: int) -> pd.DataFrame:
     """For each of some vectors, the ``count`` others with the largest inner product."""
-    nodes, vectors = rows["node"].to_numpy(), np.stack(rows["vector"].to_list()).astype(np.float32)
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     count = min(count, len(nodes) - 1)
     best = np.argpartition(-products, max(count - 1, 0), axis=1)[:, :count]
-    return pd.DataFrame({"node": nodes, "near": list(nodes[best]), "scores": list(np.take_along_axis(products, best, axis=1))})
+    return pd.DataFrame({"node": np.repeat(nodes, count), "near": nodes[best].ravel(),
+                         "score": np.take_along_axis(products, best, axis=1).ravel()})
 
 
-def merge_lists(lists: DataFrame, count: int) -> DataFrame:
-    """One list per node: the ``count`` best distinct partners of all its lists."""
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
-        for rows in groups(batches, ["node"], 100_000):
-            near, scores = np.concatenate(rows["near"].to_list()), np.concatenate(rows["scores"].to_list())
-            near, first = np.unique(near, return_index=True)
-            best = np.argsort(-scores[first], kind="stable")[:count]
-            found.append((rows["node"].iloc[0], near[best], scores[first][best]))
-            if len(found) == 2000:
-                yield pd.DataFrame(found, columns=["node", "near", "scores"])
-                found = []
-        if found:
-            yield pd.DataFrame(found, columns=["node", "near", "scores"])
+def best_edges(edges: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best distinct partners of each node, numbered by ``place``.
 
-    return lists.repartition("node").sortWithinPartitions("node").mapInPandas(merge, LISTS)
+    An edge is ``fresh`` if no older one joins the same two nodes.
+    """
+    once = edges.repartition("node").groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
+    return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
 
 
-def first_lists(nodes: DataFrame, count: int, trees: int, sample_rows: int, seed: int) -> DataFrame:
+def first_edges(nodes: DataFrame, count: int, trees: int, leaf_size: int, sample_rows: int, seed: int) -> DataFrame:
     """Partners from the leaves of random projection trees.
 
-    The trees are fitted on about ``sample_rows`` vectors; every vector goes to a leaf of each.
+    The upper planes are fitted on about ``sample_rows`` vectors. They deal every vector to a
+    region of each tree, and the vectors of a region are split further among themselves.
     """
     total = nodes.count()
     share = min(1.0, sample_rows / max(total, 1))
     chosen = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toPandas()
     sample = np.stack(chosen["vector"].to_list()).astype(np.float32) if len(chosen) else np.zeros((0, 1), np.float32)
-    depth = min(math.ceil(math.log2(max(total / LEAF_SIZE, 1))), max(len(sample) // 4, 1).bit_length() - 1)
+    depth = min(math.ceil(math.log2(max(total / leaf_size, 1))), max(len(sample) // 4, 1).bit_length() - 1)
     grown = grow_trees(sample, trees if depth else 1, depth, seed)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,33 +130,55 @@ def first_lists(nodes: DataFrame, count: int, trees: int, sample_rows: int, seed
                 yield batch.assign(tree=tree, leaf=at)[["tree", "leaf", "node", "vector"]]
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in groups(batches, ["tree", "leaf"], LEAF_SIZE):
-            yield best_partners(rows, count)
+        for frame in whole_groups(batches, ["tree", "leaf"]):
+            for (tree, leaf), rows in frame.groupby(["tree", "leaf"]):
+                rows = rows.sort_values("node")
+                members, vectors = rows["node"].to_numpy(), np.stack(rows["vector"].to_list()).astype(np.float32)
+                for part in split_leaf(vectors, leaf_size, np.random.default_rng([seed, tree, leaf])):
+                    yield best_partners(members[part], vectors[part], count)
 
     leaves = nodes.select("node", "vector").mapInPandas(route, "tree int, leaf long, node long, vector array<float>")
-    return leaves.repartition("tree", "leaf").sortWithinPartitions("tree", "leaf").mapInPandas(pair, LISTS)
+    return leaves.repartition("tree", "leaf").sortWithinPartitions("tree", "leaf").mapInPandas(pair, EDGES)
 
 
 def descend(graph: DataFrame, nodes: DataFrame, count: int, meeting: int) -> DataFrame:
     """One NN-descent step: the neighbours of each node, in both directions, meet each other.
 
-    ``meeting`` bounds how many of the best neighbours come from either direction.
+    ``meeting`` bounds how many of the best neighbours come from either direction. Where none
+    of them is fresh, they have met before and do not meet again.
     """
-    edges = graph.select("node", F.posexplode(F.slice("near", 1, meeting)).alias("place", "other"),
-                         F.col("scores")).select("node", "other", F.get("scores", F.col("place")).alias("score"))
-    closest = Window.partitionBy("other").orderBy(F.desc("score"), "node")
-    back = edges.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= meeting)
-    members = edges.select("node", "other").union(back.select("other", "node")).distinct().select(
-        F.col("node").alias("host"), F.col("other").alias("node"))
+    ahead = graph.where(F.col("place") <= meeting).select("node", "near", "score", "fresh")
+    closest = Window.partitionBy("near").orderBy(F.desc("score"), "node")
+    back = ahead.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= meeting)
+    members = ahead.select(F.col("node").alias("host"), F.col("near").alias("node"), "fresh").union(
+        back.select("near", "node", "fresh")).repartition("host").groupBy("host", "node").agg(F.max("fresh").alias("fresh"))
+    members = members.withColumn("fresh", F.max("fresh").over(Window.partitionBy("host"))).where("fresh")
+    # Only partners better than the last one of a full list can enter it.
+    last = graph.where(F.col("place") == count).select("node", F.col("score").alias("least"))
+    known = nodes.join(last, "node", "left").select("node", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in groups(batches, ["host"], 2 * meeting):
-            if len(rows) > 1:
-                yield best_partners(rows, meeting)
-
-    met = members.join(nodes, "node").select("host", "node", "vector").repartition("host").sortWithinPartitions(
-        "host").mapInPandas(meet, LISTS)
-    return merge_lists(graph.union(met), count)
+        for rows in whole_groups(batches, ["host"]):
+            hosts, node = rows["host"].to_numpy(), rows["node"].to_numpy()
+            vectors = np.stack(rows["vector"].to_list()).astype(np.float32)
+            starts = np.flatnonzero(np.r_[True, hosts[1:] != hosts[:-1]])
+            sizes = np.diff(np.r_[starts, len(hosts)])
+            group = np.repeat(np.arange(len(starts)), sizes)
+            seat = np.arange(len(hosts)) - starts[group]
+            table = np.zeros((len(starts), sizes.max(), vectors.shape[1]), np.float32)
+            names = np.zeros(table.shape[:2], np.int64)
+            least = np.full(table.shape[:2], np.inf, np.float32)
+            table[group, seat], names[group, seat], least[group, seat] = vectors, node, rows["least"]
+            products = table @ table.transpose(0, 2, 1)
+            taken = np.arange(sizes.max()) < sizes[:, None]
+            better = (products > least[:, :, None]) & taken[:, None, :] & ~np.eye(sizes.max(), dtype=bool)
+            at, one, other = np.nonzero(better)
+            yield pd.DataFrame({"node": names[at, one], "near": names[at, other], "score": products[at, one, other]})
+
+    met = members.select("host", "node").join(known, "node").repartition("host").sortWithinPartitions(
+        "host").mapInPandas(meet, EDGES)
+    return best_edges(graph.select("node", "near", "score", F.lit(False).alias("fresh")).union(
+        met.withColumn("fresh", F.lit(True))), count)
 
 
 def inner_product(a: Column, b: Column) -> Column:
@@ -159,50 +186,51 @@ def inner_product(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
-def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int, rounds: int) -> DataFrame:
+def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int) -> DataFrame:
     """Greedy search: (query, node, score) of the ``width`` best nodes found for each query.
 
     Starts from the query's own place in the graph. In every round the best nodes that have
-    not been asked yet show their neighbours.
+    not been asked yet show their neighbours, until there are none.
     """
-    own = graph.join(queries, "node")
-    beam = stage(own.select(F.col("node").alias("query"), F.posexplode("near").alias("place", "node"), "scores").select(
-        "query", "node", F.get("scores", F.col("place")).cast("double").alias("score"), F.lit(False).alias("asked")), "beam")
+    beam = stage(graph.join(queries, "node").select(
+        F.col("node").alias("query"), F.col("near").alias("node"), F.col("score").cast("double").alias("score"),
+        F.lit(False).alias("asked")), "beam")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     vectors = nodes.select("node", "vector")
-    for _ in range(rounds):
-        beam = beam.withColumn("place", F.row_number().over(best)).where(F.col("place") <= width).drop("place")
+    while not beam.where(~F.col("asked")).isEmpty():
         asked = beam.where(~F.col("asked")).select("query", "node").join(graph.select("node", "near"), "node")
-        shown = asked.select("query", F.explode("near").alias("node")).where("query != node").distinct()
+        shown = asked.select("query", F.col("near").alias("node")).where("query != node").distinct()
         new = shown.join(beam.select("query", "node"), ["query", "node"], "left_anti")
         scored = new.join(vectors, "node").join(
             vectors.select(F.col("node").alias("query"), F.col("vector").alias("wanted")), "query").select(
             "query", "node", inner_product(F.col("wanted"), F.col("vector")).alias("score"), F.lit(False).alias("asked"))
-        beam = stage(beam.withColumn("asked", F.lit(True)).union(scored), "beam")
-        if beam.where(~F.col("asked")).isEmpty():
-            break
+        beam = stage(beam.withColumn("asked", F.lit(True)).union(scored).withColumn(
+            "place", F.row_number().over(best)).where(F.col("place") <= width).drop("place"), "beam")
     return beam.select("query", "node", "score")
 
 
 def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 20, degree: int = 32, trees: int = 10,
-                       steps: int = 1, width: int = 64, rounds: int = 4, sample_rows: int = 20_000, seed: int = 3) -> DataFrame:
+                       leaf_size: int = 4096, settled: float = 0.001, width: int = 256, sample_rows: int = 20_000,
+                       seed: int = 3) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest other vectors found.
 
     Nearness is the inner product in double precision, ties go to the smaller vec_id. Equal
     vectors share one node of the graph, however many there are; each still counts as a
-    neighbour of its own. See :func:`usable_vectors` for rows that take no part.
+    neighbour of its own. The graph is done when a step renews at most the share ``settled``
+    of its edges. See :func:`usable_vectors` for rows that take no part.
     """
     vectors = usable_vectors(table)
     first = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"))
     placed = stage(vectors.join(first, "vector").select("vec_id", "node", "vector"), "placed_vectors")
     nodes = placed.where("vec_id = node").select("node", F.col("vector").cast("array<float>").alias("vector"))
-    graph = stage(merge_lists(first_lists(nodes, degree, trees, sample_rows, seed), degree), "neighbour_graph")
-    for _ in range(steps):
+    first = first_edges(nodes, degree, trees, leaf_size, sample_rows, seed).withColumn("fresh", F.lit(True))
+    graph = stage(best_edges(first, degree), "neighbour_graph")
+    while graph.where("fresh").count() > settled * graph.count():
         graph = stage(descend(graph, nodes, degree, degree // 2), "neighbour_graph")
 
     queries = placed.where(is_query)
     asked = queries.select("node").distinct()
-    found = walk(graph, nodes, asked, width, rounds).select("query", "node").union(
+    found = walk(graph, nodes, asked, width).select("query", "node").union(
         asked.select(F.col("node").alias("query"), "node"))
     copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     members = placed.withColumn("copy", copy).where(F.col("copy") <= count + 1).select("node", "vec_id", "vector")

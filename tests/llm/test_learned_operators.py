@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohort_lake.llm.language_id import detect_languages, language_job, learn_languages
-from cohort_lake.llm.neighbour_graph import nearest_neighbours
+from cohort_lake.llm.neighbour_graph import nearest_neighbours, split_leaf
 from cohort_lake.llm.toxicity import learn_toxicity, toxicity_job
 
 
@@ -56,3 +56,23 @@ def test_neighbours_of_copies_and_unusable_vectors(spark):
         assert own.sort_values("rank")["vec_id"].tolist() == best
     assert found["query_id"].nunique() == 9
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_beyond_the_leaves(spark):
+    """Leaves far smaller than the table, and a sample too small to split it that far."""
+    vectors = np.random.default_rng(2).normal(size=(3000, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, count=10, trees=2, leaf_size=50, sample_rows=40).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    best = {(20 * i, int(k)) for i, row in enumerate(scores) for k in np.argsort(-row)[:10]}
+    assert len(best & set(zip(found["query_id"], found["vec_id"], strict=True))) > 0.98 * len(best)
+
+
+def test_a_large_leaf_is_split_by_place_not_by_row():
+    """Two far groups whose rows alternate: each ends in parts of its own."""
+    side = np.arange(200) % 2
+    vectors = np.random.default_rng(4).normal(size=(200, 4)) * 0.01 + np.where(side, 9, -9)[:, None]
+    parts = list(split_leaf(vectors, 25, np.random.default_rng(0)))
+    assert sorted(np.concatenate(parts)) == list(range(200)) and max(map(len, parts)) <= 25
+    assert sum(len(set(side[part])) == 1 for part in parts) >= len(parts) - 2
