@@ -25,13 +25,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows that share this doc_id are cut to the one with the least text. Documents without
-    a doc_id cannot be told apart by it and all stay.
+    Rows are told apart by doc_id and text, so different texts with one doc_id, or without
+    any, are judged each for itself. Rows equal in both count as one.
     """
-    chosen = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = docs.join(chosen, "doc_id", "left_semi").withColumn("row of the id", first).where("`row of the id` = 1")
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    keyed = docs.withColumn("row key", F.concat_ws("|", F.col("doc_id").cast("string"), F.md5("text")))
+    groups = near_duplicates(keyed.select(F.col("row key").alias("doc_id"), "text")).distinct().select(
+        F.col("doc_id").alias("row key"), "component_id")
+    first = F.row_number().over(Window.partitionBy("component_id").orderBy(F.asc_nulls_last("doc_id"), "row key"))
+    chosen = groups.join(keyed.select("row key", "doc_id").distinct(), "row key").withColumn("place", first).where("place = 1")
+    copy = F.row_number().over(Window.partitionBy("row key").orderBy("row key"))
+    kept = keyed.join(chosen.select("row key"), "row key", "left_semi").withColumn("copy of the row", copy)
+    return kept.where("`copy of the row` = 1").select(*docs.columns)
 
 
 def unrepeated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
