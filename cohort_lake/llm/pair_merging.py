@@ -29,7 +29,7 @@ from cohort_lake.llm.common import read_table
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = np.iinfo(np.int64).max
 PLACE_BITS = 32
-CELLS_AT_ONCE = 1 << 21
+CELLS_AT_ONCE = 1 << 16
 
 
 class Vocabulary(NamedTuple):
@@ -91,63 +91,66 @@ class PairTrees:
     """Segment trees over the adjacent pairs of some words, each with ``width`` leaves.
 
     A node holds the least ``rank * 2**32 + place`` of the pairs below it, so a root names the
-    leftmost of the pairs with the lowest rank.
+    leftmost of the pairs with the lowest rank. Words and trees lie one after the other in
+    flat arrays: the place of a token counts from the first word on.
     """
 
     def __init__(self, words: list[bytes], width: int, vocabulary: Vocabulary):
         self.vocabulary, self.width = vocabulary, width
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         places = np.arange(width)
-        inside = places < sizes[:, None]
-        self.ids = np.full(inside.shape, -1, np.int64)
+        inside = (places < sizes[:, None]).ravel()
+        self.ids = np.full(inside.size, -1, np.int64)
         self.ids[inside] = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        # The tokens around each one; a word ends with the place -1.
-        self.after = np.where(places + 1 < sizes[:, None], places + 1, -1)
-        self.before = np.broadcast_to(places - 1, inside.shape).copy()
-        self.nodes = np.full((len(words), 2 * width), NO_PAIR)
-        rows, at = np.nonzero(self.after >= 0)
-        self.nodes[rows, width + at] = self.priority(rows, at)
+        # The tokens around each one; -1 before the first and after the last.
+        every = np.arange(inside.size)
+        self.after = np.where((places + 1 < sizes[:, None]).ravel(), every + 1, -1)
+        self.before = np.where(every % width > 0, every - 1, -1)
+        nodes = np.full((len(words), 2 * width), NO_PAIR)
+        nodes[:, width:] = self.priority(every).reshape(len(words), width)
         for first in (1 << level for level in reversed(range(width.bit_length() - 1))):
-            self.nodes[:, first:2 * first] = self.nodes[:, 2 * first:4 * first].reshape(len(words), first, 2).min(axis=2)
+            nodes[:, first:2 * first] = nodes[:, 2 * first:4 * first].reshape(len(words), first, 2).min(axis=2)
+        self.nodes = nodes.ravel()
 
-    def priority(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def priority(self, at: np.ndarray) -> np.ndarray:
         """Leaf values of the pairs that start at these places."""
-        pairs, after = self.vocabulary.pairs, self.after[rows, at]
-        wanted = self.ids[rows, at] * len(self.vocabulary.tokens) + self.ids[rows, after]
+        pairs, after = self.vocabulary.pairs, self.after[at]
+        wanted = self.ids[at] * len(self.vocabulary.tokens) + self.ids[after]
         found = np.minimum(np.searchsorted(pairs, wanted), pairs.size - 1)
         known = (after >= 0) & (pairs[found] == wanted)
         return np.where(known, self.vocabulary.ranks[found] << PLACE_BITS | at, NO_PAIR)
 
-    def update(self, rows: np.ndarray, at: np.ndarray, values: np.ndarray) -> None:
+    def update(self, at: np.ndarray, values: np.ndarray) -> None:
         """Set leaves, then the nodes on their ways to the roots."""
-        node = self.width + at
-        self.nodes[rows, node] = values
-        while node.size and node[0] > 1:
+        place = at % self.width
+        tree, node = 2 * (at - place), self.width + place
+        self.nodes[tree + node] = values
+        for _ in range(self.width.bit_length() - 1):
             node = node >> 1
-            self.nodes[rows, node] = np.minimum(self.nodes[rows, 2 * node], self.nodes[rows, 2 * node + 1])
+            children = tree + 2 * node
+            self.nodes[tree + node] = np.minimum(self.nodes[children], self.nodes[children + 1])
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no pair is left: all ids, word by word, and their number in each word."""
-        rows = np.arange(len(self.nodes))
+        roots = np.arange(1, self.nodes.size, 2 * self.width)
         while True:
-            best = self.nodes[rows, 1]
-            rows, best = rows[best != NO_PAIR], best[best != NO_PAIR]
-            if not rows.size:
+            best = self.nodes[roots]
+            open_ = best != NO_PAIR
+            roots, best = roots[open_], best[open_]
+            if not roots.size:
                 break
             at = best & ((1 << PLACE_BITS) - 1)
-            gone = self.after[rows, at]
-            after = self.after[rows, gone]
-            self.ids[rows, at] = self.vocabulary.merged[best >> PLACE_BITS]
-            self.ids[rows, gone] = -1
-            self.after[rows, at] = after
-            self.before[rows[after >= 0], after[after >= 0]] = at[after >= 0]
-            before = self.before[rows, at]
-            first = before >= 0
-            changed, places = np.append(rows, rows[first]), np.append(at, before[first])
-            self.update(np.append(changed, rows), np.append(places, gone),
-                        np.append(self.priority(changed, places), np.full(rows.size, NO_PAIR)))
+            gone = self.after[at]
+            after, before = self.after[gone], self.before[at]
+            self.ids[at] = self.vocabulary.merged[best >> PLACE_BITS]
+            self.ids[gone] = -1
+            self.after[at] = after
+            follows = after >= 0
+            self.before[after[follows]] = at[follows]
+            changed = np.append(at, before[before >= 0])
+            self.update(np.append(changed, gone), np.append(self.priority(changed), np.full(gone.size, NO_PAIR)))
         left = self.ids >= 0
-        return self.ids[left], left.sum(axis=1)
+        return self.ids[left], left.reshape(-1, self.width).sum(axis=1)
 
 
 def merge_words(words: list[bytes], vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray]]:

@@ -316,9 +316,11 @@ def mine_phrases(docs: DataFrame, least: int = 30, percent: int = 80, most: int
     known = build_bitmap(pairs.select("phrase").mapInArrow(hash_pairs, "hash long"))
     phrases = pairs.union(stage(count_phrases(docs, known, slices, False, least), "phrase_stripes"))
     totals = phrases.union(named.select(F.array("id"), "n"))
-    scored = spelled(lowest_cuts(complete_phrases(phrases, percent), totals), named)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    best = spelled(lowest_cuts(complete_phrases(phrases, percent), totals), named)
+    # The best of several parts first, so the task that ranks a language gets few rows at any size.
+    for part in (F.pmod(F.xxhash64("phrase"), F.lit(16)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return best.join(words.where("word is null").select("lang", "n"), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
