@@ -15,6 +15,9 @@ BLANK_RUN = "[ \\t-\\r]+"
 # Spark setting that deletes a query's shuffle files as soon as the query has ended.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows that a Python worker gets at once; fewer than the default keep long texts from filling its memory.
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def split_words(text: Column) -> Column:
     """Words between ASCII blanks, in order; no words for null or blank text."""

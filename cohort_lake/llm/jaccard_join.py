@@ -25,9 +25,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohort_lake.llm.common import read_table, stage
+from cohort_lake.llm.common import ARROW_ROWS, read_table, stage
 from cohort_lake.llm.components import connected_components
 from cohort_lake.llm.shingles import Powers, set_key, shingle_set
+from cohort_lake.session import setting
 
 SLOT_BITS = 20
 REST_BITS = 64 - SLOT_BITS
@@ -35,6 +36,7 @@ CHUNKS = 64
 PIECE_SIZE = 256
 FILTER_BITS = 26
 BITMAP_BITS = 15  # of the bitmaps that Spark builds
+TEXTS_AT_ONCE = 500
 
 
 def rarity_ranks(docs: DataFrame, width: int) -> np.ndarray:
@@ -184,6 +186,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     blank text has none, is linked with nothing and is its own component. Rows without a
     doc_id take part but never name a component, unless all its rows lack one.
     """
+    with setting(docs.sparkSession, ARROW_ROWS, str(TEXTS_AT_ONCE)):
+        return label_components(docs, width, percent)
+
+
+def label_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The work of :func:`near_duplicates`; all Python steps are written before it returns."""
     ranks = docs.sparkSession.sparkContext.broadcast(rarity_ranks(docs, width))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_lake.llm.common import read_table, stage
+from cohort_lake.llm.common import ARROW_ROWS, read_table, stage
 from cohort_lake.llm.shingles import Powers, distinct, groups_of_equals, mixed, running_hash
 from cohort_lake.session import setting
 
@@ -37,7 +37,6 @@ SAMPLE = LENGTH - PERIOD + 1
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 8
 ROUNDS = 3
-ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 class Block:
