@@ -5,71 +5,103 @@ few random projection trees, then learns of better ones from the neighbours of i
 neighbours, until hardly any list of neighbours changes. Queries walk the graph greedily:
 the best vectors found so far show their own neighbours, until the best ones have all been
 asked. Vectors meet through Spark joins, never all against all; a leaf holds a bounded
-number of them.
+number of them, however large the table is.
+
+Lists of neighbours travel as one row each. A vector found by a query is scored where it
+lies, so a query's vector travels to each part of the table once a round, not once a pair.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_lake.llm.common import read_table, stage
 
-EDGES = "node long, near long, score float"
+LISTS = "node long, near array<long>, score array<float>, fresh array<boolean>"
+LEVELS_AT_ONCE = 12
+PART_ROWS = 200_000
+ROUNDING = 1e-4  # more than single precision can move a score, relative to the longest vectors
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows that take part.
 
-    Left out are null and zero vectors, those with null or non-finite components, and those
-    without the most common length. Of rows with the same vec_id the least vector counts.
+    Left out are null, empty and zero vectors, and those with null or non-finite components.
+    Of rows with the same vec_id the least vector counts.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = table.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
-    single = stage(good.groupBy("vec_id").agg(F.min("embedding").alias("vector")), "vectors")
-    length = single.agg(F.mode(F.size("vector"))).first()[0]
-    return single.where(F.size("vector") == F.lit(length))
-
-
-def grow_trees(sample: np.ndarray, trees: int, depth: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Planes and thresholds of binary trees, each split at the median between two vectors."""
-    rng = np.random.default_rng(seed)
-    grown = []
-    for _ in range(trees):
-        planes, limits = np.zeros((2**depth - 1, sample.shape[1]), np.float32), np.zeros(2**depth - 1, np.float32)
-        regions = {0: np.arange(len(sample))}
-        for at in range(2**depth - 1):
-            inside = regions.pop(at)
-            a, b = rng.choice(inside if inside.size else len(sample), 2)
-            planes[at] = sample[a] - sample[b]
-            side = sample[inside] @ planes[at]
-            limits[at] = np.median(side) if side.size else 0.0
-            regions[2 * at + 1], regions[2 * at + 2] = inside[side <= limits[at]], inside[side > limits[at]]
-        grown.append((planes, limits))
-    return grown
-
-
-def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The rows of a stream sorted by ``keys``, in frames that cut no group of equal keys."""
-    rest = []
+    return stage(good.groupBy("vec_id").agg(F.min("embedding").alias("vector")), "vectors")
+
+
+def matrix(column: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
+
+
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
+def first_of_each(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a stream sorted by ``key``, in batches that cut no group of equal keys."""
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        if not len(batch):
+        if not batch.num_rows:
             continue
-        values = batch[keys].to_numpy()
-        start = int((values == values[-1]).all(axis=1).argmax())
-        if rest and (start or (rest[0][keys].to_numpy()[0] != values[0]).any()):
-            yield pd.concat([*rest, batch.iloc[:start]], ignore_index=True)
+        values = batch.column(key).to_numpy()
+        start = int(np.searchsorted(values, values[-1]))
+        if rest and (start or rest[0].column(key)[0].as_py() != values[0]):
+            yield pa.concat_batches([*rest, batch.slice(0, start)])
             rest = []
         elif start:
-            yield batch.iloc[:start]
-        rest.append(batch.iloc[start:])
+            yield batch.slice(0, start)
+        rest.append(batch.slice(start))
     if rest:
-        yield pd.concat(rest, ignore_index=True)
+        yield pa.concat_batches(rest)
+
+
+def by_key(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, *order: str) -> DataFrame:
+    """Apply ``work`` to batches of whole groups of ``key``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, key):
+            yield from work(batch)
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
+
+
+def grow_tree(sample: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Planes and thresholds of a binary tree, each split at the median between two vectors."""
+    planes, limits = np.zeros((2**depth - 1, sample.shape[1]), np.float32), np.zeros(2**depth - 1, np.float32)
+    regions = {0: np.arange(len(sample))}
+    for at in range(2**depth - 1):
+        inside = regions.pop(at)
+        a, b = rng.choice(inside if inside.size else len(sample), 2)
+        planes[at] = sample[a] - sample[b]
+        side = sample[inside] @ planes[at]
+        limits[at] = np.median(side) if side.size else 0.0
+        regions[2 * at + 1], regions[2 * at + 2] = inside[side <= limits[at]], inside[side > limits[at]]
+    return planes, limits
+
+
+def descend_tree(vectors: np.ndarray, planes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Number of the region below a tree that each vector falls into."""
+    at = np.zeros(len(vectors), np.int64)
+    for _ in range((len(limits) + 1).bit_length() - 1):
+        at = 2 * at + 1 + (np.einsum("ij,ij->i", vectors, planes[at]) > limits[at])
+    return at - len(limits)
 
 
 def split_leaf(vectors: np.ndarray, most: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
@@ -85,60 +117,109 @@ def split_leaf(vectors: np.ndarray, most: int, rng: np.random.Generator) -> Iter
         parts += [inside[order[:len(inside) // 2]], inside[order[len(inside) // 2:]]]
 
 
-def best_partners(nodes: np.ndarray, vectors: np.ndarray, count: int) -> pd.DataFrame:
+def best_partners(nodes: np.ndarray, vectors: np.ndarray, count: int) -> pa.RecordBatch:
     """For each of some vectors, the ``count`` others with the largest inner product."""
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     count = min(count, len(nodes) - 1)
     best = np.argpartition(-products, max(count - 1, 0), axis=1)[:, :count]
-    return pd.DataFrame({"node": np.repeat(nodes, count), "near": nodes[best].ravel(),
-                         "score": np.take_along_axis(products, best, axis=1).ravel()})
+    starts = np.arange(len(nodes)) * count
+    return pa.RecordBatch.from_arrays([
+        pa.array(nodes), lists(nodes[best].ravel(), starts), lists(np.take_along_axis(products, best, axis=1).ravel(), starts),
+        lists(np.ones(best.size, bool), starts)], ["node", "near", "score", "fresh"])
 
 
-def best_edges(edges: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best distinct partners of each node, numbered by ``place``.
+def best_edges(found: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best distinct partners of each node, best first, from several lists.
 
-    An edge is ``fresh`` if no older one joins the same two nodes.
+    An edge is ``fresh`` if no older list has it.
     """
-    once = edges.repartition("node").groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-    order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
-    return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
-
-
-def first_edges(nodes: DataFrame, count: int, trees: int, leaf_size: int, sample_rows: int, seed: int) -> DataFrame:
-    """Partners from the leaves of random projection trees.
-
-    The upper planes are fitted on about ``sample_rows`` vectors. They deal every vector to a
-    region of each tree, and the vectors of a region are split further among themselves.
+    def merge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        node = np.repeat(batch.column("node").to_numpy(), np.diff(batch.column("near").offsets.to_numpy()))
+        near, score, fresh = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("near", "score", "fresh"))
+        order = np.lexsort((-score, near, node))
+        new = np.append(True, (node[order][1:] != node[order][:-1]) | (near[order][1:] != near[order][:-1]))[:order.size]
+        starts = np.flatnonzero(new)
+        fresh_all = np.logical_and.reduceat(fresh[order], starts) if order.size else fresh
+        order = order[starts]
+        again = np.lexsort((near[order], -score[order], node[order]))
+        order, fresh_all = order[again], fresh_all[again]
+        heads = first_of_each(node[order])
+        place = np.arange(order.size) - np.repeat(heads, np.diff(np.append(heads, order.size)))
+        order, fresh_all = order[place < count], fresh_all[place < count]
+        heads = first_of_each(node[order])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(node[order][heads]), lists(near[order], heads), lists(score[order], heads), lists(fresh_all, heads)],
+            ["node", "near", "score", "fresh"])
+
+    return by_key(found, "node", merge, LISTS)
+
+
+def deal_to_leaves(nodes: DataFrame, total: int, trees: int, leaf_size: int, sample_rows: int, seed: int) -> DataFrame:
+    """``leaf``, ``node`` and ``vector`` for each tree; leaves hold about ``leaf_size`` vectors.
+
+    The first levels are fitted on about ``sample_rows`` vectors. Larger tables need more levels:
+    those are fitted on samples of each region, for all regions at once.
     """
-    total = nodes.count()
+    levels = math.ceil(math.log2(max(total / leaf_size, 1)))
     share = min(1.0, sample_rows / max(total, 1))
-    chosen = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toPandas()
-    sample = np.stack(chosen["vector"].to_list()).astype(np.float32) if len(chosen) else np.zeros((0, 1), np.float32)
-    depth = min(math.ceil(math.log2(max(total / leaf_size, 1))), max(len(sample) // 4, 1).bit_length() - 1)
-    grown = grow_trees(sample, trees if depth else 1, depth, seed)
-
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    chosen = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toArrow()
+    sample = matrix(pa.chunked_array(chosen["vector"]).combine_chunks()) if chosen.num_rows else np.zeros((0, 1), np.float32)
+    depth = min(levels, LEVELS_AT_ONCE, max(len(sample) // 4, 1).bit_length() - 1)
+    trees = trees if levels else 1
+    grown = [grow_tree(sample, depth, np.random.default_rng([seed, tree])) if depth else None for tree in range(trees)]
+    schema = "leaf long, node long, vector array<float>"
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            vectors = np.stack(batch["vector"].to_list()).astype(np.float32)
-            for tree, (planes, limits) in enumerate(grown):
-                at = np.zeros(len(vectors), np.int64)
-                for _ in range(depth):
-                    at = 2 * at + 1 + (np.einsum("ij,ij->i", vectors, planes[at]) > limits[at])
-                yield batch.assign(tree=tree, leaf=at)[["tree", "leaf", "node", "vector"]]
-
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(batches, ["tree", "leaf"]):
-            for (tree, leaf), rows in frame.groupby(["tree", "leaf"]):
-                rows = rows.sort_values("node")
-                members, vectors = rows["node"].to_numpy(), np.stack(rows["vector"].to_list()).astype(np.float32)
-                for part in split_leaf(vectors, leaf_size, np.random.default_rng([seed, tree, leaf])):
-                    yield best_partners(members[part], vectors[part], count)
-
-    leaves = nodes.select("node", "vector").mapInPandas(route, "tree int, leaf long, node long, vector array<float>")
-    return leaves.repartition("tree", "leaf").sortWithinPartitions("tree", "leaf").mapInPandas(pair, EDGES)
+            vectors = matrix(batch.column("vector")) if batch.num_rows and depth else None
+            for tree, planes in enumerate(grown):
+                region = descend_tree(vectors, *planes) if vectors is not None else np.zeros(batch.num_rows, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(region * trees + tree), batch.column("node"), batch.column("vector")],
+                                                 ["leaf", "node", "vector"])
+
+    rows = nodes.select("node", "vector").mapInArrow(route, schema)
+    while depth < levels:
+        more = min(levels - depth, LEVELS_AT_ONCE)
+        share = min(1.0, 8 * 2**(depth + more) / total)
+
+        def grow(batch: pa.RecordBatch, more: int = more) -> Iterator[pa.RecordBatch]:
+            leaves = batch.column("leaf").to_numpy()
+            for first, last in zip(starts := first_of_each(leaves), np.append(starts[1:], len(leaves)), strict=True):
+                planes, limits = grow_tree(matrix(batch.column("vector").slice(first, last - first)), more,
+                                           np.random.default_rng([seed, int(leaves[first])]))
+                yield pa.RecordBatch.from_arrays([pa.array([leaves[first]]), pa.array([planes.tobytes()]), pa.array([limits.tobytes()])],
+                                                 ["leaf", "planes", "limits"])
+
+        def split(batches: Iterator[pa.RecordBatch], more: int = more) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors, region = matrix(batch.column("vector")) if batch.num_rows else None, np.zeros(batch.num_rows, np.int64)
+                leaves = batch.column("leaf").to_numpy()
+                for leaf in np.unique(leaves):
+                    inside = np.flatnonzero(leaves == leaf)
+                    planes, limits = (np.frombuffer(batch.column(c)[int(inside[0])].as_py() or b"", np.float32) for c in ("planes", "limits"))
+                    if limits.size:
+                        region[inside] = descend_tree(vectors[inside], planes.reshape(limits.size, -1), limits)
+                yield pa.RecordBatch.from_arrays([pa.array((leaves // trees * 2**more + region) * trees + leaves % trees),
+                                                  batch.column("node"), batch.column("vector")], ["leaf", "node", "vector"])
+
+        sampled = rows.where(F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(1_000_000)) < share * 1_000_000)
+        planes = by_key(sampled, "leaf", grow, "leaf long, planes binary, limits binary")
+        rows = rows.join(planes, "leaf", "left").mapInArrow(split, schema)
+        depth += more
+    return rows
+
+
+def first_edges(nodes: DataFrame, total: int, count: int, trees: int, leaf_size: int, sample_rows: int, seed: int) -> DataFrame:
+    """Partners from the leaves of random projection trees."""
+    def pair(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        leaves = batch.column("leaf").to_numpy()
+        for first, last in zip(starts := first_of_each(leaves), np.append(starts[1:], len(leaves)), strict=True):
+            members, vectors = batch.column("node").to_numpy()[first:last], matrix(batch.column("vector").slice(first, last - first))
+            for part in split_leaf(vectors, 2 * leaf_size, np.random.default_rng([seed, int(leaves[first])])):
+                yield best_partners(members[part], vectors[part], count)
+
+    return by_key(deal_to_leaves(nodes, total, trees, leaf_size, sample_rows, seed), "leaf", pair, LISTS, "node")
 
 
 def descend(graph: DataFrame, nodes: DataFrame, count: int, meeting: int) -> DataFrame:
@@ -147,38 +228,42 @@ def descend(graph: DataFrame, nodes: DataFrame, count: int, meeting: int) -> Dat
     ``meeting`` bounds how many of the best neighbours come from either direction. Where none
     of them is fresh, they have met before and do not meet again.
     """
-    ahead = graph.where(F.col("place") <= meeting).select("node", "near", "score", "fresh")
+    ahead = graph.select("node", F.inline(F.slice(F.arrays_zip("near", "score", "fresh"), 1, meeting)))
     closest = Window.partitionBy("near").orderBy(F.desc("score"), "node")
     back = ahead.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= meeting)
     members = ahead.select(F.col("node").alias("host"), F.col("near").alias("node"), "fresh").union(
         back.select("near", "node", "fresh")).repartition("host").groupBy("host", "node").agg(F.max("fresh").alias("fresh"))
     members = members.withColumn("fresh", F.max("fresh").over(Window.partitionBy("host"))).where("fresh")
     # Only partners better than the last one of a full list can enter it.
-    last = graph.where(F.col("place") == count).select("node", F.col("score").alias("least"))
-    known = nodes.join(last, "node", "left").select("node", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["host"]):
-            hosts, node = rows["host"].to_numpy(), rows["node"].to_numpy()
-            vectors = np.stack(rows["vector"].to_list()).astype(np.float32)
-            starts = np.flatnonzero(np.r_[True, hosts[1:] != hosts[:-1]])
-            sizes = np.diff(np.r_[starts, len(hosts)])
-            group = np.repeat(np.arange(len(starts)), sizes)
-            seat = np.arange(len(hosts)) - starts[group]
-            table = np.zeros((len(starts), sizes.max(), vectors.shape[1]), np.float32)
-            names = np.zeros(table.shape[:2], np.int64)
-            least = np.full(table.shape[:2], np.inf, np.float32)
-            table[group, seat], names[group, seat], least[group, seat] = vectors, node, rows["least"]
-            products = table @ table.transpose(0, 2, 1)
-            taken = np.arange(sizes.max()) < sizes[:, None]
-            better = (products > least[:, :, None]) & taken[:, None, :] & ~np.eye(sizes.max(), dtype=bool)
-            at, one, other = np.nonzero(better)
-            yield pd.DataFrame({"node": names[at, one], "near": names[at, other], "score": products[at, one, other]})
-
-    met = members.select("host", "node").join(known, "node").repartition("host").sortWithinPartitions(
-        "host").mapInPandas(meet, EDGES)
-    return best_edges(graph.select("node", "near", "score", F.lit(False).alias("fresh")).union(
-        met.withColumn("fresh", F.lit(True))), count)
+    least = F.when(F.size("score") >= count, F.array_min("score")).otherwise(float("-inf")).cast("float")
+    known = nodes.join(graph.select("node", least.alias("least")), "node", "left").select(
+        "node", "vector", F.coalesce("least", F.lit(float("-inf"))).cast("float").alias("least"))
+
+    def meet(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        hosts, node, vectors = batch.column("host").to_numpy(), batch.column("node").to_numpy(), matrix(batch.column("vector"))
+        starts = first_of_each(hosts)
+        sizes = np.diff(np.append(starts, len(hosts)))
+        group = np.repeat(np.arange(len(starts)), sizes)
+        seat = np.arange(len(hosts)) - starts[group]
+        table = np.zeros((len(starts), sizes.max(), vectors.shape[1]), np.float32)
+        names = np.zeros(table.shape[:2], np.int64)
+        least = np.full(table.shape[:2], np.inf, np.float32)
+        table[group, seat], names[group, seat], least[group, seat] = vectors, node, batch.column("least").to_numpy()
+        products = table @ table.transpose(0, 2, 1)
+        taken = np.arange(sizes.max()) < sizes[:, None]
+        at, one, other = np.nonzero((products > least[:, :, None]) & taken[:, None, :] & ~np.eye(sizes.max(), dtype=bool))
+        # Partners of the same node from all hosts of the batch travel in one list.
+        gained = names[at, one]
+        order = np.argsort(gained, kind="stable")
+        heads = first_of_each(gained[order])
+        at, one, other = at[order], one[order], other[order]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(gained[order][heads]), lists(names[at, other], heads), lists(products[at, one, other], heads),
+            lists(np.ones(order.size, bool), heads)], ["node", "near", "score", "fresh"])
+
+    met = by_key(members.select("host", "node").join(known, "node"), "host", meet, LISTS)
+    old = graph.withColumn("fresh", F.transform("near", lambda _: F.lit(False)))
+    return best_edges(old.select("node", "near", "score", "fresh").union(met), count)
 
 
 def inner_product(a: Column, b: Column) -> Column:
@@ -186,52 +271,124 @@ def inner_product(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
-def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, width: int) -> DataFrame:
-    """Greedy search: (query, node, score) of the ``width`` best nodes found for each query.
+def score_in_parts(asked: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
+    """``query``, ``near`` and ``score`` for the nodes in ``near`` of each row of ``asked``.
 
-    Starts from the query's own place in the graph. In every round the best nodes that have
-    not been asked yet show their neighbours, until there are none.
+    ``asked`` has the query's vector as ``wanted``. Every part of the nodes reads its own vectors
+    first and keeps them; the queries then stream past.
     """
-    beam = stage(graph.join(queries, "node").select(
-        F.col("node").alias("query"), F.col("near").alias("node"), F.col("score").cast("double").alias("score"),
-        F.lit(False).alias("asked")), "beam")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    vectors = nodes.select("node", "vector")
-    while not beam.where(~F.col("asked")).isEmpty():
-        asked = beam.where(~F.col("asked")).select("query", "node").join(graph.select("node", "near"), "node")
-        shown = asked.select("query", F.col("near").alias("node")).where("query != node").distinct()
-        new = shown.join(beam.select("query", "node"), ["query", "node"], "left_anti")
-        scored = new.join(vectors, "node").join(
-            vectors.select(F.col("node").alias("query"), F.col("vector").alias("wanted")), "query").select(
-            "query", "node", inner_product(F.col("wanted"), F.col("vector")).alias("score"), F.lit(False).alias("asked"))
-        beam = stage(beam.withColumn("asked", F.lit(True)).union(scored).withColumn(
-            "place", F.row_number().over(best)).where(F.col("place") <= width).drop("place"), "beam")
-    return beam.select("query", "node", "score")
-
-
-def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 20, degree: int = 32, trees: int = 10,
-                       leaf_size: int = 4096, settled: float = 0.001, width: int = 256, sample_rows: int = 20_000,
-                       seed: int = 3) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest other vectors found.
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (query, near) in enumerate(zip(batch.column("query").to_pylist(), batch.column("near"), strict=True)):
+                ids = near.values.to_numpy()
+                order = np.argsort(home := ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(parts), kind="stable")
+                heads = first_of_each(home[order])
+                if heads.size:
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(home[order][heads].astype(np.int64)), pa.array([query] * heads.size, pa.int64()),
+                        lists(ids[order], heads), batch.column("wanted").take(pa.array([i] * heads.size))], ["part", "query", "near", "vector"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("node").to_numpy()
+            yield pa.RecordBatch.from_arrays([
+                pa.array((ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(parts)).astype(np.int64)),
+                pa.nulls(ids.size, pa.int64()), lists(ids, np.arange(ids.size)), batch.column("vector")], ["part", "query", "near", "vector"])
 
-    Nearness is the inner product in double precision, ties go to the smaller vec_id. Equal
-    vectors share one node of the graph, however many there are; each still counts as a
-    neighbour of its own. The graph is done when a step renews at most the share ``settled``
-    of its edges. See :func:`usable_vectors` for rows that take no part.
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, ids, vectors, index = None, [], [], None
+        for batch in batches:
+            found = []
+            where, queries = batch.column("part").to_numpy(), batch.column("query")
+            changes = np.flatnonzero(np.append(True, (where[1:] != where[:-1]))) if batch.num_rows else []
+            for first, last in zip(changes, np.append(changes[1:], batch.num_rows).astype(int), strict=True):
+                if where[first] != part:
+                    part, ids, vectors, index = where[first], [], [], None
+                own = queries.slice(first, last - first).null_count
+                rows = batch.slice(first, last - first)
+                if own:
+                    ids.append(rows.column("near").slice(0, own).flatten().to_numpy())
+                    vectors.append(matrix(rows.column("vector").slice(0, own)))
+                if own == rows.num_rows:
+                    continue
+                if index is None:
+                    order = np.argsort(names := np.concatenate(ids))
+                    index = names[order], np.concatenate(vectors)[order]
+                asking = rows.slice(own)
+                near, offsets = asking.column("near").flatten().to_numpy(), np.diff(asking.column("near").offsets.to_numpy())
+                ends, wanted = np.cumsum(offsets), matrix(asking.column("vector"))
+                places = np.searchsorted(index[0], near)
+                for query, a, b, vector in zip(asking.column("query").to_pylist(), ends - offsets, ends, wanted, strict=True):
+                    found.append((query, near[a:b], index[1][places[a:b]] @ vector))
+            if found:
+                heads = np.cumsum([0, *(len(ids) for _, ids, _ in found[:-1])])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([query for query, _, _ in found], pa.int64()), lists(np.concatenate([ids for _, ids, _ in found]), heads),
+                    lists(np.concatenate([scores for *_, scores in found]), heads)], ["query", "near", "score"])
+
+    schema = "part long, query long, near array<long>, vector array<float>"
+    rows = nodes.select("node", "vector").mapInArrow(place, schema).union(asked.select("query", "near", "wanted").mapInArrow(spread, schema))
+    return rows.repartition("part").sortWithinPartitions("part", F.asc_nulls_first("query")).mapInArrow(
+        score, "query long, near array<long>, score array<float>")
+
+
+def walk(graph: DataFrame, nodes: DataFrame, total: int, queries: DataFrame, width: int, opened: int) -> DataFrame:
+    """Greedy search: ``query`` with the ``width`` best nodes found in ``near`` and their ``score``.
+
+    Starts from the query's own place in the graph. In every round the ``opened`` best nodes
+    that have not been asked yet show their neighbours, until none is left.
     """
-    vectors = usable_vectors(table)
+    parts = max(nodes.sparkSession.sparkContext.defaultParallelism, -(-total // PART_ROWS))
+    wanted = queries.join(nodes, "node").select(F.col("node").alias("query"), F.col("vector").alias("wanted"))
+    beam = stage(graph.join(queries, "node").select(
+        F.col("node").alias("query"), "near", "score", F.transform("near", lambda _: F.lit(True)).alias("fresh")), "beam")
+
+    def unknown(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Nodes shown to a query that it does not know yet."""
+        query = np.repeat(batch.column("query").to_numpy(), sizes := np.diff(batch.column("near").offsets.to_numpy()))
+        near, known = batch.column("near").flatten().to_numpy(), np.repeat(batch.column("known").to_numpy(zero_copy_only=False), sizes)
+        order = np.lexsort((~known, near, query))
+        new = np.append(True, (query[order][1:] != query[order][:-1]) | (near[order][1:] != near[order][:-1]))[:order.size]
+        kept = order[new & ~known[order] & (near[order] != query[order])]
+        heads = first_of_each(query[kept])
+        yield pa.RecordBatch.from_arrays([pa.array(query[kept][heads]), lists(near[kept], heads)], ["query", "near"])
+
+    while not beam.where(F.exists("fresh", lambda x: x)).isEmpty():
+        best_fresh = F.slice(F.filter(F.arrays_zip("near", "fresh"), lambda x: x["fresh"]), 1, opened)["near"]
+        beam = beam.withColumn("opened", best_fresh)
+        asked = beam.select("query", F.explode("opened").alias("node"))
+        shown = asked.join(graph.select("node", "near"), "node").select("query", "near", F.lit(False).alias("known"))
+        new = by_key(shown.union(beam.select("query", "near", F.lit(True))), "query", unknown, "query long, near array<long>")
+        scored = score_in_parts(new.join(wanted, "query"), nodes, parts)
+        # An asked node is no longer fresh, also where a new list has it again.
+        left = F.transform(F.arrays_zip("near", "fresh"), lambda x: x["fresh"] & ~F.array_contains("opened", x["near"]))
+        merged = beam.select(F.col("query").alias("node"), "near", "score", left.alias("fresh")).union(
+            scored.select("query", "near", "score", F.transform("near", lambda _: F.lit(True))))
+        beam = stage(best_edges(merged, width).withColumnRenamed("node", "query"), "beam")
+    return beam.select("query", "near", "score")
+
+
+def neighbours_of_one_length(vectors: DataFrame, is_query: Column, count: int, degree: int, trees: int, leaf_size: int,
+                             settled: float, width: int, opened: int, sample_rows: int, seed: int) -> DataFrame:
     first = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"))
     placed = stage(vectors.join(first, "vector").select("vec_id", "node", "vector"), "placed_vectors")
     nodes = placed.where("vec_id = node").select("node", F.col("vector").cast("array<float>").alias("vector"))
-    first = first_edges(nodes, degree, trees, leaf_size, sample_rows, seed).withColumn("fresh", F.lit(True))
-    graph = stage(best_edges(first, degree), "neighbour_graph")
-    while graph.where("fresh").count() > settled * graph.count():
+    total = nodes.count()
+    graph = stage(best_edges(first_edges(nodes, total, degree, trees, leaf_size, sample_rows, seed), degree), "neighbour_graph")
+    while True:
+        edges, fresh = graph.agg(F.sum(F.size("near")), F.sum(F.size(F.filter("fresh", lambda x: x)))).first()
+        if not edges or fresh <= settled * edges:
+            break
         graph = stage(descend(graph, nodes, degree, degree // 2), "neighbour_graph")
 
     queries = placed.where(is_query)
     asked = queries.select("node").distinct()
-    found = walk(graph, nodes, asked, width).select("query", "node").union(
-        asked.select(F.col("node").alias("query"), "node"))
+    beam = walk(graph, nodes, total, asked, width, opened)
+    # Scores so far are in single precision: all that may be among the best in double precision go on.
+    limit = F.when(F.size("score") >= count, F.sort_array("score", asc=False)[count - 1] - ROUNDING * F.greatest(
+        F.abs(F.array_max("score")), F.abs(F.array_min("score")))).otherwise(float("-inf"))
+    found = beam.select("query", limit.alias("limit"), F.inline(F.arrays_zip("near", "score"))).where("score >= limit").select(
+        "query", F.col("near").alias("node")).union(asked.select(F.col("node").alias("query"), "node"))
     copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     members = placed.withColumn("copy", copy).where(F.col("copy") <= count + 1).select("node", "vec_id", "vector")
     asking = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
@@ -241,6 +398,24 @@ def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 20, degr
         "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
+def nearest_neighbours(table: DataFrame, is_query: Column, count: int = 20, degree: int = 48, trees: int = 8,
+                       leaf_size: int = 2048, settled: float = 0.01, width: int = 512, opened: int = 128,
+                       sample_rows: int = 20_000, seed: int = 3) -> DataFrame:
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest other vectors found.
+
+    Nearness is the inner product in double precision, ties go to the smaller vec_id. Equal
+    vectors share one node of the graph, however many there are; each still counts as a
+    neighbour of its own. The graph is done when a step renews at most the share ``settled``
+    of its edges. Vectors are only compared with others of their length, each length in a graph
+    of its own. See :func:`usable_vectors` for rows that take no part.
+    """
+    vectors = usable_vectors(table)
+    lengths = sorted(row[0] for row in vectors.select(F.size("vector")).distinct().collect()) or [0]
+    return reduce(DataFrame.union, [neighbours_of_one_length(
+        vectors.where(F.size("vector") == length), is_query, count, degree, trees, leaf_size, settled, width, opened, sample_rows, seed)
+        for length in lengths])
+
+
 def nearest_neighbours_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     return nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)

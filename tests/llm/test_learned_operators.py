@@ -69,6 +69,14 @@ def test_neighbours_beyond_the_leaves(spark):
     assert len(best & set(zip(found["query_id"], found["vec_id"], strict=True))) > 0.98 * len(best)
 
 
+def test_each_length_is_searched_among_its_own(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 1.0]), (3, [5.0]), (4, [-2.0]), (5, [])]
+    table = spark.createDataFrame([(i, vector, "x") for i, vector in rows], "vec_id long, embedding array<float>, node string")
+    found = nearest_neighbours(table, F.lit(True), count=3).collect()
+    assert sorted((row["query_id"], row["rank"], row["vec_id"], row["score"]) for row in found) == [
+        (0, 1, 2, 3.0), (0, 2, 1, 2.0), (1, 1, 2, 6.0), (1, 2, 0, 2.0), (2, 1, 1, 6.0), (2, 2, 0, 3.0), (3, 1, 4, -10.0), (4, 1, 3, -10.0)]
+
+
 def test_a_large_leaf_is_split_by_place_not_by_row():
     """Two far groups whose rows alternate: each ends in parts of its own."""
     side = np.arange(200) % 2
