@@ -7,8 +7,9 @@ the best vectors found so far show their own neighbours, until the best ones hav
 asked. Vectors meet through Spark joins, never all against all; a leaf holds a bounded
 number of them, however large the table is.
 
-Lists of neighbours travel as one row each. A vector found by a query is scored where it
-lies, so a query's vector travels to each part of the table once a round, not once a pair.
+Vectors and lists of neighbours travel as the bytes of their arrays, which Spark moves without
+looking at the elements. A vector found by a query is scored where it lies, so a query's
+vector travels to each part of the table once a round, not once a pair.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from cohort_lake.llm.common import read_table, stage
 
-LISTS = "node long, near array<long>, score array<float>, fresh array<boolean>"
+# Lists of one node's neighbours, best first: their ids, scores, and whether they are new.
+LISTS = "node long, near binary, score binary, fresh binary"
 LEVELS_AT_ONCE = 12
 PART_ROWS = 200_000
 ROUNDING = 1e-4  # more than single precision can move a score, relative to the longest vectors
@@ -41,13 +43,35 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     return stage(good.groupBy("vec_id").agg(F.min("embedding").alias("vector")), "vectors")
 
 
-def matrix(column: pa.ListArray) -> np.ndarray:
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """Stretches of an array that begin at ``starts``, as bytes."""
+    offsets = np.append(starts, len(values)).astype(np.int32) * values.itemsize
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.BinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows, one after the other, and how many each row has."""
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(0, np.int64)
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    raw = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return raw.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def matrix(column: pa.BinaryArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
+    return unpacked(column, np.float32)[0].reshape(len(column), -1)
+
 
+def pack_vectors(vectors: DataFrame) -> DataFrame:
+    """``node`` and its ``vector`` in single precision."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float32)
+            starts = np.arange(batch.num_rows) * (values.size // max(batch.num_rows, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), packed(values, starts)], ["node", "vector"])
 
-def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+    return vectors.select("node", "vector").mapInArrow(pack, "node long, vector binary")
 
 
 def first_of_each(ordered: np.ndarray) -> np.ndarray:
@@ -125,8 +149,8 @@ def best_partners(nodes: np.ndarray, vectors: np.ndarray, count: int) -> pa.Reco
     best = np.argpartition(-products, max(count - 1, 0), axis=1)[:, :count]
     starts = np.arange(len(nodes)) * count
     return pa.RecordBatch.from_arrays([
-        pa.array(nodes), lists(nodes[best].ravel(), starts), lists(np.take_along_axis(products, best, axis=1).ravel(), starts),
-        lists(np.ones(best.size, bool), starts)], ["node", "near", "score", "fresh"])
+        pa.array(nodes), packed(nodes[best].ravel(), starts), packed(np.take_along_axis(products, best, axis=1).ravel(), starts),
+        packed(np.ones(best.size, bool), starts)], ["node", "near", "score", "fresh"])
 
 
 def best_edges(found: DataFrame, count: int) -> DataFrame:
@@ -135,8 +159,9 @@ def best_edges(found: DataFrame, count: int) -> DataFrame:
     An edge is ``fresh`` if no older list has it.
     """
     def merge(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        node = np.repeat(batch.column("node").to_numpy(), np.diff(batch.column("near").offsets.to_numpy()))
-        near, score, fresh = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("near", "score", "fresh"))
+        near, sizes = unpacked(batch.column("near"), np.int64)
+        score, fresh = unpacked(batch.column("score"), np.float32)[0], unpacked(batch.column("fresh"), bool)[0]
+        node = np.repeat(batch.column("node").to_numpy(), sizes)
         order = np.lexsort((-score, near, node))
         new = np.append(True, (node[order][1:] != node[order][:-1]) | (near[order][1:] != near[order][:-1]))[:order.size]
         starts = np.flatnonzero(new)
@@ -149,7 +174,7 @@ def best_edges(found: DataFrame, count: int) -> DataFrame:
         order, fresh_all = order[place < count], fresh_all[place < count]
         heads = first_of_each(node[order])
         yield pa.RecordBatch.from_arrays([
-            pa.array(node[order][heads]), lists(near[order], heads), lists(score[order], heads), lists(fresh_all, heads)],
+            pa.array(node[order][heads]), packed(near[order], heads), packed(score[order], heads), packed(fresh_all, heads)],
             ["node", "near", "score", "fresh"])
 
     return by_key(found, "node", merge, LISTS)
@@ -164,11 +189,11 @@ def deal_to_leaves(nodes: DataFrame, total: int, trees: int, leaf_size: int, sam
     levels = math.ceil(math.log2(max(total / leaf_size, 1)))
     share = min(1.0, sample_rows / max(total, 1))
     chosen = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toArrow()
-    sample = matrix(pa.chunked_array(chosen["vector"]).combine_chunks()) if chosen.num_rows else np.zeros((0, 1), np.float32)
+    sample = np.concatenate([matrix(chunk) for chunk in chosen["vector"].chunks]) if chosen.num_rows else np.zeros((0, 1), np.float32)
     depth = min(levels, LEVELS_AT_ONCE, max(len(sample) // 4, 1).bit_length() - 1)
     trees = trees if levels else 1
     grown = [grow_tree(sample, depth, np.random.default_rng([seed, tree])) if depth else None for tree in range(trees)]
-    schema = "leaf long, node long, vector array<float>"
+    schema = "leaf long, node long, vector binary"
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,21 +247,46 @@ def first_edges(nodes: DataFrame, total: int, count: int, trees: int, leaf_size:
     return by_key(deal_to_leaves(nodes, total, trees, leaf_size, sample_rows, seed), "leaf", pair, LISTS, "node")
 
 
+def same_for_all(near: str, fresh: bool) -> Column:
+    """The ``fresh`` list for a list of neighbours that are all new, or all old."""
+    return F.unhex(F.repeat(F.lit("01" if fresh else "00"), F.floor(F.length(near) / 8).cast("int")))
+
+
+def count_fresh(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges, and of those that are new."""
+    marks = F.hex("fresh")
+    return edges.agg(F.coalesce(F.sum(F.length("fresh")), F.lit(0)),
+                     F.coalesce(F.sum(F.length(F.replace(marks, F.lit("0"), F.lit("")))), F.lit(0))).first()
+
+
 def descend(graph: DataFrame, nodes: DataFrame, count: int, meeting: int) -> DataFrame:
     """One NN-descent step: the neighbours of each node, in both directions, meet each other.
 
     ``meeting`` bounds how many of the best neighbours come from either direction. Where none
     of them is fresh, they have met before and do not meet again.
     """
-    ahead = graph.select("node", F.inline(F.slice(F.arrays_zip("near", "score", "fresh"), 1, meeting)))
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, sizes = unpacked(batch.column("near"), np.int64)
+            chosen = np.arange(near.size) - np.repeat(np.cumsum(sizes) - sizes, sizes) < meeting
+            columns = [np.repeat(batch.column("node").to_numpy(), sizes), near, unpacked(batch.column("score"), np.float32)[0],
+                       unpacked(batch.column("fresh"), bool)[0]]
+            yield pa.RecordBatch.from_arrays([pa.array(column[chosen]) for column in columns], ["node", "near", "score", "fresh"])
+
+    def last_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only partners better than the last one of a full list can enter it."""
+        for batch in batches:
+            score, sizes = unpacked(batch.column("score"), np.float32)
+            least = np.where(sizes >= count, score[np.cumsum(sizes) - 1], -np.inf).astype(np.float32) if score.size else np.full(sizes.size, -np.inf, np.float32)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(least)], ["node", "least"])
+
+    ahead = graph.mapInArrow(nearest, "node long, near long, score float, fresh boolean")
     closest = Window.partitionBy("near").orderBy(F.desc("score"), "node")
     back = ahead.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= meeting)
     members = ahead.select(F.col("node").alias("host"), F.col("near").alias("node"), "fresh").union(
         back.select("near", "node", "fresh")).repartition("host").groupBy("host", "node").agg(F.max("fresh").alias("fresh"))
     members = members.withColumn("fresh", F.max("fresh").over(Window.partitionBy("host"))).where("fresh")
-    # Only partners better than the last one of a full list can enter it.
-    least = F.when(F.size("score") >= count, F.array_min("score")).otherwise(float("-inf")).cast("float")
-    known = nodes.join(graph.select("node", least.alias("least")), "node", "left").select(
+    known = nodes.join(graph.mapInArrow(last_scores, "node long, least float"), "node", "left").select(
         "node", "vector", F.coalesce("least", F.lit(float("-inf"))).cast("float").alias("least"))
 
     def meet(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -258,12 +308,11 @@ def descend(graph: DataFrame, nodes: DataFrame, count: int, meeting: int) -> Dat
         heads = first_of_each(gained[order])
         at, one, other = at[order], one[order], other[order]
         yield pa.RecordBatch.from_arrays([
-            pa.array(gained[order][heads]), lists(names[at, other], heads), lists(products[at, one, other], heads),
-            lists(np.ones(order.size, bool), heads)], ["node", "near", "score", "fresh"])
+            pa.array(gained[order][heads]), packed(names[at, other], heads), packed(products[at, one, other], heads),
+            packed(np.ones(order.size, bool), heads)], ["node", "near", "score", "fresh"])
 
     met = by_key(members.select("host", "node").join(known, "node"), "host", meet, LISTS)
-    old = graph.withColumn("fresh", F.transform("near", lambda _: F.lit(False)))
-    return best_edges(old.select("node", "near", "score", "fresh").union(met), count)
+    return best_edges(graph.select("node", "near", "score", same_for_all("near", False).alias("fresh")).union(met), count)
 
 
 def inner_product(a: Column, b: Column) -> Column:
@@ -279,21 +328,21 @@ def score_in_parts(asked: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (query, near) in enumerate(zip(batch.column("query").to_pylist(), batch.column("near"), strict=True)):
-                ids = near.values.to_numpy()
+            for i, (query, near) in enumerate(zip(batch.column("query").to_pylist(), batch.column("near").to_pylist(), strict=True)):
+                ids = np.frombuffer(near, np.int64)
                 order = np.argsort(home := ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(parts), kind="stable")
                 heads = first_of_each(home[order])
                 if heads.size:
                     yield pa.RecordBatch.from_arrays([
                         pa.array(home[order][heads].astype(np.int64)), pa.array([query] * heads.size, pa.int64()),
-                        lists(ids[order], heads), batch.column("wanted").take(pa.array([i] * heads.size))], ["part", "query", "near", "vector"])
+                        packed(ids[order], heads), batch.column("wanted").take(pa.array([i] * heads.size))], ["part", "query", "near", "vector"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("node").to_numpy()
             yield pa.RecordBatch.from_arrays([
                 pa.array((ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) % np.uint64(parts)).astype(np.int64)),
-                pa.nulls(ids.size, pa.int64()), lists(ids, np.arange(ids.size)), batch.column("vector")], ["part", "query", "near", "vector"])
+                pa.nulls(ids.size, pa.int64()), packed(ids, np.arange(ids.size)), batch.column("vector")], ["part", "query", "near", "vector"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, ids, vectors, index = None, [], [], None
@@ -307,7 +356,7 @@ def score_in_parts(asked: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
                 own = queries.slice(first, last - first).null_count
                 rows = batch.slice(first, last - first)
                 if own:
-                    ids.append(rows.column("near").slice(0, own).flatten().to_numpy())
+                    ids.append(unpacked(rows.column("near").slice(0, own), np.int64)[0])
                     vectors.append(matrix(rows.column("vector").slice(0, own)))
                 if own == rows.num_rows:
                     continue
@@ -315,80 +364,103 @@ def score_in_parts(asked: DataFrame, nodes: DataFrame, parts: int) -> DataFrame:
                     order = np.argsort(names := np.concatenate(ids))
                     index = names[order], np.concatenate(vectors)[order]
                 asking = rows.slice(own)
-                near, offsets = asking.column("near").flatten().to_numpy(), np.diff(asking.column("near").offsets.to_numpy())
-                ends, wanted = np.cumsum(offsets), matrix(asking.column("vector"))
+                near, sizes = unpacked(asking.column("near"), np.int64)
+                ends, wanted = np.cumsum(sizes), matrix(asking.column("vector"))
                 places = np.searchsorted(index[0], near)
-                for query, a, b, vector in zip(asking.column("query").to_pylist(), ends - offsets, ends, wanted, strict=True):
+                for query, a, b, vector in zip(asking.column("query").to_pylist(), ends - sizes, ends, wanted, strict=True):
                     found.append((query, near[a:b], index[1][places[a:b]] @ vector))
             if found:
                 heads = np.cumsum([0, *(len(ids) for _, ids, _ in found[:-1])])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([query for query, _, _ in found], pa.int64()), lists(np.concatenate([ids for _, ids, _ in found]), heads),
-                    lists(np.concatenate([scores for *_, scores in found]), heads)], ["query", "near", "score"])
+                    pa.array([query for query, _, _ in found], pa.int64()), packed(np.concatenate([ids for _, ids, _ in found]), heads),
+                    packed(np.concatenate([scores for *_, scores in found]), heads)], ["query", "near", "score"])
 
-    schema = "part long, query long, near array<long>, vector array<float>"
+    schema = "part long, query long, near binary, vector binary"
     rows = nodes.select("node", "vector").mapInArrow(place, schema).union(asked.select("query", "near", "wanted").mapInArrow(spread, schema))
     return rows.repartition("part").sortWithinPartitions("part", F.asc_nulls_first("query")).mapInArrow(
-        score, "query long, near array<long>, score array<float>")
+        score, "query long, near binary, score binary")
 
 
-def walk(graph: DataFrame, nodes: DataFrame, total: int, queries: DataFrame, width: int, opened: int) -> DataFrame:
-    """Greedy search: ``query`` with the ``width`` best nodes found in ``near`` and their ``score``.
+def walk(graph: DataFrame, nodes: DataFrame, total: int, queries: DataFrame, width: int, opened: int, settled: float) -> DataFrame:
+    """Greedy search: lists of the ``width`` best nodes found for each query, as ``node``.
 
     Starts from the query's own place in the graph. In every round the ``opened`` best nodes
-    that have not been asked yet show their neighbours, until none is left.
+    that have not been asked yet show their neighbours, until at most the share ``settled`` of
+    all nodes found is left.
     """
     parts = max(nodes.sparkSession.sparkContext.defaultParallelism, -(-total // PART_ROWS))
     wanted = queries.join(nodes, "node").select(F.col("node").alias("query"), F.col("vector").alias("wanted"))
-    beam = stage(graph.join(queries, "node").select(
-        F.col("node").alias("query"), "near", "score", F.transform("near", lambda _: F.lit(True)).alias("fresh")), "beam")
+    beam = stage(graph.join(queries, "node").select("node", "near", "score", same_for_all("near", True).alias("fresh")), "beam")
+
+    def best_fresh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, sizes = unpacked(batch.column("near"), np.int64)
+            chosen = np.flatnonzero(to_open(unpacked(batch.column("fresh"), bool)[0], sizes))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("node").to_numpy(), sizes)[chosen]), pa.array(near[chosen])],
+                                             ["query", "node"])
+
+    def to_open(fresh: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        before = np.cumsum(fresh) - fresh
+        return fresh & (before - np.repeat(before[np.minimum(np.cumsum(sizes) - sizes, max(fresh.size - 1, 0))], sizes) < opened)
+
+    def mark_asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fresh, sizes = unpacked(batch.column("fresh"), bool)
+            left = packed(fresh & ~to_open(fresh, sizes), np.cumsum(sizes) - sizes)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "near", "score")), left], ["node", "near", "score", "fresh"])
 
     def unknown(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Nodes shown to a query that it does not know yet."""
-        query = np.repeat(batch.column("query").to_numpy(), sizes := np.diff(batch.column("near").offsets.to_numpy()))
-        near, known = batch.column("near").flatten().to_numpy(), np.repeat(batch.column("known").to_numpy(zero_copy_only=False), sizes)
+        near, sizes = unpacked(batch.column("near"), np.int64)
+        query, known = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False), sizes) for c in ("query", "known"))
         order = np.lexsort((~known, near, query))
         new = np.append(True, (query[order][1:] != query[order][:-1]) | (near[order][1:] != near[order][:-1]))[:order.size]
         kept = order[new & ~known[order] & (near[order] != query[order])]
         heads = first_of_each(query[kept])
-        yield pa.RecordBatch.from_arrays([pa.array(query[kept][heads]), lists(near[kept], heads)], ["query", "near"])
-
-    while not beam.where(F.exists("fresh", lambda x: x)).isEmpty():
-        best_fresh = F.slice(F.filter(F.arrays_zip("near", "fresh"), lambda x: x["fresh"]), 1, opened)["near"]
-        beam = beam.withColumn("opened", best_fresh)
-        asked = beam.select("query", F.explode("opened").alias("node"))
-        shown = asked.join(graph.select("node", "near"), "node").select("query", "near", F.lit(False).alias("known"))
-        new = by_key(shown.union(beam.select("query", "near", F.lit(True))), "query", unknown, "query long, near array<long>")
+        yield pa.RecordBatch.from_arrays([pa.array(query[kept][heads]), packed(near[kept], heads)], ["query", "near"])
+
+    while True:
+        found, left = count_fresh(beam)
+        if left <= settled * found:
+            return beam
+        shown = beam.mapInArrow(best_fresh, "query long, node long").join(graph.select("node", "near"), "node").select(
+            "query", "near", F.lit(False).alias("known"))
+        new = by_key(shown.union(beam.select("node", "near", F.lit(True))), "query", unknown, "query long, near binary")
         scored = score_in_parts(new.join(wanted, "query"), nodes, parts)
-        # An asked node is no longer fresh, also where a new list has it again.
-        left = F.transform(F.arrays_zip("near", "fresh"), lambda x: x["fresh"] & ~F.array_contains("opened", x["near"]))
-        merged = beam.select(F.col("query").alias("node"), "near", "score", left.alias("fresh")).union(
-            scored.select("query", "near", "score", F.transform("near", lambda _: F.lit(True))))
-        beam = stage(best_edges(merged, width).withColumnRenamed("node", "query"), "beam")
-    return beam.select("query", "near", "score")
+        beam = stage(best_edges(beam.mapInArrow(mark_asked, LISTS).union(
+            scored.select("query", "near", "score", same_for_all("near", True))), width), "beam")
 
 
 def neighbours_of_one_length(vectors: DataFrame, is_query: Column, count: int, degree: int, trees: int, leaf_size: int,
                              settled: float, width: int, opened: int, sample_rows: int, seed: int) -> DataFrame:
     first = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"))
     placed = stage(vectors.join(first, "vector").select("vec_id", "node", "vector"), "placed_vectors")
-    nodes = placed.where("vec_id = node").select("node", F.col("vector").cast("array<float>").alias("vector"))
+    nodes = stage(pack_vectors(placed.where("vec_id = node")), "packed_vectors")
     total = nodes.count()
     graph = stage(best_edges(first_edges(nodes, total, degree, trees, leaf_size, sample_rows, seed), degree), "neighbour_graph")
     while True:
-        edges, fresh = graph.agg(F.sum(F.size("near")), F.sum(F.size(F.filter("fresh", lambda x: x)))).first()
-        if not edges or fresh <= settled * edges:
+        edges, fresh = count_fresh(graph)
+        if fresh <= settled * edges:
             break
         graph = stage(descend(graph, nodes, degree, degree // 2), "neighbour_graph")
 
     queries = placed.where(is_query)
     asked = queries.select("node").distinct()
-    beam = walk(graph, nodes, total, asked, width, opened)
-    # Scores so far are in single precision: all that may be among the best in double precision go on.
-    limit = F.when(F.size("score") >= count, F.sort_array("score", asc=False)[count - 1] - ROUNDING * F.greatest(
-        F.abs(F.array_max("score")), F.abs(F.array_min("score")))).otherwise(float("-inf"))
-    found = beam.select("query", limit.alias("limit"), F.inline(F.arrays_zip("near", "score"))).where("score >= limit").select(
-        "query", F.col("near").alias("node")).union(asked.select(F.col("node").alias("query"), "node"))
+
+    def close_to_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores so far are in single precision: all that may be among the best in double precision go on."""
+        for batch in batches:
+            near, sizes = unpacked(batch.column("near"), np.int64)
+            score, ends = unpacked(batch.column("score"), np.float32)[0], np.cumsum(sizes)
+            if near.size:
+                last = score[np.minimum(ends - sizes + count, ends) - 1]
+                largest = np.maximum.reduceat(np.abs(score), ends - sizes)
+                chosen = score >= np.repeat(last - ROUNDING * largest, sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("node").to_numpy(), sizes)[chosen]), pa.array(near[chosen])],
+                                                 ["query", "node"])
+
+    found = walk(graph, nodes, total, asked, width, opened, settled / 10).mapInArrow(close_to_best, "query long, node long").union(
+        asked.select(F.col("node").alias("query"), "node"))
     copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     members = placed.withColumn("copy", copy).where(F.col("copy") <= count + 1).select("node", "vec_id", "vector")
     asking = queries.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
