@@ -104,10 +104,15 @@ def load_audit_state(audit: DataFrame) -> DataFrame:
         .orderBy(F.col("started_at").desc()))
 
 
-def exclude_failed_loads(df: DataFrame, audit: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose load is not recorded as failed (unknown loads are kept)."""
-    failed = audit.filter(F.col("status") == STATUS_FAILED).select("load_id").distinct()
-    return df.join(failed, "load_id", "left_anti").select(*df.columns)
+def exclude_failed_loads(df: DataFrame, audit: DataFrame, *order: str) -> DataFrame:
+    """Rows of ``df`` whose load did not fail in the end (unknown loads are kept).
+
+    A load may have several events; the latest by ``order`` counts, by default the one that started
+    last and, of that attempt, the closing one. A load that failed and was repaired keeps its rows.
+    """
+    latest = F.struct(*(order or ("started_at", F.col("finished_at").isNotNull(), "finished_at")))
+    state = audit.groupBy("load_id").agg(F.max_by("status", latest).alias("status"))
+    return df.join(state.where(F.col("status") == STATUS_FAILED), "load_id", "left_anti").select(*df.columns)
 
 
 def load_health(audit: DataFrame, bronze: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,24 +2,29 @@
 
 Each loader is one Spark job per output table plus small audit writes. Loads
 are idempotent: call files whose sample is already present are skipped unless
-``force`` is set, and a file that is loaded again replaces only its own rows.
+``force`` is set, and a source that is loaded again replaces exactly the rows it
+brought before.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohort_lake.sources.audit import LoadAudit, deterministic_load_id, utc_now
+from cohort_lake.session import setting
+from cohort_lake.sources.audit import (STATUS_FAILED, STATUS_RUNNING, STATUS_SUCCESS, STATUS_SUCCESS_WITH_ERRORS,
+                                       LoadAudit, deterministic_load_id, utc_now)
 from cohort_lake.sources.bronze import read_table, table_path
 from cohort_lake.sources.reference import annotation_lines_to_rows, gff3_lines_to_genes
-from cohort_lake.sources.sinks import FileSystem, stamp_audit, write_parquet, write_partitioned
-from cohort_lake.sources.vcf import (CALL_COLUMNS, manifest_totals, pending_inputs,
+from cohort_lake.sources.sinks import (FileSystem, VersionedTable, run_together, stamp_audit, write_parquet,
+                                       write_partitioned)
+from cohort_lake.sources.vcf import (CALL_COLUMNS, manifest_totals, pending_inputs, read_text_lines,
                                      sample_manifest, vcf_lines_to_calls, vcf_rejects)
 
 log = logging.getLogger(__name__)
@@ -95,9 +100,11 @@ def read_sample_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated sample sheet with a header row; column names lower-cased.
 
     Columns are matched by (lower-cased) header name, so sheets that spell the
-    header ``Sample`` or ``Super_Pop`` load the same way.
+    header ``Sample`` or ``Super_Pop`` load the same way. Values stay as they are written,
+    with their blanks and quotes.
     """
-    raw = spark.read.option("header", True).option("sep", "\t").csv(path)
+    raw = (spark.read.option("header", True).option("sep", "\t").option("quote", "").option("emptyValue", "")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     lowered = raw.toDF(*[c.strip().lower() for c in raw.columns])
     return lowered.select(*[F.col(f.name).cast(f.dataType) for f in SAMPLE_SHEET_SCHEMA.fields])
 
@@ -108,14 +115,34 @@ def read_clinical_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
             .schema(CLINICAL_CSV_SCHEMAS[table]).csv(path))
 
 
+def load_source(rows: DataFrame, bronze_root: str, table: str, source_table: str, source_uri: str,
+                audit: LoadAudit | None = None) -> int:
+    """Write the rows of one source into its bronze table, in place of those it brought before.
+
+    The load id follows from the source's address. The audit row is open while the load runs, and
+    closed as failed if it breaks. Returns the rows now stored of the source.
+    """
+    spark, load_id = rows.sparkSession, deterministic_load_id(source_table, source_uri)
+    started = audit.start(load_id, source_table, source_uri) if audit else None
+    try:
+        write_partitioned(stamp_audit(rows, load_id, source_uri), table_path(bronze_root, table), "load_id")
+        stored = read_table(spark, bronze_root, table).where(F.col("load_id") == load_id).count()
+    except Exception as error:
+        if audit:
+            audit.finish(load_id, source_table, source_uri, started, None, None, str(error)[:1000])
+        raise
+    if audit:
+        audit.finish(load_id, source_table, source_uri, started, stored, 0)
+    return stored
+
+
 def ingest_clinical_csvs(spark: SparkSession, csv_dir: str, bronze_root: str,
                          audit: LoadAudit | None = None,
                          tables: Mapping[str, str] | None = None) -> DataFrame:
     """Load each present clinical CSV into its bronze Parquet table with audit columns.
 
     ``tables`` maps table names to file names (default ``<table>.csv``). A
-    missing file is skipped with a warning. The load id names the file, and a file
-    loaded again replaces the rows it brought before. Returns one row per loaded table
+    missing file is skipped with a warning. Returns one row per loaded table
     with the rows written, counted from the written files.
     """
     files = tables or {t: f"{t}.csv" for t in CLINICAL_CSV_SCHEMAS}
@@ -126,36 +153,48 @@ def ingest_clinical_csvs(spark: SparkSession, csv_dir: str, bronze_root: str,
         if not fs.exists(path):
             log.warning("clinical extract %s is missing; skipped", path)
             continue
-        load_id = deterministic_load_id("raw_" + table, path)
-        started = audit.start(load_id, "raw_" + table, path) if audit else None
-        out = f"{bronze_root.rstrip('/')}/{table}.parquet"
-        df = stamp_audit(read_clinical_csv(spark, path, table), load_id, path)
-        write_partitioned(df, out, "load_id")
-        n = read_table(spark, bronze_root, table).filter(F.col("load_id") == load_id).count()
-        if audit:
-            audit.finish(load_id, "raw_" + table, path, started, n, 0)
-        results.append((table, n))
+        results.append((table, load_source(read_clinical_csv(spark, path, table), bronze_root, table, "raw_" + table, path, audit)))
     schema = T.StructType([T.StructField("source_table", T.StringType()),
                            T.StructField("rows_loaded", T.LongType())])
     return spark.createDataFrame(results, schema)
 
 
-def load_reference_lines(spark: SparkSession, lines: DataFrame, kind: str, bronze_root: str,
+def load_sample_sheet(spark: SparkSession, path: str, bronze_root: str, audit: LoadAudit | None = None) -> int:
+    """Load a tab-separated sample sheet into the bronze table ``cohort_samples``."""
+    return load_source(read_sample_sheet(spark, path), bronze_root, "cohort_samples", "raw_samples", path, audit)
+
+
+def load_reference_lines(lines: DataFrame, kind: str, bronze_root: str,
                          source_uri: str, audit: LoadAudit | None = None) -> int:
     """Parse GFF3 (``kind='genes'``) or annotation VCF (``kind='annotations'``) lines
     into their bronze table with audit columns and one audit row."""
-    parsers = {"genes": ("gene_spans", "raw_genes", gff3_lines_to_genes),
-               "annotations": ("variant_annotations", "raw_annotations",
-                               annotation_lines_to_rows)}
-    table, source_table, parse = parsers[kind]
-    load_id = deterministic_load_id(source_table, source_uri)
-    started = audit.start(load_id, source_table, source_uri) if audit else None
-    out = f"{bronze_root.rstrip('/')}/{table}.parquet"
-    write_partitioned(stamp_audit(parse(lines), load_id, source_uri), out, "load_id")
-    n = read_table(spark, bronze_root, table).filter(F.col("load_id") == load_id).count()
-    if audit:
-        audit.finish(load_id, source_table, source_uri, started, n, 0)
-    return n
+    table, source_table, parse = {
+        "genes": ("gene_spans", "raw_genes", gff3_lines_to_genes),
+        "annotations": ("variant_annotations", "raw_annotations", annotation_lines_to_rows)}[kind]
+    return load_source(parse(lines), bronze_root, table, source_table, source_uri, audit)
+
+
+def load_all_sources(spark: SparkSession, landing: str, bronze_root: str, audit: LoadAudit, run_dir: str,
+                     force: bool = False) -> None:
+    """Load everything that lies in a landing folder.
+
+    It may hold ``calls`` (call files), ``samples.tsv``, ``genes.gff3``, ``annotations.vcf`` and the
+    clinical extracts as ``<table>.csv``. A missing source is skipped with a warning. Sources
+    other than call files are always loaded again, in place of their old rows.
+    """
+    fs, folder = FileSystem(spark, landing), landing.rstrip("/")
+    single = {
+        "samples.tsv": lambda path: load_sample_sheet(spark, path, bronze_root, audit),
+        "genes.gff3": lambda path: load_reference_lines(read_text_lines(spark, path), "genes", bronze_root, path, audit),
+        "annotations.vcf": lambda path: load_reference_lines(read_text_lines(spark, path), "annotations", bronze_root, path, audit),
+        "calls": lambda path: load_call_files(spark, read_text_lines(spark, path), bronze_root, audit, run_dir, force),
+    }
+    for name, load in single.items():
+        if fs.exists(f"{folder}/{name}"):
+            load(f"{folder}/{name}")
+        else:
+            log.warning("%s/%s is missing; skipped", folder, name)
+    ingest_clinical_csvs(spark, folder, bronze_root, audit)
 
 
 @dataclass
@@ -166,79 +205,120 @@ class CallLoadResult:
     rows_failed: int
 
 
+UNREADABLE = "no line starts with #CHROM"
+
+
+def number_deliveries(lines: DataFrame) -> DataFrame:
+    """Call-file lines with their ``source_uri``, ``delivery_no`` and ``load_id``.
+
+    Every delivery of a file is one load. Its id follows from the file's address and the number
+    of the delivery (0 where files are not numbered), so it is the same whenever it is loaded.
+    """
+    uri = F.col("source_uri") if "source_uri" in lines.columns else F.col("source_file")
+    number = F.col("delivery_no").cast("bigint") if "delivery_no" in lines.columns else F.lit(0).cast("bigint")
+    key = F.concat(F.lit("raw_calls|"), uri, F.when(number != 0, F.concat(F.lit("|"), number.cast("string"))).otherwise(""))
+    return lines.select("source_file", uri.alias("source_uri"), number.alias("delivery_no"), F.md5(key).alias("load_id"),
+                        "line_no", "line")
+
+
+def replace_file_rows(rows: DataFrame, path: str, files: DataFrame, loaded_at: dt.datetime, *partition_by: str) -> None:
+    """Write ``rows`` in place of everything that the table at ``path`` holds of ``files``.
+
+    The table is partitioned by ``partition_by``, with ``source_file`` last. Where a file has no rows
+    any more, those of earlier loads are still there; their folders are overwritten with an
+    empty table. There are only as many as files that lost all their rows.
+    """
+    spark = rows.sparkSession
+    write_partitioned(rows.withColumn("ingested_at", F.lit(loaded_at)), path, *partition_by)
+    if not FileSystem(spark, path).list_dirs(path):
+        return
+    with setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        table = spark.read.parquet(path)
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
+    old = table.where(F.col("ingested_at") != F.lit(loaded_at)).select("source_file", folder.alias("folder"))
+    emptied = [row["folder"] for row in old.join(files.select("source_file"), "source_file", "left_semi").select("folder").distinct().toLocalIterator()]
+    nothing = table.drop(*partition_by).limit(0)
+    run_together([lambda folder=folder: write_parquet(nothing, folder) for folder in emptied])
+
+
+def current_deliveries(loads: DataFrame, record: DataFrame | None) -> DataFrame:
+    """The delivery of each file whose rows count: the last readable one, unless ``record`` has a later one."""
+    last = loads.where("readable").groupBy("source_file").agg(F.max("delivery_no").alias("delivery_no"))
+    if record is not None:
+        newer = record.select("source_file", F.col("delivery_no").alias("recorded"))
+        last = last.join(newer, "source_file", "left").where("recorded is null or delivery_no >= recorded").drop("recorded")
+    return loads.join(last, ["source_file", "delivery_no"], "left_semi")
+
+
 def load_call_files(spark: SparkSession, lines: DataFrame, bronze_root: str, audit: LoadAudit,
                     run_dir: str, force: bool = False) -> CallLoadResult:
-    """Load raw call-file lines into the bronze call table, partitioned by sample.
-
-    Steps: pick pending files (samples without rows unless ``force``); open one
-    audit row per file; parse and write the calls with audit columns (dynamic
-    partition overwrite, so only the loaded files' rows change); append rejected
-    records with their reason to the dead-letter table; write the per-file
-    manifest with run totals as JSON; close every audit row with the file's
-    written and failed counts.
+    """Load raw call-file lines into the bronze call table, partitioned by sample and file.
+
+    ``lines`` may hold several deliveries of a file, told apart by ``delivery_no``. The last
+    readable one replaces all rows of the file, also if it brings none; a file without a
+    ``#CHROM`` line is unreadable, fails by itself and changes nothing. Files of samples
+    that have rows are skipped unless ``force``.
+
+    Every delivery gets an audit row, open before the load and closed with its counts. Rejected
+    records go to ``vcf_rejects`` with their reason. ``run_dir`` gets the staged lines and
+    the manifest with run totals as JSON. What is current of each file is recorded in
+    ``call_deliveries`` last, so a crash before that repeats the load.
     """
-    calls_path = table_path(bronze_root, "genotype_calls")
-    fs = FileSystem(spark, bronze_root)
-    if fs.exists(calls_path) and not force:
-        existing = read_table(spark, bronze_root, "genotype_calls").select("sample_id")
-        todo = pending_inputs(lines, existing)
-    else:
-        todo = pending_inputs(lines, lines.limit(0).select(F.lit("").alias("sample_id")), force=True)
-    files = lines.join(todo.select("source_file"), "source_file", "left_semi")
+    root = bronze_root.rstrip("/")
+    calls_path, run = table_path(root, "genotype_calls"), run_dir.rstrip("/")
+    record = VersionedTable(spark, f"{root}/call_deliveries")
+    if FileSystem(spark, root).exists(calls_path) and not force:
+        existing = read_table(spark, root, "genotype_calls").select("sample_id")
+        lines = lines.join(pending_inputs(lines, existing).select("source_file"), "source_file", "left_semi")
     # The numbered lines feed the manifest, the calls and the rejects: stage them once
     # in the run folder, so compressed text is read and numbered once, not per output
     # (and a lost executor re-reads Parquet instead of re-running the numbering).
-    staged = f"{run_dir.rstrip('/')}/lines"
-    uri = F.col("source_uri") if "source_uri" in lines.columns else F.col("source_file")
-    # One load (and one audit row) per file. Its id names the file, so loading a file
-    # again replaces the rows it brought before and leaves the sample's other files alone.
-    load = F.md5(F.concat(F.lit("raw_calls|"), uri))
-    write_parquet(files.select("source_file", uri.alias("source_uri"), load.alias("load_id"), "line_no", "line"), staged)
-    files = spark.read.parquet(staged)
-    loads = files.groupBy("source_file").agg(F.min("source_uri").alias("source_uri"), F.min("load_id").alias("load_id"))
-    run_tag = deterministic_load_id("raw_calls", run_dir)
-    manifest = sample_manifest(files).join(loads, "source_file").cache()
-    rows = manifest.collect()  # one row per input file: bounded by the file count, not data
+    write_parquet(number_deliveries(lines), f"{run}/lines")
+    staged = spark.read.parquet(f"{run}/lines")
+    write_parquet(sample_manifest(staged, "source_uri", "delivery_no", "load_id"), f"{run}/loads")
+    loads = spark.read.parquet(f"{run}/loads")
+    totals = manifest_totals(loads).first()
+    result = CallLoadResult(deterministic_load_id("raw_calls", run_dir), totals["files"], totals["rows_written"] or 0, totals["rows_failed"] or 0)
+    if not result.files:
+        return result
     started = utc_now()
-    if not rows:
-        manifest.unpersist()
-        return CallLoadResult(run_tag, 0, 0, 0)
-    audit.events_frame(manifest.select(
-        "load_id", F.lit("raw_calls").alias("source_table"),
-        "source_uri", F.lit(started).alias("started_at"),
-        F.lit(None).cast("timestamp").alias("finished_at"), F.lit("running").alias("status"),
-        F.lit(None).cast("bigint").alias("rows_loaded"), F.lit(None).cast("bigint").alias("rows_failed"),
-        F.lit(None).cast("string").alias("error_message")))
+
+    def log_events(status: Column, finished: bool, error: Column) -> None:
+        counted = finished & (error.isNull())
+        audit.events_frame(loads.select(
+            "load_id", F.lit("raw_calls").alias("source_table"), "source_uri", F.lit(started).alias("started_at"),
+            F.lit(utc_now() if finished else None).cast("timestamp").alias("finished_at"), status.alias("status"),
+            F.when(counted, F.col("rows_written")).alias("rows_loaded"), F.when(counted, F.col("rows_failed")).alias("rows_failed"),
+            error.cast("string").alias("error_message")))
+
+    log_events(F.lit(STATUS_RUNNING), False, F.lit(None))
     try:
-        calls = vcf_lines_to_calls(files, keep=("load_id", "source_uri")).select(*CALL_COLUMNS, "load_id", "source_uri")
-        write_partitioned(calls.withColumn("ingested_at", F.lit(started)), calls_path, "sample_id", "load_id")
-        rejects = vcf_rejects(files).join(loads.select("source_file", "load_id"), "source_file")
-        write_parquet(rejects, f"{bronze_root.rstrip('/')}/vcf_rejects", mode="append")
+        write_parquet(current_deliveries(loads, record.read()), f"{run}/current")
+        current = spark.read.parquet(f"{run}/current")
+        chosen = staged.join(current.select("load_id"), "load_id", "left_semi")
+        calls = vcf_lines_to_calls(chosen, keep=("delivery_no", "load_id", "source_uri")).select(
+            *CALL_COLUMNS, "delivery_no", "load_id", "source_uri")
+        replace_file_rows(calls, calls_path, current, started, "sample_id", "source_file")
+        rejects = vcf_rejects(chosen, keep=("delivery_no", "load_id", "source_uri"))
+        replace_file_rows(rejects, f"{root}/vcf_rejects", current, started, "source_file")
     except Exception as error:
-        audit.events_frame(manifest.select(
-            "load_id", F.lit("raw_calls").alias("source_table"), "source_uri", F.lit(started).alias("started_at"),
-            F.lit(utc_now()).alias("finished_at"), F.lit("failed").alias("status"),
-            F.lit(None).cast("bigint").alias("rows_loaded"), F.lit(None).cast("bigint").alias("rows_failed"),
-            F.lit(str(error)[:1000]).alias("error_message")))
+        log_events(F.lit(STATUS_FAILED), True, F.lit(str(error)[:1000]))
         raise
-    # Bytes now stored per loaded sample partition: one listing per file of this run.
-    # (Several files of one sample share its partition, so the run total counts each
-    # sample once.)
-    sizes = [(sid, fs.size(f"{calls_path}/sample_id={sid}")) for sid in sorted({r.sample_id for r in rows})]
-    size_frame = spark.createDataFrame(sizes, "sample_id string, bytes_written bigint")
-    manifest.join(F.broadcast(size_frame), "sample_id", "left").coalesce(1).write.mode(
-        "overwrite").json(f"{run_dir}/manifest_json")
-    (manifest_totals(manifest).withColumn("bytes_written", F.lit(sum(n for _, n in sizes)))
-     .coalesce(1).write.mode("overwrite").json(f"{run_dir}/manifest_totals"))
-    finished = utc_now()
-    audit.events_frame(manifest.select(
-        "load_id", F.lit("raw_calls").alias("source_table"),
-        "source_uri", F.lit(started).alias("started_at"),
-        F.lit(finished).alias("finished_at"),
-        F.when(F.col("rows_failed") > 0, F.lit("success_with_errors"))
-        .otherwise(F.lit("success")).alias("status"),
-        F.col("rows_written").alias("rows_loaded"), "rows_failed",
-        F.lit(None).cast("string").alias("error_message")))
-    manifest.unpersist()
-    return CallLoadResult(run_tag, len(rows), sum(r.rows_written for r in rows),
-                          sum(r.rows_failed for r in rows))
+    write_manifest(loads, read_table(spark, root, "genotype_calls"), current, run)
+    done = F.when(F.col("rows_failed") > 0, STATUS_SUCCESS_WITH_ERRORS).otherwise(STATUS_SUCCESS)
+    log_events(F.when(F.col("readable"), done).otherwise(STATUS_FAILED), True, F.when(~F.col("readable"), UNREADABLE))
+    known, new = record.read(), current.select("source_file", "delivery_no", "load_id")
+    record.write(new if known is None else known.join(new, "source_file", "left_anti").unionByName(new))
+    return result
+
+
+def write_manifest(loads: DataFrame, calls: DataFrame, current: DataFrame, run_dir: str) -> None:
+    """Counts of every load, the bytes that its file takes in the call table, and the run's totals, as JSON."""
+    files = calls.select("source_file", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+    sizes = files.join(current.select("source_file"), "source_file", "left_semi").distinct().groupBy("source_file").agg(
+        F.sum("size").alias("bytes_written"))
+    write = loads.drop("source_uri").join(sizes.join(current.select("source_file", "load_id"), "source_file").drop("source_file"), "load_id", "left")
+    write.coalesce(1).write.mode("overwrite").json(f"{run_dir}/manifest_json")
+    written = calls.sparkSession.read.json(f"{run_dir}/manifest_json", schema=write.schema)
+    manifest_totals(written).crossJoin(written.agg(F.sum("bytes_written").alias("bytes_written"))).coalesce(1).write.mode(
+        "overwrite").json(f"{run_dir}/manifest_totals")

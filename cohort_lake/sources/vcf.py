@@ -53,10 +53,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .withColumn("reason", _record_reason()))
 
 
-def vcf_rejects(lines: DataFrame) -> DataFrame:
-    """Records that cannot be parsed, with the reason (the dead-letter rows)."""
+def vcf_rejects(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records that cannot be parsed, with the reason (the dead-letter rows) and the columns in ``keep``."""
     return (classify_lines(lines).filter(F.col("reason").isNotNull())
-            .select("source_file", "line_no", "line", "reason"))
+            .select("source_file", "line_no", "line", "reason", *keep))
 
 
 def vcf_lines_to_calls(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -99,9 +99,12 @@ def vcf_lines_to_calls(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def sample_manifest(lines: DataFrame) -> DataFrame:
+def sample_manifest(lines: DataFrame, *per: str) -> DataFrame:
     """Per file: records, rows written (after ALT split) and rows rejected.
 
+    ``per`` names further columns to group by, such as the delivery; the manifest then also tells
+    whether the file is ``readable``, that is, has its ``#CHROM`` line.
+
     One grouped aggregation over the lines; no explode is needed because the
     written-row count of a record is the size of its filtered ALT list.
     """
@@ -111,12 +114,13 @@ def sample_manifest(lines: DataFrame) -> DataFrame:
     good_pos = F.coalesce(pos.rlike("^[0-9]+$") & (pos.try_cast("bigint") > 0), F.lit(False))
     valid = is_record & (F.size(f) >= VCF_MIN_FIELDS) & good_pos
     written = F.size(F.filter(F.split(F.get(f, 4), ","), lambda a: a != NON_REF))
-    out = lines.groupBy("source_file").agg(
+    readable = [F.coalesce(F.bool_or(F.col("line").startswith("#CHROM")), F.lit(False)).alias("readable")] if per else []
+    out = lines.groupBy("source_file", *per).agg(
         F.count_if(is_record).alias("records"),
         F.coalesce(F.sum(F.when(valid, written)), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.count_if(is_record & ~valid).alias("rows_failed"))
-    return out.select("source_file", sample_id_from_file("source_file").alias("sample_id"),
-                      "records", "rows_written", "rows_failed")
+        F.count_if(is_record & ~valid).alias("rows_failed"), *readable)
+    return out.select("source_file", sample_id_from_file("source_file").alias("sample_id"), *per,
+                      "records", "rows_written", "rows_failed", *(["readable"] if per else []))
 
 
 def manifest_totals(manifest: DataFrame) -> DataFrame:

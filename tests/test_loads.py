@@ -6,14 +6,19 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from cohort_lake.plans.ingest import call_load_audit_job, redelivered_calls_job
 from cohort_lake.sources.audit import LoadAudit, exclude_failed_loads, load_audit_state
 from cohort_lake.sources.bronze import read_table
-from cohort_lake.sources.loads import ingest_clinical_csvs, load_call_files, read_sample_sheet
-from cohort_lake.sources.vcf import read_text_lines
+from cohort_lake.sources.loads import (ingest_clinical_csvs, load_call_files, load_reference_lines, load_sample_sheet,
+                                       read_sample_sheet)
+from cohort_lake.sources.vcf import read_text_lines, vcf_lines_to_calls
 from tests.conftest import rows
 
+HEADER = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS"
 # Made-up single-sample call files.
 FILES = {
     "S1.region.vcf": ["##fileformat=VCFv4.2", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1",
@@ -55,7 +60,7 @@ def test_call_load_skip_force_and_audit(spark, scratch):
     # Everything already loaded: nothing to do.
     assert load_call_files(spark, lines, f"{scratch}/bronze", audit, f"{scratch}/run2").files == 0
     # A new sample loads alone; the others' partitions stay as they were.
-    _write(f"{scratch}/in", {"S3.region.vcf": ["chr1\t5\t.\tA\tC\t1\tPASS\t.\tGT\t0/1"]})
+    _write(f"{scratch}/in", {"S3.region.vcf": [HEADER, "chr1\t5\t.\tA\tC\t1\tPASS\t.\tGT\t0/1"]})
     lines = read_text_lines(spark, f"{scratch}/in")
     assert load_call_files(spark, lines, f"{scratch}/bronze", audit, f"{scratch}/run3").files == 1
     assert spark.read.parquet(f"{scratch}/bronze/genotype_calls.parquet").count() == 4
@@ -66,8 +71,8 @@ def test_call_load_skip_force_and_audit(spark, scratch):
 
 def test_reload_of_one_file_keeps_the_samples_other_file(spark, scratch):
     record = "chr1\t{}\t.\tA\tG\t50\tPASS\t.\tGT:DP:AD\t0/1:20:10,10"
-    _write(f"{scratch}/in", {"0012.region.vcf": [record.format(10), record.format(20)],
-                             "0012.hard-filtered.g.vcf": [record.format(30)]})
+    _write(f"{scratch}/in", {"0012.region.vcf": [HEADER, record.format(10), record.format(20)],
+                             "0012.hard-filtered.g.vcf": [HEADER, record.format(30)]})
     audit = LoadAudit(spark, f"{scratch}/audit")
     load_call_files(spark, read_text_lines(spark, f"{scratch}/in"), f"{scratch}/bronze", audit, f"{scratch}/run1")
     one = read_text_lines(spark, f"{scratch}/in/0012.region.vcf")
@@ -77,11 +82,64 @@ def test_reload_of_one_file_keeps_the_samples_other_file(spark, scratch):
     assert all(uri.startswith("file:") for (uri,) in rows(calls, "source_uri"))
 
 
+def test_redelivered_files_replace_exactly_their_rows(spark, scratch):
+    """Made-up deliveries: fewer records, only headers, a lost header line, and an older one that comes late."""
+    record = "chr1\t{}\t.\tA\tG\t50\tPASS\t.\tGT:DP:AD\t0/1:20:10,10"
+
+    def lines(*deliveries):
+        return spark.createDataFrame(
+            [(file, number, i + 1, line) for file, number, text in deliveries for i, line in enumerate(text)],
+            "source_file string, delivery_no long, line_no long, line string")
+
+    audit = LoadAudit(spark, f"{scratch}/audit")
+
+    def load(run, *deliveries):
+        load_call_files(spark, lines(*deliveries), f"{scratch}/bronze", audit, f"{scratch}/{run}", force=True)
+        calls = read_table(spark, f"{scratch}/bronze", "genotype_calls")
+        return rows(calls, "source_file", "position", "delivery_no"), spark.read.parquet(f"{scratch}/bronze/vcf_rejects").count()
+
+    first = [("7.region.vcf", 1, [HEADER, record.format(1), "chr1\tx"]), ("7.hard-filtered.g.vcf", 1, [HEADER, record.format(1)]),
+             ("8.region.vcf", 1, [record.format(5)])]
+    both = [("7.hard-filtered.g.vcf", 1, 1), ("7.region.vcf", 1, 1)]
+    assert load("run1", *first) == (both, 1)
+    assert load("run2", *first) == (both, 1)
+    assert load("run3", ("7.region.vcf", 3, [HEADER]), ("7.region.vcf", 2, [HEADER, record.format(9)]),
+                ("7.hard-filtered.g.vcf", 2, [record.format(2)])) == (both[:1], 0)
+    assert load("run4", ("7.region.vcf", 2, [HEADER, record.format(9)])) == (both[:1], 0)
+    assert load("run5", ("7.region.vcf", 4, [HEADER, record.format(4)])) == ([*both[:1], ("7.region.vcf", 4, 4)], 0)
+    state = load_audit_state(audit.read())
+    assert rows(state.groupBy("status").count()) == [("failed", 2), ("success", 4), ("success_with_errors", 1)]
+    assert state.where("is_open or (status = 'failed') != (rows_loaded is null)").count() == 0
+
+
+def test_all_deliveries_of_the_test_files(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    lines = pd.read_parquet(f"{folder}/call_deliveries.parquet")
+    readable = lines[lines["line"].str.startswith("#CHROM")].groupby("source_file")["delivery_no"].max()
+    last = lines[lines["delivery_no"] == lines["source_file"].map(readable)]
+    expected = vcf_lines_to_calls(spark.createDataFrame(last))
+    loaded = redelivered_calls_job(spark, folder)
+    assert rows(loaded.drop("delivery_no", "load_id")) == rows(expected)
+    assert loaded.groupBy("source_file").agg(F.count_distinct("load_id")).where("`count(DISTINCT load_id)` > 1").count() == 0
+
+    audit = call_load_audit_job(spark, folder).toPandas()
+    single = pd.read_parquet(f"{folder}/vcf_lines.parquet")
+    assert len(audit) == len(lines.drop_duplicates(["source_file", "delivery_no"])) + single["source_file"].nunique()
+    assert audit["load_id"].is_unique and (audit["started_at"] <= audit["finished_at"]).all()
+    unreadable = set(map(tuple, lines[["source_file", "delivery_no"]].drop_duplicates().to_numpy().tolist())) - set(
+        map(tuple, lines[lines["line"].str.startswith("#CHROM")][["source_file", "delivery_no"]].to_numpy().tolist()))
+    failed = audit[audit["status"] == "failed"]
+    assert set(map(tuple, failed[["source_file", "delivery_no"]].to_numpy().tolist())) == unreadable
+    assert failed["error_message"].notna().all() and failed["rows_loaded"].isna().all()
+
+
 def test_failed_loads_are_excluded(spark):
-    calls = spark.createDataFrame([(1, "L1"), (2, "L2"), (3, "L3"), (4, None)], "x int, load_id string")
+    calls = spark.createDataFrame([(1, "L1"), (2, "L2"), (3, "L3"), (4, None), (5, "L5")], "x int, load_id string")
     audit = spark.createDataFrame(
-        [("L1", "failed"), ("L2", "running"), ("L9", "failed")], "load_id string, status string")
-    assert rows(exclude_failed_loads(calls, audit), "x") == [(2,), (3,), (4,)]
+        [("L1", "success", 1, 2), ("L1", "running", 3, None), ("L1", "failed", 3, 4), ("L2", "running", 1, None), ("L9", "failed", 1, 2),
+         ("L5", "failed", 1, 2), ("L5", "running", 3, None), ("L5", "success", 3, 4)],
+        "load_id string, status string, started_at int, finished_at int")
+    assert rows(exclude_failed_loads(calls, audit), "x") == [(2,), (3,), (4,), (5,)]
 
 
 def test_clinical_csv_ingest_skips_missing(spark, scratch):
@@ -110,6 +168,26 @@ def test_sample_sheet(spark, scratch):
     assert got == [("S1", "GBR", "EUR", "Female"), ("S2", "YRI", "AFR", "male")]
 
 
+def test_sample_sheet_load_keeps_values_as_written(spark, scratch):
+    # Made-up sheet: blanks, quotes, zeros and a text that looks like a missing value.
+    with open(f"{scratch}/s.tsv", "w") as fh:
+        fh.write('Sample\tPop\tSuper_Pop\tGender\n007\tNA\t EUR \tMale\n8\t"x\tÄ\tfemale\n')
+    audit = LoadAudit(spark, f"{scratch}/audit")
+    for _ in range(2):
+        assert load_sample_sheet(spark, f"{scratch}/s.tsv", f"{scratch}/bronze", audit) == 2
+        sheet = read_table(spark, f"{scratch}/bronze", "cohort_samples")
+        assert rows(sheet, "sample", "pop", "super_pop", "gender") == [("007", "NA", " EUR ", "Male"), ("8", '"x', "Ä", "female")]
+    assert rows(audit.read(), "status") == [("running",), ("running",), ("success",), ("success",)]
+
+
+def test_a_broken_load_is_closed_as_failed(spark, scratch):
+    audit = LoadAudit(spark, f"{scratch}/audit")
+    broken = spark.range(1).select(F.raise_error(F.lit("no such gene")).cast("string").alias("line"))
+    with pytest.raises(Exception, match="no such gene"):
+        load_reference_lines(broken, "genes", f"{scratch}/bronze", "genes.gff3", audit)
+    assert [(r.status, r.is_open) for r in load_audit_state(audit.read()).collect()] == [("failed", False)]
+
+
 def test_glob_selection_of_several_patterns(spark, scratch):
     # Made-up files: two call files in different compressions and one unrelated file.
     for name, text in (("A.vcf", "#h\na\n"), ("B.g.vcf", "#h\nb\nc\n"), ("notes.txt", "x\n")):
