@@ -1,176 +1,130 @@
-"""Incremental maintenance of fact tables.
-
-``merge_batch`` upserts on a key (latest row wins), ``append_unseen`` appends
-only keys the target lacks. Both write the result as the next version of a
-:class:`~cohort_lake.sources.sinks.VersionedTable`, so the job never
-overwrites the files it reads, a crash leaves the previous version current,
-and re-running with the same batch is a no-op. When the batch brings columns
-the target lacks, older rows get nulls in them (schema evolution).
-
-``merge_into_buckets`` is the form for very large facts: the table is
-partitioned by a hash bucket of an entity column (the sample, for calls), and
-a batch reads and rewrites only the buckets it touches, so a load costs in
-proportion to the entities it brings, not to the whole table.
+"""Incremental maintenance of fact tables, at a cost that follows the new rows.
+
+Facts are stored as a :class:`~cohort_lake.sources.sinks.FolderTable`, in hash buckets of an entity
+such as the sample. ``merge_loads`` keeps the rows of every load, marks the ones that count,
+and rewrites only the buckets in which a load has changed; a load can therefore be taken back
+(``withdraw_load``). ``merge_batch_once`` does the same for the batches of a stream, and
+``append_unseen`` adds rows with new keys without touching any other file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_lake.operators.relational import latest_by
 from cohort_lake.session import new_run_dir
-from cohort_lake.sources.sinks import FileSystem, VersionedTable
+from cohort_lake.sources.sinks import FolderTable, write_parquet
 
-BUCKET_COLUMN = "bucket"
-DEFAULT_BUCKETS = 1024
+LOAD = "load_id"
+CURRENT = "is_current"
+LEDGER = "load_id string, bucket int, n_rows bigint, last_ingested timestamp, batch bigint"
 
 
-def evolve(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Union by name; columns missing on either side are filled with nulls."""
-    return target.unionByName(batch, allowMissingColumns=True)
+def current_rows(table: FolderTable, version: int | None = None) -> DataFrame | None:
+    """The row that counts for each key."""
+    rows = table.read(version)
+    return None if rows is None else rows.where(CURRENT).drop(CURRENT)
 
 
-def unseen_loads(batch: DataFrame, target: DataFrame, gate_col: str = "load_id") -> DataFrame:
-    """Rows of ``batch`` whose load is not in the target yet."""
-    seen = target.select(gate_col).distinct()
-    return batch.join(seen, gate_col, "left_anti")
+def ledger_of(table: FolderTable) -> DataFrame:
+    """How many rows each load brought to each bucket, and the last batch of a stream."""
+    notes = table.notes()
+    return table.spark.createDataFrame([], LEDGER) if notes is None else notes.select(*[part.split()[0] for part in LEDGER.split(", ")])
 
 
-def merge_batch(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
-                order: Sequence[str], gate_col: str | None = "load_id",
-                prepare: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
-    """Upsert ``batch`` into ``table`` on ``keys``; returns the version written (or None).
+def mark_current(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key and load, of which the largest by ``order`` is marked."""
+    best = latest_by(rows.drop(CURRENT), [*keys, LOAD], list(order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order]))
+    return best.withColumn(CURRENT, place == 1)
 
-    With no target the batch is the full build. Otherwise loads already in the
-    target are skipped (``gate_col``); an empty remainder writes nothing.
-    ``prepare`` (for example clustering) runs on the merged frame before writing.
-    """
-    target = table.read()
-    if target is None:
-        merged = latest_by(batch, list(keys), list(order))
-    else:
-        new = unseen_loads(batch, target, gate_col) if gate_col else batch
-        if new.isEmpty():
-            return None
-        merged = latest_by(evolve(target, new), list(keys), list(order))
-    if prepare is not None:
-        merged = prepare(merged)
-    return table.write(merged)
-
-
-def append_unseen(table: VersionedTable, batch: DataFrame, key: str,
-                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
-    """Append rows whose ``key`` the target lacks; returns the version written (or None)."""
-    target = table.read()
-    if target is None:
-        out = batch
-    else:
-        new = batch.join(target.select(key), key, "left_anti")
-        if new.isEmpty():
-            return None
-        out = evolve(target, new)
-    if prepare is not None:
-        out = prepare(out)
-    return table.write(out)
-
-
-def sorted_by(*cols: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``prepare`` step that range-partitions and sorts on ``cols`` before writing."""
-    def run(df: DataFrame) -> DataFrame:
-        return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    return run
-
-
-def bucket_of(cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Stable hash bucket in ``[0, buckets)`` of the given columns."""
-    return F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(int(buckets))).cast("int")
-
-
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A bucket-partitioned table; buckets written after a schema change may carry more
-    columns, so the file schemas are merged (older rows read null there)."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
-
-
-def _bucket_values(df: DataFrame) -> list[int]:
-    # At most ``buckets`` small integers: the partition values a batch touches.
-    return sorted(r[0] for r in df.select(BUCKET_COLUMN).distinct().collect())
-
-
-def merge_into_buckets(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                       order: Sequence[str], bucket_cols: Sequence[str], *,
-                       buckets: int = DEFAULT_BUCKETS, gate_col: str | None = "load_id",
-                       replace_col: str | None = None,
-                       prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
-    """Upsert ``batch`` on ``keys`` (largest ``order`` wins) into a bucket-partitioned table.
-
-    ``bucket_cols`` must be part of ``keys``, so all versions of a key share a
-    bucket. Without a table the batch is the full build. Otherwise only the
-    buckets the batch touches are read (partition pruning), rows that a bucket
-    already holds from the same load (``gate_col``) are skipped, the rest is merged
-    with those buckets and staged below the shared folder, and the staged
-    buckets replace the old ones by dynamic partition overwrite; buckets the
-    batch does not touch are neither read nor written. A load that arrives in
-    parts loses none of them. The gate is per row, so a rerun after a failure during the final overwrite redoes exactly the
-    buckets that were not replaced. With ``gate_col=None`` every touched bucket
-    is merged again; the latest-row merge is idempotent, so re-applying a batch
-    (a replayed micro-batch) rewrites the same rows. ``replace_col`` takes the place
-    of the gate where a load can come again with other rows: what the table holds of
-    an entity (``bucket_cols``) from a load of the batch gives way to the batch's rows.
-    Returns the number of buckets written.
+
+def rebuild(table: FolderTable, new: DataFrame | None, gone: DataFrame | None, buckets: list[int], ledger: DataFrame,
+            keys: Sequence[str], order: Sequence[str]) -> int:
+    """Rewrite some buckets with ``new`` rows and without those of ``gone`` (load and bucket)."""
+    old = table.read(only=buckets)
+    if old is not None and gone is not None:
+        left = old.withColumn("bucket", table.bucket())
+        same = left[LOAD].eqNullSafe(gone[LOAD]) & (left["bucket"] == gone["bucket"])
+        old = left.join(gone, same, "left_anti").drop("bucket")
+    rows = old if new is None else new if old is None else old.unionByName(new, allowMissingColumns=True)
+    if rows is not None:
+        table.commit(mark_current(rows, keys, order), buckets, ledger)
+    return len(buckets)
+
+
+def merge_loads(table: FolderTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *,
+                complete: bool = False, prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Bring the stored rows of some loads to what ``rows`` has of them; returns the buckets rewritten.
+
+    ``rows`` has whole loads, told apart by ``load_id``. A load counts as changed in a bucket if
+    its number of rows there or its latest ``ingested_at`` is not the one merged before, or if it has no
+    rows there any more; all else is neither read beyond these columns nor written. With
+    ``complete``, loads that ``rows`` lacks go as well. Of several rows with the same ``keys`` the
+    largest by ``order`` counts. ``prepare`` adds columns to changed rows only, and must keep the keys.
     """
-    if not set(bucket_cols) <= set(keys):
-        raise ValueError("bucket columns must be merge keys")
-    fs = FileSystem(spark, path)
-    b = batch.withColumn(BUCKET_COLUMN, bucket_of(bucket_cols, buckets))
-    prep = prepare or (lambda df: df)
-
-    def bucket_dirs(folder: str) -> list[str]:
-        return [d for d in fs.list_dirs(folder) if d.startswith(f"{BUCKET_COLUMN}=")]
-
-    # Dynamic partition overwrite moves finished bucket folders in at commit (and
-    # writes no _SUCCESS marker at the root), so bucket folders mean a committed table.
-    if not bucket_dirs(path):
-        prep(latest_by(b, list(keys), list(order))).write.mode("overwrite").partitionBy(
-            BUCKET_COLUMN).parquet(path)
-        return len(bucket_dirs(path))
-    # The batch is evaluated once: staged, then read for the gate and the merge.
-    stage = new_run_dir(spark, "bucket_merge")
-    b.write.parquet(f"{stage}/batch")
-    b = spark.read.parquet(f"{stage}/batch")
-    target = read_bucketed(spark, path)
-    current = target.filter(F.col(BUCKET_COLUMN).isin(_bucket_values(b)))
-    if replace_col is not None:
-        new, part = b, [*bucket_cols, replace_col]
-        current = current.join(b.select(*part).distinct(), part, "left_anti")
-    elif gate_col is None:
-        new = b
-    else:
-        held = [*keys, gate_col, BUCKET_COLUMN]
-        new = latest_by(b, list(keys), list(order)).join(current.select(*held), held, "left_anti")
-    rebuilt = _bucket_values(new)
-    if rebuilt:
-        merged = latest_by(current.filter(F.col(BUCKET_COLUMN).isin(rebuilt))
-                           .unionByName(new, allowMissingColumns=True), list(keys), list(order))
-        prep(merged).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(f"{stage}/merged")
-        (read_bucketed(spark, f"{stage}/merged").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(path))
-    fs.delete_own(stage)
-    return len(rebuilt)
-
-
-def clustered_in_buckets(*sort_cols: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``prepare`` step for bucket-partitioned writes: range-partition on the bucket and
-    the sort columns, then sort within files.
-
-    Range partitioning splits a hot bucket (one entity with a large share of the rows)
-    over several writers instead of one, and the sort keeps Parquet row-group min/max
-    statistics tight for range filters on the sort columns.
+    run = new_run_dir(table.spark, "merged_loads")
+    dealt = rows.withColumn("bucket", table.bucket())
+    write_parquet(dealt.groupBy(LOAD, "bucket").agg(F.count(F.lit(1)).alias("n_rows"), F.max("ingested_at").alias("last_ingested")), f"{run}/found")
+    found, known = table.spark.read.parquet(f"{run}/found"), ledger_of(table)
+
+    def same(a: DataFrame, b: DataFrame, *columns: str):
+        return F.lit(True) if not columns else a[columns[0]].eqNullSafe(b[columns[0]]) & same(a, b, *columns[1:])
+
+    changed = found.join(known, same(found, known, LOAD, "bucket", "n_rows", "last_ingested"), "left_anti")
+    held = known.where("bucket is not null")
+    missing = held.join(found, same(held, found, LOAD, "bucket"), "left_anti")
+    if not complete:
+        loads = found.select(LOAD).distinct()
+        missing = missing.join(loads, same(missing, loads, LOAD), "left_semi")
+    # Written out, so that Spark knows how small the list is when it joins the rows.
+    write_parquet(changed.select(LOAD, "bucket", F.lit(True).alias("stays")).union(missing.select(LOAD, "bucket", F.lit(False))), f"{run}/changed")
+    changed = table.spark.read.parquet(f"{run}/changed")
+    buckets = sorted(row[0] for row in changed.select("bucket").distinct().collect())
+    if not buckets:
+        return 0
+    new = dealt.join(changed.where("stays"), same(dealt, changed, LOAD, "bucket"), "left_semi").drop("bucket")
+    ledger = known.join(changed, same(known, changed, LOAD, "bucket"), "left_anti").unionByName(
+        found.join(changed.where("stays"), same(found, changed, LOAD, "bucket"), "left_semi"), allowMissingColumns=True)
+    return rebuild(table, prepare(new) if prepare else new, changed, buckets, ledger, keys, order)
+
+
+def withdraw_load(table: FolderTable, load_id: str, keys: Sequence[str], order: Sequence[str]) -> int:
+    """Take one load back: rows it had replaced count again. Returns the buckets rewritten."""
+    known = ledger_of(table)
+    gone = known.where(F.col(LOAD) == load_id).select(LOAD, "bucket")
+    buckets = sorted(row[0] for row in gone.select("bucket").distinct().collect())
+    if not buckets:
+        return 0
+    return rebuild(table, None, gone, buckets, known.where(~F.col(LOAD).eqNullSafe(F.lit(load_id))), keys, order)
+
+
+def merge_batch_once(table: FolderTable, rows: DataFrame, batch: int, keys: Sequence[str], order: Sequence[str]) -> int:
+    """Merge a numbered batch of a stream; a batch that is merged already changes no file.
+
+    Loads may be cut into several batches. Returns the buckets rewritten.
     """
-    def run(df: DataFrame) -> DataFrame:
-        return (df.repartitionByRange(BUCKET_COLUMN, *sort_cols)
-                .sortWithinPartitions(BUCKET_COLUMN, *sort_cols))
-    return run
+    last = ledger_of(table).agg(F.max("batch")).first()[0]
+    if last is not None and batch <= last:
+        return 0
+    buckets = sorted(row[0] for row in rows.select(table.bucket()).distinct().collect())
+    if not buckets:
+        return 0
+    ledger = table.spark.createDataFrame([(None, None, None, None, batch)], LEDGER)
+    return rebuild(table, rows, None, buckets, ledger, keys, order)
+
+
+def append_unseen(table: FolderTable, batch: DataFrame, key: str) -> int:
+    """Add the rows whose ``key`` the table lacks, as new files only; returns their number."""
+    held = table.read()
+    new = batch if held is None else batch.join(held.select(key), key, "left_anti")
+    path = f"{new_run_dir(table.spark, 'appended')}/rows"
+    write_parquet(new, path)
+    new = table.spark.read.parquet(path)
+    count = new.count()
+    if count or held is None:
+        table.commit(new)
+    return count

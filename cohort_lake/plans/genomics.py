@@ -53,6 +53,8 @@ MEGABASE = 1_000_000
 
 OBSERVATION_VALUE_COLUMNS = ("genotype", "read_depth", "variant_allele_count",
                              "variant_allele_freq", "quality", "filter_status")
+# Which of several calls of one variant in one sample counts: the largest by these columns.
+OBSERVATION_ORDER = ("ingested_at", "load_id", *OBSERVATION_VALUE_COLUMNS)
 # Columns of a call row; any others that a load brings are carried into the fact.
 CALL_COLUMNS = ("sample_id", "variant_key", "chromosome", "position", "ref_allele", "alt_allele",
                 "variant_type", *OBSERVATION_VALUE_COLUMNS, "load_id", "source_uri", "ingested_at")
@@ -197,11 +199,13 @@ def _extra_columns(calls: DataFrame) -> list[F.Column]:
 
 
 def merged_observations(genotype_calls: DataFrame) -> DataFrame:
-    """One row per (sample, variant): the latest ``ingested_at`` wins, ties to the larger load.
+    """One row per (sample, variant): the latest ``ingested_at`` wins, ties to the larger load."""
+    return latest_by(call_observations(genotype_calls), ["sample_id", "variant_key"], ["ingested_at", "load_id"])
 
-    Columns beyond those of a call row are kept as they are.
-    """
-    c = genotype_calls.select(
+
+def call_observations(genotype_calls: DataFrame) -> DataFrame:
+    """Typed calls with their variant key; columns beyond those of a call row are kept as they are."""
+    return genotype_calls.select(
         "sample_id", variant_key().alias("variant_key"), "chromosome",
         F.col("position").cast("bigint").alias("position"), "genotype",
         F.col("read_depth").cast("int").alias("read_depth"),
@@ -209,7 +213,6 @@ def merged_observations(genotype_calls: DataFrame) -> DataFrame:
         F.col("variant_allele_freq").cast("double").alias("variant_allele_freq"),
         F.col("quality").cast("double").alias("quality"), "filter_status", "load_id",
         "ingested_at", *_extra_columns(genotype_calls))
-    return latest_by(c, ["sample_id", "variant_key"], ["ingested_at", "load_id"])
 
 
 def fct_variant_observation(observations: DataFrame, current_dim: DataFrame) -> DataFrame:

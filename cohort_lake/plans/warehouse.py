@@ -4,10 +4,9 @@ The dependency order is plain Python; each layer is a set of DataFrame
 functions and every published table is written once as Parquet and read back
 by the layers above it, which cuts lineage at the layer boundary (the
 ``int_*`` and ``dim_*`` tables are read by several models). The two
-incremental facts are maintained by merge / append (the observation fact
-bucket by bucket, the test fact as versions), so a second build over the same
-bronze data adds nothing. Of the calls it reads only the loads that are new or
-have changed since the last build.
+incremental facts share the files of their versions: the observation fact
+rewrites the sample buckets in which a load has changed, the test fact adds
+files with new tests. A second build over the same bronze data writes neither.
 """
 
 from __future__ import annotations
@@ -18,18 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_lake.operators.history import scd2_dimension
-from cohort_lake.operators.incremental import (BUCKET_COLUMN, append_unseen, clustered_in_buckets,
-                                              merge_into_buckets, read_bucketed, sorted_by)
-from cohort_lake.operators.relational import lookup_key
+from cohort_lake.operators.incremental import append_unseen, current_rows, merge_loads, withdraw_load
+from cohort_lake.operators.relational import latest_by, lookup_key
 from cohort_lake.plans import clinical as C
 from cohort_lake.plans import genomics as G
 from cohort_lake.plans.quality import check_built_tables, run_suite
 from cohort_lake.plans.staging import current_patients, stg_detections, stg_events, stg_tests
 from cohort_lake.session import new_run_dir
+from cohort_lake.sources.audit import exclude_failed_loads
 from cohort_lake.sources.bronze import Bronze
-from cohort_lake.sources.sinks import (DEFAULT_WRITE_THREADS, VersionedTable, run_together,
+from cohort_lake.sources.sinks import (DEFAULT_WRITE_THREADS, FolderTable, VersionedTable, run_together,
                                       write_parquet)
 
+OBSERVATION_KEYS = ("germline_sample_id", "variant_key")
+TEST_BUCKETS = 16
+
 # Day spine of the date dimension: first day, and the day the spine stops before.
 DATE_SPINE_START = "2015-01-01"
 DATE_SPINE_END = "2030-12-31"
@@ -48,43 +50,29 @@ def dim_date(spark: SparkSession, start: str = DATE_SPINE_START, end: str = DATE
         F.coalesce(F.dayofweek(d).isin(1, 7), F.lit(False)).alias("is_weekend"))
 
 
-def merge_call_loads(spark: SparkSession, calls: DataFrame, current_dim: DataFrame,
-                     path: str, state: VersionedTable) -> int:
-    """Merge the call loads that are new or have changed into the observation fact at ``path``.
+def observation_table(spark: SparkSession, path: str) -> FolderTable:
+    """The stored observation fact, in buckets of samples."""
+    return FolderTable(spark, path, "germline_sample_id")
+
+
+def merge_call_loads(table: FolderTable, calls: DataFrame, current_dim: DataFrame, complete: bool = False) -> int:
+    """Merge the call loads that are new or have changed into the observation fact.
 
-    ``state`` remembers the row count and latest time of every merged load, so a load that
-    has changed is merged again. Its samples are then merged from all their calls: corrected
-    calls replace the old ones, and a call it no longer has gives way to that of an earlier
-    load. Other samples are not read beyond these two columns. The state is written last: a crash in between repeats a merge, which changes
-    nothing. Rows get the patient key that is current when their sample is merged. Returns
-    the number of buckets written.
+    Rows get the patient key that is current when their load is merged. With ``complete``, loads that
+    ``calls`` lacks leave the fact. Returns the number of buckets written.
     """
-    run = new_run_dir(spark, "call_loads")
-    write_parquet(calls.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("ingested_at").alias("last_ingested")), f"{run}/found")
-    found = spark.read.parquet(f"{run}/found")
-    merged = state.read()
-    changed = found
-    if merged is not None:
-        same = [found[c].eqNullSafe(merged[c]) for c in found.columns]
-        changed = found.join(merged, same, "left_anti")
-    # Written out, so that Spark knows how small the list of loads is when it joins the calls.
-    write_parquet(changed.select(F.col("load_id").alias("changed_load")), f"{run}/changed")
-    changed = spark.read.parquet(f"{run}/changed")
-    if changed.isEmpty():
-        return 0
-    new = calls.join(changed, calls["load_id"].eqNullSafe(changed["changed_load"]), "left_semi")
-    if merged is not None:
-        samples = new.select(F.col("sample_id").alias("changed_sample")).distinct()
-        new = calls.join(samples, calls["sample_id"].eqNullSafe(samples["changed_sample"]), "left_semi")
-    # A bucket of samples is rewritten only if a load brings rows for it; files are sorted
-    # by chromosome and position.
-    written = merge_into_buckets(
-        spark, path, G.observation_rows(G.merged_observations(new), current_dim),
-        ["germline_sample_id", "variant_key"], ["ingested_at", "load_id"], ["germline_sample_id"],
-        replace_col="load_id", prepare=clustered_in_buckets("chromosome", "position"))
-    state.write(found)
-    return written
+    observations = G.call_observations(calls).withColumnRenamed("sample_id", "germline_sample_id")
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        return G.observation_rows(rows.withColumnRenamed("germline_sample_id", "sample_id"), current_dim)
+
+    return merge_loads(table, observations, OBSERVATION_KEYS, G.OBSERVATION_ORDER, complete=complete, prepare=with_keys)
+
+
+def merge_in_order(calls: DataFrame, merge: Callable[[DataFrame], int], at_once: int = 8) -> int:
+    """Merge the loads of ``calls`` in the order in which they came, a few at a time."""
+    order = [row[0] for row in calls.groupBy("load_id").agg(F.min("ingested_at").alias("first")).orderBy("first", "load_id").collect()]
+    return sum(merge(calls.where(F.col("load_id").isin(order[i:i + at_once]))) for i in range(0, len(order), at_once))
 
 
 def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
@@ -97,13 +85,13 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
     """
     b = Bronze(spark, bronze_root)
     out = out_root.rstrip("/")
-    published: dict[str, str] = {}
+    published: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
         write_parquet(df, path)
-        published[name] = path
-        return spark.read.parquet(path)
+        published[name] = spark.read.parquet(path)
+        return published[name]
 
     def step(name: str, build) -> Callable[[], DataFrame]:
         return lambda: publish(name, build())
@@ -112,11 +100,10 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
     events = stg_events(b.clinical_events)
     detections = stg_detections(b.mrd_detections)
     history = VersionedTable(spark, f"{out}/snap_dim_patient")
-    obs_path = f"{out}/fct_variant_observation"
 
     def write_history() -> None:
         history.write(C.patient_history(b.patients))
-        published["snap_dim_patient"] = history.path(history.current_version())
+        published["snap_dim_patient"] = history.read()
 
     def run_checks_step() -> None:
         publish("dq_summary", run_suite(spark, bronze_root, f"{out}/dq_failures", threads))
@@ -135,10 +122,10 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
     if run_checks:
         level1.append(run_checks_step)
     run_together(level1, threads)
-    current = spark.read.parquet(published["stg_patients"])
-    int_variants = spark.read.parquet(published["int_variants_annotated"])
-    populations = spark.read.parquet(published["dim_population"])
-    dim_panel = spark.read.parquet(published["dim_panel"])
+    current = published["stg_patients"]
+    int_variants = published["int_variants_annotated"]
+    populations = published["dim_population"]
+    dim_panel = published["dim_panel"]
 
     # Level 2: models over the current patients, the history and the annotated variants.
     run_together([
@@ -147,21 +134,20 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         step("dim_patient", lambda: scd2_dimension(history.read(), "patient_id", "patient_sk")),
         step("dim_variant", lambda: G.dim_variant(int_variants)),
     ], threads)
-    int_tests = spark.read.parquet(published["int_tests_with_panel"])
-    current_dim = spark.read.parquet(published["dim_patient"]).filter("is_current")
-    dim_variant = spark.read.parquet(published["dim_variant"])
-    test_table = VersionedTable(spark, f"{out}/fct_mrd_test")
+    int_tests = published["int_tests_with_panel"]
+    current_dim = published["dim_patient"].filter("is_current")
+    dim_variant = published["dim_variant"]
 
     def append_tests() -> None:
         # Tests appended once per id.
-        append_unseen(test_table, C.fct_mrd_test(int_tests, current_dim, dim_panel), "test_id",
-                      prepare=sorted_by("patient_id", "test_date"))
-        published["fct_mrd_test"] = test_table.path(test_table.current_version())
+        table = FolderTable(spark, f"{out}/fct_mrd_test", "test_id", TEST_BUCKETS)
+        append_unseen(table, C.fct_mrd_test(int_tests, current_dim, dim_panel), "test_id")
+        published["fct_mrd_test"] = table.read()
 
     def merge_observations() -> None:
-        merge_call_loads(spark, b.genotype_calls, current_dim, obs_path,
-                         VersionedTable(spark, f"{out}/merged_call_loads"))
-        published["fct_variant_observation"] = obs_path
+        table = observation_table(spark, f"{out}/fct_variant_observation")
+        merge_call_loads(table, b.genotype_calls, current_dim, complete=True)
+        published["fct_variant_observation"] = current_rows(table)
 
     # Level 3: facts and the patient timeline.
     run_together([
@@ -171,10 +157,10 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
         step("mart_patient_timeline", lambda: C.build_timeline(current_dim, tests, events)),
     ], threads)
     # The fact keeps the patient key of the time of its load; reports go by the current one.
-    fct_obs = lookup_key(read_bucketed(spark, obs_path).drop(BUCKET_COLUMN, "patient_sk"), current_dim,
+    fct_obs = lookup_key(published["fct_variant_observation"].drop("patient_sk"), current_dim,
                          [("germline_sample_id", "germline_sample_id")], "patient_sk")
-    fct_test = spark.read.parquet(published["fct_mrd_test"])
-    timeline = spark.read.parquet(published["mart_patient_timeline"])
+    fct_test = published["fct_mrd_test"]
+    timeline = published["mart_patient_timeline"]
 
     # Level 4: detection fact, research extract and the frequency report.
     run_together([
@@ -185,11 +171,10 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
                                                             populations)),
     ], threads)
     if run_checks:
-        publish("dq_built_tables", check_built_tables(
-            {name: read_bucketed(spark, path) for name, path in published.items()}))
+        publish("dq_built_tables", check_built_tables(published))
 
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(name).alias("table_name"), "n_rows") for name, path in published.items()]
+    parts = [table.agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(name).alias("table_name"), "n_rows") for name, table in published.items()]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
@@ -205,3 +190,46 @@ def built_table_checks_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "warehouse")
     build_warehouse(spark, root, out)
     return spark.read.parquet(f"{out}/dq_built_tables")
+
+
+def all_calls(b: Bronze) -> DataFrame:
+    """The calls of all loads, old and new; columns that only newer loads have are null for the others."""
+    return b.genotype_calls.unionByName(b.call_updates, allowMissingColumns=True)
+
+
+def fct_variant_observation_incremental_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the observation fact from loads as they came, then merge them all once more, which must change nothing."""
+    b = Bronze(spark, root)
+    current = scd2_dimension(C.patient_history(b.patients), "patient_id", "patient_sk").where("is_current")
+    table = observation_table(spark, new_run_dir(spark, "observations_by_load"))
+
+    def merge(calls: DataFrame) -> int:
+        return merge_call_loads(table, calls, current)
+
+    merge_in_order(b.genotype_calls, merge)
+    merge_in_order(b.call_updates, merge)
+    if merge_in_order(all_calls(b), merge):
+        raise RuntimeError("loads that were merged before have changed the observation fact")
+    rows = current_rows(table).drop("ingested_at")
+    return rows.select(*[c for c in rows.columns if c not in ("phase_set", "load_id")], "phase_set", "load_id")
+
+
+def load_rollback_job(spark: SparkSession, root: str, load_id: str | None = None) -> DataFrame:
+    """Merge all loads, then take one back, by default the latest."""
+    calls = all_calls(Bronze(spark, root))
+    table, keys = FolderTable(spark, new_run_dir(spark, "without_load"), "sample_id"), ["sample_id", "variant_key"]
+    rows = G.call_observations(calls).select(*keys, *G.OBSERVATION_VALUE_COLUMNS, "load_id", "ingested_at")
+    merge_loads(table, rows, keys, G.OBSERVATION_ORDER)
+    if load_id is None:
+        load_id = calls.agg(F.max(F.struct("ingested_at", "load_id"))["load_id"]).first()[0]
+    withdraw_load(table, load_id, keys, G.OBSERVATION_ORDER)
+    return current_rows(table)
+
+
+def publish_repaired_calls_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the merged calls of all loads that did not fail in the end."""
+    b, path = Bronze(spark, root), f"{new_run_dir(spark, 'repaired_calls')}/calls"
+    standing = exclude_failed_loads(all_calls(b), b.load_events, "event_at", "event_no")
+    rows = G.call_observations(standing).select("sample_id", "variant_key", *G.OBSERVATION_VALUE_COLUMNS, "load_id", "ingested_at")
+    write_parquet(latest_by(rows, ["sample_id", "variant_key"], G.OBSERVATION_ORDER), path)
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -173,6 +173,54 @@ class VersionedTable:
         return v
 
 
+class FolderTable:
+    """A table in hash buckets of one column, whose versions list the folders they consist of.
+
+    A commit writes new folders for the buckets it changes or adds to, then a new list; all other
+    folders are shared with the version before. Nothing is overwritten, so older versions stay
+    readable, and a commit that breaks off leaves the table as it was. ``notes`` are small rows
+    that a commit stores with its list, such as which loads the table holds. Folders of one
+    version may differ in columns; missing ones read as null.
+    """
+
+    BUCKET = "table_bucket"
+
+    def __init__(self, spark: SparkSession, root: str, column: str, buckets: int = 256):
+        self.spark, self.root, self.column, self.buckets = spark, root.rstrip("/"), column, buckets
+        self.versions = VersionedTable(spark, f"{self.root}/versions")
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets)).cast("int")
+
+    def folders(self, version: int | None = None, only: Sequence[int] | None = None) -> list[tuple[int, str]]:
+        """Bucket and folder of every part of a version, or of some of its buckets."""
+        listed = self.versions.read(version)
+        if listed is None:
+            return []
+        parts = listed.where("folder is not null").select(self.BUCKET, "folder")
+        if only is not None:
+            parts = parts.where(F.col(self.BUCKET).isin(list(only)))
+        return sorted((row[0], row[1]) for row in parts.toLocalIterator())
+
+    def read(self, version: int | None = None, only: Sequence[int] | None = None) -> DataFrame | None:
+        """Rows of the current or an older version; None where it has none."""
+        paths = [path for _, path in self.folders(version, only)]
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
+
+    def notes(self) -> DataFrame | None:
+        listed = self.versions.read()
+        return None if listed is None else listed.where("folder is null").drop(self.BUCKET, "folder")
+
+    def commit(self, rows: DataFrame, replaced: Sequence[int] = (), notes: DataFrame | None = None) -> int:
+        """Add ``rows``, in place of the buckets ``replaced``; returns the new version."""
+        kept = [part for part in self.folders() if part[0] not in set(replaced)]
+        target = f"{self.root}/folders/{uuid.uuid4().hex}"
+        write_partitioned(rows.withColumn(self.BUCKET, self.bucket()), target, self.BUCKET)
+        new = [(int(name.split("=")[1]), f"{target}/{name}") for name in FileSystem(self.spark, target).list_dirs(target) if "=" in name]
+        listed = self.spark.createDataFrame(kept + new, f"{self.BUCKET} int, folder string")
+        return self.versions.write(listed if notes is None else listed.unionByName(notes, allowMissingColumns=True))
+
+
 def stamp_audit(df: DataFrame, load_id: str, source_uri=None, ingested_at=None) -> DataFrame:
     """Append ``load_id``, ``source_uri`` and ``ingested_at`` (UTC) to every row."""
     uri = source_uri if source_uri is not None else F.lit(None).cast("string")

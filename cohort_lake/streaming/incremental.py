@@ -9,7 +9,8 @@ resumes after the last committed batch and never re-reads committed files.
   batch ``n`` reads version ``n`` and writes version ``n + 1``, so replaying a
   batch rewrites the same version with the same rows.
 * ``merge_calls_stream_into_buckets`` is the same stream for very large
-  tables: each batch rewrites only the sample buckets it touches;
+  tables: each batch rewrites only the sample buckets it touches, and the table
+  notes its last batch, so a replay rewrites nothing;
 * ``append_tests_stream`` appends into a table partitioned by batch id; batch
   ``n`` checks only partitions ``< n`` for already-seen test ids and overwrites
   its own partition, so a replay cannot duplicate rows.
@@ -17,16 +18,19 @@ resumes after the last committed batch and never re-reads committed files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_lake.operators.incremental import (BUCKET_COLUMN, DEFAULT_BUCKETS, merge_into_buckets,
-                                              read_bucketed)
+from cohort_lake.operators.incremental import current_rows, merge_batch_once
 from cohort_lake.operators.relational import earliest_by, latest_by
-from cohort_lake.plans.genomics import calls_stream_merge_batch
+from cohort_lake.plans.genomics import (OBSERVATION_ORDER, OBSERVATION_VALUE_COLUMNS, call_observations,
+                                          calls_stream_merge_batch)
 from cohort_lake.session import new_run_dir
 from cohort_lake.sources.bronze import table_path
-from cohort_lake.sources.sinks import FileSystem, VersionedTable
+from cohort_lake.sources.sinks import FileSystem, FolderTable, VersionedTable
 
 MERGE_KEYS = ("sample_id", "variant_key")
 MERGE_ORDER = ("ingested_at", "load_id")
@@ -70,25 +74,26 @@ def merge_calls_stream(spark: SparkSession, source_path: str, table_root: str,
     return table
 
 
-def merge_calls_stream_into_buckets(spark: SparkSession, source_path: str, table_path: str,
-                                    checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                                    max_files: int | None = None) -> DataFrame:
-    """Run the call stream into a sample-bucketed observation table; returns the table.
+def merge_calls_stream_into_buckets(spark: SparkSession, source_paths: str | Sequence[str], table_path: str,
+                                    checkpoint: str, buckets: int = 256,
+                                    max_files: int | None = None) -> FolderTable:
+    """Run one stream over several call tables into an observation table in buckets of samples.
 
-    The form for very large tables: a micro-batch reads and rewrites only the
-    buckets of the samples it brings (``merge_into_buckets``), instead of writing
-    the whole table as a new version. A replayed batch merges its buckets again,
-    which the latest-row rule makes a no-op in content.
+    The form for very large tables: a micro-batch rewrites only the buckets of the samples
+    it brings, and a replayed one rewrites none. Returns the table; :func:`current_rows` reads it.
     """
+    table = FolderTable(spark, table_path, "sample_id", buckets)
+    paths = [source_paths] if isinstance(source_paths, str) else source_paths
+    stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [_stream(spark, path, max_files) for path in paths])
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_buckets(spark, table_path, calls_stream_merge_batch(batch), list(MERGE_KEYS),
-                           list(MERGE_ORDER), ["sample_id"], buckets=buckets, gate_col=None)
+        rows = call_observations(batch).select(*MERGE_KEYS, *OBSERVATION_VALUE_COLUMNS, "load_id", "ingested_at")
+        merge_batch_once(table, rows, batch_id, MERGE_KEYS, OBSERVATION_ORDER)
 
-    q = (_stream(spark, source_path, max_files).writeStream
-         .foreachBatch(apply).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_bucketed(spark, table_path).drop(BUCKET_COLUMN)
+    return table
 
 
 def first_seen_tests(batch: DataFrame) -> DataFrame:
@@ -127,6 +132,12 @@ def calls_stream_merge_job(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def calls_stream_merge_bucketed_job(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "calls_stream_buckets")
+    sources = [table_path(root, "genotype_calls"), table_path(root, "call_updates")]
+    return current_rows(merge_calls_stream_into_buckets(spark, sources, f"{run}/table", f"{run}/checkpoint"))
+
+
 def tests_stream_append_job(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "tests_stream_append")
     return append_tests_stream(spark, table_path(root, "mrd_tests"), f"{run}/table",

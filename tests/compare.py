@@ -9,8 +9,6 @@ from collections import Counter
 
 import duckdb
 
-from cohort_lake.sources.bronze import BRONZE_TABLES
-
 
 def _norm(v):
     if v is None:
@@ -37,9 +35,7 @@ def _norm(v):
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in BRONZE_TABLES:
-        if not os.path.exists(f"{root}/{t}.parquet"):
-            continue
+    for t in (name[:-8] for name in os.listdir(root) if name.endswith(".parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -1,37 +1,24 @@
-"""Incremental facts: versioned merge and append, and the bucket-partitioned merge."""
+"""Incremental facts: loads merged, changed, withdrawn and replayed at the cost of their own buckets."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from cohort_lake.operators.incremental import append_unseen, merge_batch
-from cohort_lake.sources.sinks import VersionedTable, publish_guarded
-from tests.conftest import rows
-
-SCHEMA = "k string, v int, load_id string, ts int"
+from pyspark.sql import functions as F
 
+from cohort_lake.operators.incremental import (append_unseen, current_rows, merge_batch_once, merge_loads,
+                                               withdraw_load)
+from cohort_lake.sources.sinks import FolderTable, publish_guarded
+from tests.conftest import rows
 
-def test_merge_batch(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/fact")
-    b1 = spark.createDataFrame([("a", 1, "L1", 1), ("b", 2, "L1", 1), ("b", 2, "L1", 1)], SCHEMA)
-    assert merge_batch(t, b1, ["k"], ["ts", "load_id"]) == 1
-    assert rows(t.read(), "k", "v") == [("a", 1), ("b", 2)]
-    assert merge_batch(t, b1, ["k"], ["ts", "load_id"]) is None          # same load again
-    assert merge_batch(t, b1.limit(0), ["k"], ["ts", "load_id"]) is None  # empty batch
-    b2 = spark.createDataFrame([("b", 5, "L2", 2, "new")], SCHEMA + ", extra string")
-    assert merge_batch(t, b2, ["k"], ["ts", "load_id"]) == 2
-    assert rows(t.read(), "k", "v", "extra") == [("a", 1, None), ("b", 5, "new")]
-    assert t.versions() == [1, 2]
+SCHEMA = "s string, v string, x int, load_id string, ingested_at timestamp"
+KEYS, ORDER = ["s", "v"], ["ingested_at", "load_id", "x"]
+DAYS = [dt.datetime(2024, 5, day) for day in range(1, 9)]
 
 
-def test_append_unseen(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/tests")
-    b1 = spark.createDataFrame([("a", 1, "L1", 1)], SCHEMA)
-    append_unseen(t, b1, "k")
-    late = spark.createDataFrame([("a", 9, "L2", 2), ("c", 3, "L2", 2)], SCHEMA)
-    append_unseen(t, late, "k")
-    assert rows(t.read(), "k", "v") == [("a", 1), ("c", 3)]
-    assert append_unseen(t, late, "k") is None
+def _files(root):
+    return {f"{folder}/{name}": os.stat(f"{folder}/{name}").st_mtime_ns for folder, _, names in os.walk(root) for name in names}
 
 
 def test_guarded_publish(spark, scratch):
@@ -41,58 +28,70 @@ def test_guarded_publish(spark, scratch):
         raise AssertionError("expected a refusal")
     except ValueError:
         pass
-    import os
     assert not os.path.exists(f"{scratch}/small")
     assert [p for p in os.listdir(scratch) if "staging" in p] == []
     assert publish_guarded(df, f"{scratch}/ok", 5) == 5
     assert spark.read.parquet(f"{scratch}/ok").count() == 5
 
 
-def _bucket_files(path):
-    out = {}
-    for d in sorted(os.listdir(path)):
-        if d.startswith("bucket="):
-            out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
-    return out
-
-
-def test_merge_into_buckets_rewrites_only_touched_buckets(spark, scratch):
-    from pyspark.sql import functions as F
-    from cohort_lake.operators.incremental import bucket_of, merge_into_buckets, read_bucketed
-    schema = "s string, v string, x int, load_id string, ts int"
-    keys, order = ["s", "v"], ["ts", "load_id"]
-    path = f"{scratch}/obs"
-    first = [(s, v, 1, "L1", 1) for s in ("a", "b", "c", "e", "f") for v in ("v1", "v2")]
-    first.append(("a", "v1", 1, "L1", 1))  # an exact repeat
-    b1 = spark.createDataFrame(first, schema)
-    assert merge_into_buckets(spark, path, b1, keys, order, ["s"], buckets=16) > 0
-    before = _bucket_files(path)
-    # A later load re-sends one key of sample a and brings a new sample d.
-    b2 = spark.createDataFrame([("a", "v1", 2, "L2", 2), ("d", "v1", 2, "L2", 2)], schema)
-    touched = {f"bucket={r[0]}" for r in b2.select(bucket_of(["s"], 16)).distinct().collect()}
-    assert merge_into_buckets(spark, path, b2, keys, order, ["s"], buckets=16) == len(touched)
-    after = _bucket_files(path)
-    for bucket, files in before.items():
-        if bucket not in touched:
-            assert after[bucket] == files
-    got = read_bucketed(spark, path).drop("bucket")
-    want = spark.createDataFrame(first + [("a", "v1", 2, "L2", 2), ("d", "v1", 2, "L2", 2)], schema)
-    want = want.groupBy(*keys).agg(F.max_by(F.struct("x", "load_id", "ts"), F.struct("ts", "load_id")).alias("w"))
-    assert rows(got.select("s", "v", "x", "load_id", "ts")) == rows(want.select("s", "v", "w.*"))
-    # The same load again, or an empty batch, writes nothing.
-    assert merge_into_buckets(spark, path, b2, keys, order, ["s"], buckets=16) == 0
-    assert merge_into_buckets(spark, path, b2.limit(0), keys, order, ["s"], buckets=16) == 0
-    # A batch with an extra column adds it; older rows read null there.
-    b3 = spark.createDataFrame([("b", "v3", 3, "L3", 3, "q")], schema + ", note string")
-    assert merge_into_buckets(spark, path, b3, keys, order, ["s"], buckets=16) == 1
-    t = read_bucketed(spark, path)
-    assert t.count() == 12 and t.filter(F.col("note").isNotNull()).count() == 1
-
-
-def test_a_load_that_arrives_in_two_parts_loses_nothing(spark, scratch):
-    from cohort_lake.operators.incremental import merge_into_buckets, read_bucketed
-    part = "select 's' as sample, {} as position, 'L1' as load_id, 1 as seen"
-    for position in (1, 2, 2):
-        merge_into_buckets(spark, f"{scratch}/facts", spark.sql(part.format(position)), ["sample", "position"],
-                           ["seen"], ["sample"], buckets=4)
-    assert sorted(r.position for r in read_bucketed(spark, f"{scratch}/facts").collect()) == [1, 2]
+def test_loads_are_merged_changed_and_withdrawn(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/fact", "s", buckets=16)
+
+    def merge(calls, schema=SCHEMA, **options):
+        return merge_loads(table, spark.createDataFrame(calls, schema), KEYS, ORDER, **options)
+
+    def held(*names):
+        return rows(current_rows(table), "s", "v", "x", *names)
+
+    first = [(s, v, 1, "L1", DAYS[0]) for s in "abcef" for v in ("v1", "v2")]
+    assert merge([*first, first[0]]) > 1 and held() == sorted((s, v, 1) for s, v, *_ in first)
+    before, parts = _files(scratch), dict(table.folders())
+    assert merge([*first, first[0]]) == 0 and merge(first[:0]) == 0
+    assert not [path for path in _files(scratch) if path not in before and "/fact/" in path]
+
+    # A later load replaces one call, and an older one comes late: only their buckets get new folders.
+    later = [("a", "v1", 2, "L2", DAYS[2]), ("d", "v1", 2, "L2", DAYS[2])]
+    assert merge(later) == 2
+    assert merge([("a", "v1", 9, "L0", DAYS[1])]) == 1
+    assert [x for x in held() if x[2] > 1] == [("a", "v1", 2), ("d", "v1", 2)]
+    touched = {row[0] for row in spark.createDataFrame(later, SCHEMA).select(table.bucket()).collect()}
+    assert {bucket for bucket, folder in table.folders() if parts.get(bucket) != folder} == touched
+
+    # Without the later load the older one counts, and merging it again gives the table from before.
+    full = held("load_id")
+    assert withdraw_load(table, "L2", KEYS, ORDER) == 2 and withdraw_load(table, "L2", KEYS, ORDER) == 0
+    assert [x for x in held("load_id") if x[2] > 1] == [("a", "v1", 9, "L0")]
+    assert withdraw_load(table, "unknown", KEYS, ORDER) == 0
+    assert merge(later) == 2 and held("load_id") == full
+
+    # A load comes again with a new column, a corrected call and without sample d; L0 is no longer there at all.
+    again = [("a", "v1", 3, "L2", DAYS[3], "new")]
+    assert merge(again, SCHEMA + ", note string") == 2
+    assert [x for x in held("note") if x[2] > 1] == [("a", "v1", 3, "new")]
+    assert merge([*((*row, None) for row in [*first, first[0]]), *again], SCHEMA + ", note string", complete=True) == 1
+    assert table.read().where("load_id = 'L0'").count() == 0
+    assert merge([], SCHEMA, complete=True) > 1 and table.read() is None
+
+
+def test_a_replayed_batch_changes_no_file(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/fact", "s", buckets=4)
+    parts = [[("a", "v1", 1, "L1", DAYS[0])], [("a", "v2", 1, "L1", DAYS[0]), ("a", "v1", 2, "L1", DAYS[0])]]
+    for number, part in enumerate(parts):
+        assert merge_batch_once(table, spark.createDataFrame(part, SCHEMA), number, KEYS, ORDER) == 1
+    before = _files(f"{scratch}/fact")
+    for number, part in enumerate(parts):
+        assert merge_batch_once(table, spark.createDataFrame(part, SCHEMA), number, KEYS, ORDER) == 0
+    assert _files(f"{scratch}/fact") == before
+    assert rows(current_rows(table), "v", "x") == [("v1", 2), ("v2", 1)]
+
+
+def test_append_unseen_writes_new_files_only(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/tests", "k", buckets=4)
+    assert append_unseen(table, spark.range(1000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v")), "k") == 1000
+    before = _files(f"{scratch}/tests/folders")
+    late = spark.createDataFrame([("7", 9), ("new", 3)], "k string, v int")
+    assert append_unseen(table, late, "k") == 1
+    after = _files(f"{scratch}/tests/folders")
+    assert before.items() <= after.items() and len([f for f in after if f not in before and f.endswith(".parquet")]) == 1
+    assert table.read().count() == 1001 and rows(table.read().where("v > 1")) == [("new", 3)]
+    assert append_unseen(table, late, "k") == 0 and _files(f"{scratch}/tests/folders") == after

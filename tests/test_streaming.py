@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cohort_lake.streaming.incremental import append_tests_stream, merge_calls_stream
+from cohort_lake.operators.incremental import current_rows
+from cohort_lake.streaming.incremental import (append_tests_stream, merge_calls_stream,
+                                               merge_calls_stream_into_buckets)
 from tests.conftest import rows
 
 TEST_SCHEMA = ("test_id string, patient_id string, test_date date, is_positive boolean, "
@@ -55,22 +57,22 @@ def test_merge_keeps_latest_and_survives_restart(spark, scratch):
     assert table.versions() == versions
 
 
-def test_bucketed_merge_stream_matches_versioned_and_survives_restart(spark, scratch):
-    from cohort_lake.streaming.incremental import merge_calls_stream_into_buckets
-    src = f"{scratch}/calls"
-    spark.createDataFrame([_call("S1", 1, "0/1", "L1", T1), _call("S1", 2, "0/1", "L1", T1),
-                           _call("S1", 2, "0/1", "L1", T1)], CALL_SCHEMA).write.parquet(f"{src}/a")
-    merge_calls_stream_into_buckets(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck", buckets=8)
-    # A later file re-sends one key of S1 and brings S2, both from one load.
-    spark.createDataFrame([_call("S1", 2, "1/1", "L2", T2), _call("S2", 2, "0/1", "L2", T2)],
-                          CALL_SCHEMA).write.parquet(f"{src}/b")
-    got = merge_calls_stream_into_buckets(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck",
-                                          buckets=8)
-    want = [("S1", "chr1_1_A_G", "0/1", "L1"), ("S1", "chr1_2_A_G", "1/1", "L2"),
-            ("S2", "chr1_2_A_G", "0/1", "L2")]
-    assert rows(got, "sample_id", "variant_key", "genotype", "load_id") == want
-    again = merge_calls_stream_into_buckets(spark, f"{src}/*", f"{scratch}/obs", f"{scratch}/ck",
-                                            buckets=8)
-    assert rows(again, "sample_id", "variant_key", "genotype", "load_id") == want
-    versioned = merge_calls_stream(spark, f"{src}/*", f"{scratch}/obs_v", f"{scratch}/ck_v").read()
-    assert rows(versioned.select(*got.columns)) == rows(got)
+def test_bucketed_stream_over_two_tables_equals_the_versioned_one(spark, scratch):
+    sources, updates = [f"{scratch}/calls/*", f"{scratch}/updates/*"], CALL_SCHEMA + ", phase_set bigint"
+
+    def run(**options):
+        table = merge_calls_stream_into_buckets(spark, sources, f"{scratch}/obs", f"{scratch}/ck", buckets=8, **options)
+        return rows(current_rows(table), "sample_id", "variant_key", "genotype", "load_id"), dict(table.folders())
+
+    first = [_call("S1", 1, "0/1", "L1", T1), _call("S1", 2, "0/1", "L1", T1), _call("S1", 2, "0/1", "L1", T1), _call("S3", 1, "0/1", "L1", T1)]
+    spark.createDataFrame(first, CALL_SCHEMA).write.parquet(f"{scratch}/calls/a")
+    spark.createDataFrame([], updates).write.parquet(f"{scratch}/updates/a")
+    _, before = run()
+    # A later file of the other table re-sends one key of S1 and brings S2.
+    late = [_call("S1", 2, "1/1", "L2", T2), _call("S2", 2, "0/1", "L2", T2)]
+    spark.createDataFrame([(*call, 1) for call in late], updates).write.parquet(f"{scratch}/updates/b")
+    got, after = run(max_files=1)
+    assert got == [("S1", "chr1_1_A_G", "0/1", "L1"), ("S1", "chr1_2_A_G", "1/1", "L2"),
+                   ("S2", "chr1_2_A_G", "0/1", "L2"), ("S3", "chr1_1_A_G", "0/1", "L1")]
+    assert len({folder for folder in before.values() if folder in after.values()}) == 1
+    assert run() == (got, after)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from cohort_lake.operators.incremental import current_rows
 from cohort_lake.plans import clinical, genomics
-from cohort_lake.plans.warehouse import build_warehouse, merge_call_loads
-from cohort_lake.sources.sinks import VersionedTable
+from cohort_lake.plans.warehouse import build_warehouse, merge_call_loads, observation_table
 from tests.compare import multiset
 
 
@@ -27,7 +27,8 @@ def test_full_build_publishes_every_table_and_is_repeatable(spark, data_dir, scr
             "fct_variant_observation": genomics.fct_variant_observation_job}
     for table, job in same.items():
         want = job(spark, root)
-        got = spark.read.parquet(f"{out}/{table}").select(*want.columns)
+        stored = current_rows(observation_table(spark, f"{out}/{table}")) if table == "fct_variant_observation" else spark.read.parquet(f"{out}/{table}")
+        got = stored.select(*want.columns)
         assert multiset(r for r in got.collect()) == multiset(r for r in want.collect()), table
     timeline = clinical.patient_timeline_job(spark, root)
     mart = spark.read.parquet(f"{out}/mart_patient_timeline").select(*timeline.columns)
@@ -53,14 +54,13 @@ def test_calls_merge_by_changed_load(spark, scratch):
                 "alt_allele": "T", "genotype": "0/1", "load_id": load, "ingested_at": day, **more}
 
     patients = spark.createDataFrame([("0012", "key")], "germline_sample_id string, patient_sk string")
-    path, state = f"{scratch}/fact", VersionedTable(spark, f"{scratch}/loads")
+    fact = observation_table(spark, f"{scratch}/fact")
 
     def merge(calls, extra=""):
-        return merge_call_loads(spark, spark.createDataFrame(calls, columns + extra), patients, path, state)
+        return merge_call_loads(fact, spark.createDataFrame(calls, columns + extra), patients)
 
     def held(*names):
-        table = spark.read.option("mergeSchema", "true").parquet(path)
-        return sorted(tuple(r) for r in table.select("position", *names).collect())
+        return sorted(tuple(r) for r in current_rows(fact).select("position", *names).collect())
 
     first, rest = call(1, "L1"), call(2, "L1")
     assert merge([first]) == 1
