@@ -34,11 +34,11 @@ class Powers:
 
     def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         if size > self.up.size:
-            length = max(size, 2 * self.up.size)
-            steps = np.full(length, BASE, np.uint64)
-            back = np.full(length, pow(BASE, -1, 1 << 64), np.uint64)
-            steps[0] = back[0] = 1
-            self.up, self.down = np.cumprod(steps), np.cumprod(back)
+            length = max(size, self.up.size * 5 // 4)
+            self.up, self.down = np.full(length, BASE, np.uint64), np.full(length, pow(BASE, -1, 1 << 64), np.uint64)
+            for powers in (self.up, self.down):
+                powers[0] = 1
+                np.cumprod(powers, out=powers)
         return self.up[:size], self.down[:size]
 
 

@@ -34,8 +34,8 @@ PERIOD = 57
 # A perfect difference set: every remainder modulo 57 is the difference of two of its members.
 COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])
 SAMPLE = LENGTH - PERIOD + 1
-BLOCK_BYTES = 4 << 20
-BLOCKS_PER_BUCKET = 8
+BLOCK_BYTES = 2 << 20
+BLOCKS_PER_BUCKET = 16
 ROUNDS = 3
 
 
