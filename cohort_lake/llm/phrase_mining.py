@@ -26,16 +26,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohort_lake.llm.common import read_table, stage
+from cohort_lake.llm.common import ARROW_ROWS, read_table, stage
 from cohort_lake.llm.shingles import Powers, groups_of_equals, mixed, running_hash
+from cohort_lake.session import setting
 
 UNKNOWN_LANGUAGE = "und"
 # What each byte is: 0 part of a word, 1 a blank between words, 2 the end of a piece.
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = 1
 KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
-CHUNK_BYTES = 4 << 20
-MOST_ENTRIES = 3_000_000
+CHUNK_BYTES = 2 << 20
+TEXTS_AT_ONCE = 1000
+MOST_ENTRIES = 1_000_000
 BITMAP_BITS = 15  # of the bitmaps that Spark builds
 
 
@@ -290,6 +292,22 @@ def spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
     return named.groupBy("row", "lang", *others).agg(joined.alias("phrase")).drop("row")
 
 
+def count_sequences(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Frequent words, as of :func:`count_words`, and frequent phrases of two to four words; both are written."""
+    words = stage(count_words(docs, least), "word_stripe")
+    slices = plan_slices(words, min(4 * max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256), 1 << 18))
+    known = build_bitmap(words.where("word is not null").select(F.col("id").alias("hash")))
+    pairs = stage(count_phrases(docs, known, slices, True, least), "pair_stripes")
+
+    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("phrase").flatten().to_numpy().view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_hash(ids[::2], ids[1::2]).view(np.int64))], ["hash"])
+
+    known = build_bitmap(pairs.select("phrase").mapInArrow(hash_pairs, "hash long"))
+    return words, pairs.union(stage(count_phrases(docs, known, slices, False, least), "phrase_stripes"))
+
+
 def mine_phrases(docs: DataFrame, least: int = 30, percent: int = 80, most: int = 2000) -> DataFrame:
     """The ``most`` best phrases of two to four words in each language.
 
@@ -302,19 +320,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, percent: int = 80, most: int
     Null and empty texts have no words; a null language is ``und``. Repeated rows count as
     often as they stand there. Other columns of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
-    words = stage(count_words(docs, least), "word_stripe")
+    with setting(docs.sparkSession, ARROW_ROWS, str(TEXTS_AT_ONCE)):
+        words, phrases = count_sequences(docs, least)
     named = words.where("word is not null")
-    slices = plan_slices(words, min(4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 256), 1 << 18))
-    pairs = stage(count_phrases(docs, build_bitmap(named.select(F.col("id").alias("hash"))), slices, True, least), "pair_stripes")
-
-    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("phrase").flatten().to_numpy().view(np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(pair_hash(ids[::2], ids[1::2]).view(np.int64))], ["hash"])
-
-    known = build_bitmap(pairs.select("phrase").mapInArrow(hash_pairs, "hash long"))
-    phrases = pairs.union(stage(count_phrases(docs, known, slices, False, least), "phrase_stripes"))
     totals = phrases.union(named.select(F.array("id"), "n"))
     best = spelled(lowest_cuts(complete_phrases(phrases, percent), totals), named)
     # The best of several parts first, so the task that ranks a language gets few rows at any size.
