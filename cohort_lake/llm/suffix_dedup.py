@@ -125,7 +125,8 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
             places = np.cumsum(sizes) // BLOCK_BYTES
             cuts = np.append(np.flatnonzero(np.diff(places, prepend=-1)), len(docs))
             for first, last in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                part = docs.slice(first, last - first)
+                # A copy: a slice would take the texts of the whole batch along.
+                part = docs.take(pa.array(np.arange(first, last)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part)],
                     ["block", "docs"])
@@ -192,7 +193,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     spark = docs.sparkSession
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     kept_columns = [c for c in docs.columns if c not in added and (keep_text or c != "text")]
-    with setting(spark, ARROW_ROWS, "2000"):
+    with setting(spark, ARROW_ROWS, "1000"):
         blocks = stage(pack_blocks(docs.drop(*added)), "document_blocks")
     bits = max(3, (blocks.count() // BLOCKS_PER_BUCKET).bit_length())
     with setting(spark, ARROW_ROWS, "4"):
