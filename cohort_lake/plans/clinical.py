@@ -18,6 +18,7 @@ from cohort_lake.operators.relational import latest_n, lookup_key
 from cohort_lake.plans.staging import (PATIENT_COLUMNS, current_patients, stg_detections,
                                        stg_events, stg_panels, stg_tests)
 from cohort_lake.sources.bronze import Bronze
+from cohort_lake.sources.sinks import written_out
 
 # Landmark days after surgery and the +/- tolerance of each landmark window.
 LANDMARK_DAYS = (90, 180, 365, 730)
@@ -455,24 +456,28 @@ def latest_tests_per_patient(tests: DataFrame, n: int = 3) -> DataFrame:
                     F.col("recency_rank").cast("int").alias("recency_rank"))
 
 
-def recent_detections(tests: DataFrame, detections: DataFrame, panels: DataFrame,
+def recent_detections(mrd_tests: DataFrame, mrd_detections: DataFrame, panel_variants: DataFrame,
                       patient: str | None = None, n: int = 3) -> DataFrame:
-    """Last ``n`` tests of one patient with every on-panel detection.
+    """Last ``n`` tests of one patient with every on-panel detection, from the bronze tables.
 
-    Without ``patient`` the smallest patient id with tests is chosen as a one-row
-    relation joined to the tests, so nothing is collected to the driver.
+    Without ``patient`` the smallest patient id with tests is taken. The ``n`` tests are
+    chosen first; detections and panels are cut to them while they are scanned, before
+    anything is de-duplicated, so neither table is shuffled.
     """
     if patient is None:
-        chosen = tests.agg(F.min("patient_id").alias("patient_id"))
-        mine = tests.join(F.broadcast(chosen), "patient_id", "left_semi")
+        chosen = mrd_tests.agg(F.min("patient_id").alias("patient_id"))
+        mine = mrd_tests.join(F.broadcast(chosen), "patient_id", "left_semi")
     else:
-        mine = tests.filter(F.col("patient_id") == patient)
-    last = latest_n(mine, ["patient_id"], _recency_order(), n)
-    d = detections.select("test_id", "variant_key", "vaf_blood", "is_detected")
-    p = panels.select("panel_id", "variant_key", "variant_index", "simulated_tumor_vaf")
-    j = (last.select("patient_id", "test_id", "test_date", "test_sequence_number",
-                     "is_positive", "panel_id")
-         .join(d, "test_id").join(p, ["panel_id", "variant_key"]))
+        mine = mrd_tests.filter(F.col("patient_id") == patient)
+    last = written_out(latest_n(stg_tests(mine), ["patient_id"], _recency_order(), n).select(
+        "patient_id", "test_id", "test_date", "test_sequence_number", "is_positive", "panel_id"), "last_tests")
+    # At most n rows, whatever the tables hold.
+    few = F.broadcast(last)
+    d = stg_detections(mrd_detections.join(few, "test_id", "left_semi")).select(
+        "test_id", "variant_key", "vaf_blood", "is_detected")
+    p = stg_panels(panel_variants.join(few, "panel_id", "left_semi")).select(
+        "panel_id", "variant_key", "variant_index", "simulated_tumor_vaf")
+    j = d.join(few, "test_id").join(p, ["panel_id", "variant_key"])
     return j.select("patient_id", "test_id", "test_date", "test_sequence_number", "is_positive",
                     "variant_key", "variant_index", "simulated_tumor_vaf", "vaf_blood",
                     "is_detected")
@@ -726,8 +731,8 @@ def staleness_buckets_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_detections_job(spark: SparkSession, root: str) -> DataFrame:
-    c = ClinicalInputs(spark, root)
-    return recent_detections(c.tests, c.detections, c.panels)
+    b = Bronze(spark, root)
+    return recent_detections(b.mrd_tests, b.mrd_detections, b.panel_variants)
 
 
 def latest_tests_per_patient_job(spark: SparkSession, root: str) -> DataFrame:

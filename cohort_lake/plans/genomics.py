@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_lake.functions.columns import (allele_aware_called, allele_aware_dosage,
@@ -25,7 +25,7 @@ from cohort_lake.operators.relational import (best_row, interval_join, latest_by
 from cohort_lake.plans.clinical import current_dim_patient
 from cohort_lake.plans.staging import normalized_annotations
 from cohort_lake.sources.bronze import Bronze
-from cohort_lake.sources.sinks import publish_guarded
+from cohort_lake.sources.sinks import publish_guarded, written_out
 from cohort_lake.sources.vcf import vcf_lines_to_calls
 
 # Full names of the five continental super populations.
@@ -45,6 +45,8 @@ PATHOGENIC_TERMS = ("pathogenic", "likely_pathogenic")
 DEFAULT_REGION = "chr22:17000000-18000000"
 # A published region slice with fewer rows than this is treated as a failed extraction.
 MIN_SLICE_ROWS = 1000
+# Chromosomes in the order in which they lie on the genome; any others follow by name.
+CHROMOSOME_ORDER = (*(f"chr{i}" for i in range(1, 23)), "chrX")
 PANEL_SIZE = 16
 PANEL_MIN_DEPTH = 20
 DEFAULT_SEED = 42
@@ -300,38 +302,21 @@ def population_frequency(rows: DataFrame, current_dim: DataFrame, populations: D
                       "homozygous_alt_count", "heterozygous_count")
 
 
-def allele_frequency_all_variants(genotype_calls: DataFrame, cohort_samples: DataFrame,
-                                  missing_as_ref: bool = False) -> DataFrame:
-    """Frequency of every variant per super population.
+def allele_frequency_all_variants(genotype_calls: DataFrame, cohort_samples: DataFrame) -> DataFrame:
+    """Frequency of every variant per super population, among the samples with a row for it.
 
-    By default only samples with a row for the variant count (reference-homozygous
-    blocks are dropped at load, so they have none). ``missing_as_ref=True`` counts
-    every sequenced sample of the population instead, a sample without a row as
-    two reference alleles; rows whose genotype has no dosage (no-calls, other
-    alleles) still leave the sample out. Either way a (variant, population) pair
-    is reported only when the population has a row for the variant.
+    Reference-homozygous blocks are dropped at load, so other samples have no row; see
+    ``cohort_variants.allele_frequency_missing_as_ref`` for the frequency among all samples.
     """
     obs = merged_observations(genotype_calls).select("sample_id", "variant_key", "genotype")
     s = cohort_samples.select(F.col("sample").alias("sample_id"), "super_pop")
     g = (obs.join(s, "sample_id")
-         .withColumn("__dosage", genotype_dosage()).withColumn("__called", called_alleles()))
-    has = F.col("__dosage").isNotNull()
+         .withColumn("__dosage", genotype_dosage()).withColumn("__called", called_alleles())
+         .filter(F.col("__dosage").isNotNull()))
     out = g.groupBy("variant_key", "super_pop").agg(
-        F.count_if(has).alias("n_samples"),
+        F.count(F.lit(1)).alias("n_samples"),
         F.sum("__dosage").cast("bigint").alias("alt_allele_total"),
-        F.sum(F.when(has, F.col("__called"))).cast("bigint").alias("called_allele_total"),
-        F.count_if(~has).alias("__dropped"))
-    if missing_as_ref:
-        # One row per super population with sequenced samples: a handful of codes.
-        sequenced = (obs.select("sample_id").distinct().join(s, "sample_id")
-                     .groupBy("super_pop").agg(F.count(F.lit(1)).alias("__sequenced")))
-        n = F.col("__sequenced") - F.col("__dropped")
-        out = (out.join(F.broadcast(sequenced), "super_pop")
-               .withColumn("called_allele_total",
-                           (F.col("called_allele_total") + 2 * (n - F.col("n_samples"))).cast("bigint"))
-               .withColumn("n_samples", n.cast("bigint")))
-    out = out.filter(F.col("n_samples") > 0).select(
-        "variant_key", "super_pop", "n_samples", "alt_allele_total", "called_allele_total")
+        F.sum("__called").cast("bigint").alias("called_allele_total"))
     return out.withColumn("allele_frequency", ratio("alt_allele_total", "called_allele_total"))
 
 
@@ -400,35 +385,52 @@ def annotated_carriers(fact: DataFrame, variants: DataFrame, current_dim: DataFr
 
 # Panel selection -----------------------------------------------------------------------
 
-def panel_candidates(genotype_calls: DataFrame, min_depth: int = PANEL_MIN_DEPTH) -> DataFrame:
-    c = genotype_calls.filter(
-        F.col("genotype").isin(*HET_GENOTYPES) & (F.col("filter_status") == "PASS")
-        & (F.col("variant_type") == "SNV") & (F.col("read_depth") >= min_depth))
-    return c.select("sample_id", variant_key().alias("variant_key"), "chromosome",
-                    F.col("position").cast("bigint").alias("position")).distinct()
+def is_panel_candidate(min_depth: int = PANEL_MIN_DEPTH) -> F.Column:
+    return (F.col("genotype").isin(*HET_GENOTYPES) & (F.col("filter_status") == "PASS")
+            & (F.col("variant_type") == "SNV") & (F.col("read_depth") >= min_depth))
+
+
+def genome_places(genotype_calls: DataFrame, wanted: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Where each chromosome starts on the genome, and each sample's first and last ``wanted`` call there.
+
+    Chromosomes lie end to end in ``CHROMOSOME_ORDER``, then others by name, each as long as
+    its largest position in the calls.
+    """
+    at = F.col("position").cast("bigint")
+    spans = written_out(genotype_calls.groupBy("sample_id", "chromosome").agg(
+        F.max(at).alias("length"), F.min(F.when(wanted, at)).alias("first"),
+        F.max(F.when(wanted, at)).alias("last")), "spans")
+    number = F.array_position(F.array(*[F.lit(c) for c in CHROMOSOME_ORDER]), F.col("chromosome"))
+    # One row for each chromosome, however many calls there are.
+    before = Window.orderBy(number == 0, number, "chromosome").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written_out(spans.groupBy("chromosome").agg(F.max("length").alias("length")).select(
+        "chromosome", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("start")), "starts")
+    bounds = written_out(spans.where("first is not null").join(starts, "chromosome").groupBy("sample_id").agg(
+        F.min(F.col("start") + F.col("first")).alias("lo"), F.max(F.col("start") + F.col("last")).alias("hi")), "bounds")
+    return starts, bounds
 
 
 def select_panel(genotype_calls: DataFrame, n: int = PANEL_SIZE, seed: int = DEFAULT_SEED,
                  min_depth: int = PANEL_MIN_DEPTH) -> DataFrame:
-    """Up to ``n`` heterozygous PASS SNVs per sample spread over ``n`` position bins.
+    """Up to ``n`` heterozygous PASS SNVs per sample, spread over ``n`` equal parts of the genome.
 
-    Candidates are ranked inside each (sample, bin) by a seeded hash; ordering by
-    (rank in bin, hash) takes one per bin before any bin gives a second. Both
-    rankings are row_number limits, which Spark runs as partial top-k before the
-    shuffle, so a sample with a huge candidate set never sorts more than
-    ``n`` rows per bin in one task.
+    A sample's parts reach from its first to its last candidate. Candidates are ranked
+    inside each (sample, part) by a seeded hash; ordering by (rank in part, hash)
+    takes one per part before any part gives a second. Spark runs each ranking as a
+    partial top-k before the shuffle, so of a sample with a huge number of candidates
+    only the best of each part move. Repeated calls share a rank and count once.
     """
-    cand = panel_candidates(genotype_calls, min_depth)
-    bounds = cand.groupBy("sample_id").agg(F.min("position").alias("__lo"),
-                                           F.max("position").alias("__hi"))
-    h = seeded_hash(seed, "sample_id", "variant_key")
-    c = (cand.join(bounds, "sample_id")
-         .withColumn("__bin", right_closed_bin("position", "__lo", "__hi", n))
-         .withColumn("__h", h))
-    in_bin = latest_n(c, ["sample_id", "__bin"], [F.col("__h"), F.col("variant_key")], n,
-                      rank_col="__rank_in_bin")
-    picked = latest_n(in_bin, ["sample_id"],
-                      [F.col("__rank_in_bin"), F.col("__h"), F.col("variant_key")], n)
+    wanted = is_panel_candidate(min_depth)
+    starts, bounds = genome_places(genotype_calls, wanted)
+    place = F.col("position") + F.col("start")
+    c = (genotype_calls.where(wanted).join(starts, "chromosome").join(bounds, "sample_id")
+         .select("sample_id", variant_key().alias("variant_key"), "chromosome",
+                 F.col("position").cast("bigint").alias("position"),
+                 right_closed_bin(place, "lo", "hi", n).alias("__part"))
+         .withColumn("__h", seeded_hash(seed, "sample_id", "variant_key")))
+    rank = F.dense_rank().over(Window.partitionBy("sample_id", "__part").orderBy("__h", "variant_key"))
+    in_part = c.withColumn("__rank", rank).where(F.col("__rank") <= n).distinct()
+    picked = latest_n(in_part, ["sample_id"], [F.col("__rank"), F.col("__h"), F.col("variant_key")], n)
     indexed = latest_n(picked, ["sample_id"],
                        [F.col("chromosome"), F.col("position"), F.col("variant_key")], n,
                        rank_col="__idx")
@@ -438,13 +440,13 @@ def select_panel(genotype_calls: DataFrame, n: int = PANEL_SIZE, seed: int = DEF
 
 
 def position_bins(genotype_calls: DataFrame, n: int = PANEL_SIZE) -> DataFrame:
-    pts = genotype_calls.select("sample_id", "chromosome",
-                                F.col("position").cast("bigint").alias("position")).distinct()
-    bounds = pts.groupBy("sample_id", "chromosome").agg(F.min("position").alias("__lo"),
-                                                        F.max("position").alias("__hi"))
-    return (pts.join(bounds, ["sample_id", "chromosome"])
-            .select("sample_id", "chromosome", "position",
-                    right_closed_bin("position", "__lo", "__hi", n).alias("bin")))
+    """Equal-width bins between the first and last call of each sample and chromosome."""
+    at = F.col("position").cast("bigint")
+    bounds = written_out(genotype_calls.groupBy("sample_id", "chromosome").agg(
+        F.min(at).alias("lo"), F.max(at).alias("hi")), "bounds")
+    return (genotype_calls.join(bounds, ["sample_id", "chromosome"])
+            .select("sample_id", "chromosome", at.alias("position"),
+                    right_closed_bin("position", "lo", "hi", n).alias("bin")).distinct())
 
 
 # Call-table profiling -------------------------------------------------------------------

@@ -16,6 +16,8 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_lake.session import new_run_dir
+
 T = TypeVar("T")
 
 # How many independent writes one build step submits at once.
@@ -83,6 +85,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
+def written_out(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once to a fresh working folder and read back.
+
+    Spark then knows their size before it plans a join: a small table is broadcast
+    without shuffling the large side first, one above the threshold never is.
+    """
+    path = f"{new_run_dir(df.sparkSession, 'working')}/{name}"
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, *partition_by: str, mode: str = "overwrite") -> None:
     """One folder per value of the keys; with overwrite, only the values present are replaced.
 

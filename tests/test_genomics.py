@@ -138,18 +138,44 @@ def test_region_slice_publish_has_a_row_floor(spark, scratch):
     assert not os.path.exists(f"{scratch}/chr2") and not os.path.exists(f"{scratch}/part")
 
 
+def test_panel_parts_reach_over_all_chromosomes(spark):
+    """Two picks: the genome is cut between the chromosomes, so each gives one; the unnamed contig lies last."""
+    row = lambda contig, position: ("S1", contig, position, "A", "G", "SNV", "0/1", "PASS", 30)
+    data = [row("chr2", i) for i in range(1, 60)] + [row("chr10", i) for i in range(1, 60)] + [row("chr2", 100), row("chr10", 100)]
+    got = rows(select_panel(spark.createDataFrame(data + data, CALLS), n=2), "chromosome", "variant_index")
+    assert got == [("chr10", 0), ("chr2", 1)]
+    three = data + [row("KI27", 1), row("KI27", 100)]
+    got = rows(select_panel(spark.createDataFrame(three, CALLS), n=3), "chromosome")
+    assert got == [("KI27",), ("chr10",), ("chr2",)]
+
+
+def test_hot_samples_are_binned_without_moving_their_calls(spark, data_dir):
+    """The bounds are broadcast while the call table is above the threshold: no sort-merge join."""
+    from cohort_lake.plans.genomics import position_bins
+    from cohort_lake.session import setting
+    calls = spark.read.parquet(f"{data_dir}/sf0.01/genotype_calls.parquet")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20000"):
+        for df in (select_panel(calls), position_bins(calls)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_select_panel_properties_on_the_test_calls(spark, data_dir):
     """Brute force over sf0.01: count, candidacy, bin spread and index order per sample."""
     import math
     from collections import defaultdict
     calls = spark.read.parquet(f"{data_dir}/sf0.01/genotype_calls.parquet")
     picked = select_panel(calls).collect()
-    cand = defaultdict(dict)
+    cand, length = defaultdict(dict), defaultdict(int)
     for r in calls.collect():
+        length[r.chromosome] = max(length[r.chromosome], r.position)
         if (r.genotype in ("0/1", "0|1", "1/0", "1|0") and r.filter_status == "PASS"
                 and r.variant_type == "SNV" and r.read_depth is not None and r.read_depth >= 20):
             key = f"{r.chromosome}_{r.position}_{r.ref_allele}_{r.alt_allele}"
             cand[r.sample_id][key] = (r.chromosome, r.position)
+    order, start, end = [f"chr{i}" for i in range(1, 23)] + ["chrX"], {}, 0
+    for c in sorted(length, key=lambda c: (order.index(c) if c in order else len(order), c)):
+        start[c], end = end, end + length[c]
     by_sample = defaultdict(list)
     for r in picked:
         by_sample[r.sample_id].append(r)
@@ -158,20 +184,20 @@ def test_select_panel_properties_on_the_test_calls(spark, data_dir):
         c = cand[s]
         assert len(rows_) == min(len(c), 16) == len({r.variant_key for r in rows_})
         assert all(r.variant_key in c for r in rows_)
-        lo = min(p for _, p in c.values())
-        hi = max(p for _, p in c.values())
+        lo = min(start[chrom] + p for chrom, p in c.values())
+        hi = max(start[chrom] + p for chrom, p in c.values())
         w = (hi - lo) / 16
 
         def bin_of(p):
             return 0 if hi == lo else max(math.ceil((p - lo) / w), 1) - 1
-        have = {bin_of(p) for _, p in c.values()}
+        have = {bin_of(start[chrom] + p) for chrom, p in c.values()}
         got = defaultdict(int)
         for r in rows_:
-            got[bin_of(r.position)] += 1
+            got[bin_of(start[r.chromosome] + r.position)] += 1
         if max(got.values()) > 1:
             assert set(got) == have
-        order = sorted(rows_, key=lambda r: (r.chromosome, r.position, r.variant_key))
-        assert [r.variant_index for r in order] == list(range(len(rows_)))
+        in_order = sorted(rows_, key=lambda r: (r.chromosome, r.position, r.variant_key))
+        assert [r.variant_index for r in in_order] == list(range(len(rows_)))
 
 
 def test_exact_pathogenic_terms_and_blank_fields(spark):
@@ -197,6 +223,7 @@ def test_exact_pathogenic_terms_and_blank_fields(spark):
 
 def test_frequency_denominator_with_missing_as_reference(spark):
     import datetime as dt
+    from cohort_lake.plans.cohort_variants import allele_frequency_missing_as_ref
     from cohort_lake.plans.genomics import allele_frequency_all_variants
     schema = ("sample_id string, chromosome string, position bigint, ref_allele string, "
               "alt_allele string, genotype string, read_depth int, variant_allele_count int, "
@@ -213,9 +240,10 @@ def test_frequency_denominator_with_missing_as_reference(spark):
     plain = rows(allele_frequency_all_variants(calls, sheet), *cols)
     assert plain == [("chr1_1_A_G", "AFR", 1, 1, 2), ("chr1_1_A_G", "EUR", 2, 3, 4),
                      ("chr1_2_A_G", "EUR", 1, 1, 2)]
-    ref = rows(allele_frequency_all_variants(calls, sheet, missing_as_ref=True), *cols)
-    assert ref == [("chr1_1_A_G", "AFR", 1, 1, 2), ("chr1_1_A_G", "EUR", 2, 3, 4),
-                   ("chr1_2_A_G", "EUR", 3, 1, 6)]
+    ref = rows(allele_frequency_missing_as_ref(calls, sheet), *cols)
+    assert ref == [("chr1_1_A_G", "AFR", 1, 1, 2), ("chr1_1_A_G", "EUR", 3, 3, 4),
+                   ("chr1_2_A_G", "AFR", 1, 0, 2), ("chr1_2_A_G", "EUR", 3, 1, 6)]
+    assert allele_frequency_missing_as_ref(calls.limit(0), sheet).count() == 0
 
 
 def test_sample_quality_report(spark):
