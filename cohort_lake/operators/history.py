@@ -1,23 +1,26 @@
 """Type-2 history (slowly changing dimension) over successive extracts.
 
-Two forms give the same history:
+Three forms give the same history:
 
 * ``scd2_history`` builds it from every extract at once with one shuffle on the
   business key and a window over that key's extracts (no driver loop);
 * ``scd2_apply`` folds one new extract into an existing history, the way a
   scheduled load would, with a single full-outer join of open versions against
-  the extract.
+  the extract;
+* ``HistoryTable`` keeps a stored history up to date: new extracts meet the open
+  versions only, and files with closed versions are never read or written again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_lake.functions.columns import surrogate_key, utc_text
 from cohort_lake.operators.relational import null_safe_differs
+from cohort_lake.sources.sinks import FolderTable, written_out
 
 OPEN_END = "9999-12-31 00:00:00"
 
@@ -85,6 +88,47 @@ def scd2_apply(history: DataFrame | None, extract: DataFrame, key: str,
             .unionByName(closing.select(*cols)).unionByName(opening.select(*cols)))
 
 
+class HistoryTable(FolderTable):
+    """A stored type-2 history with its open and its closed versions in files of their own.
+
+    The table notes which extracts it holds. An extract that is older than the latest of
+    those would change closed versions, so it makes :meth:`update` build the history anew.
+    """
+
+    OPEN, CLOSED = 0, 1
+
+    def __init__(self, spark: SparkSession, root: str, key: str, check_cols: Sequence[str]):
+        super().__init__(spark, root, key, buckets=2)
+        self.check_cols = list(check_cols)
+
+    def bucket(self) -> Column:
+        return F.when(F.col("valid_to").isNull(), self.OPEN).otherwise(self.CLOSED)
+
+    def update(self, extracts: DataFrame, *, ts_col: str = "ingested_at", extract_col: str = "load_id") -> int:
+        """Bring the history up to all of ``extracts``; returns how many of them were new."""
+        listed = written_out(extracts.groupBy(extract_col, ts_col).agg(F.count(F.lit(1)).alias("n_rows")), "extracts")
+        known, fresh = self.notes(), listed
+        if known is not None:
+            same = listed[extract_col].eqNullSafe(known[extract_col]) & listed[ts_col].eqNullSafe(known[ts_col]) & (listed["n_rows"] == known["n_rows"])
+            fresh = listed.join(known, same, "left_anti")
+        found = fresh.agg(F.count(F.lit(1)), F.min(ts_col)).first()
+        if not found[0]:
+            return 0
+        last = None if known is None else known.agg(F.max(ts_col)).first()[0]
+        if last is None or found[1] is None or found[1] <= last:
+            self.commit(scd2_history(extracts, self.column, self.check_cols, ts_col=ts_col, extract_col=extract_col),
+                        [self.OPEN, self.CLOSED], listed)
+            return found[0]
+        # An open version stands for the extract that opened it: later ones are compared with it.
+        current = self.read(only=[self.OPEN])
+        standing = current.withColumnRenamed("valid_from", ts_col).drop("valid_to")
+        new = extracts.where(F.col(ts_col) > F.lit(last)).drop(extract_col)
+        versions = scd2_history(standing.unionByName(new, allowMissingColumns=True), self.column, self.check_cols,
+                                ts_col=ts_col, extract_col=extract_col)
+        self.commit(versions, [self.OPEN], listed)
+        return found[0]
+
+
 def scd2_dimension(history: DataFrame, key: str, sk_name: str) -> DataFrame:
     """Presentation of a history: surrogate key, effective dates, current flag."""
     rest = [c for c in history.columns if c not in (key, "valid_from", "valid_to")]

@@ -4,9 +4,10 @@ The dependency order is plain Python; each layer is a set of DataFrame
 functions and every published table is written once as Parquet and read back
 by the layers above it, which cuts lineage at the layer boundary (the
 ``int_*`` and ``dim_*`` tables are read by several models). The two
-incremental facts share the files of their versions: the observation fact
-rewrites the sample buckets in which a load has changed, the test fact adds
-files with new tests. A second build over the same bronze data writes neither.
+incremental facts and the patient history share the files of their versions: the
+observation fact rewrites the sample buckets in which a load has changed, the test
+fact adds files with new tests, and new extracts meet only the open versions of the
+history. A second build over the same bronze data writes none of them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_lake.operators.history import scd2_dimension
+from cohort_lake.operators.history import HistoryTable, scd2_dimension
 from cohort_lake.operators.incremental import append_unseen, current_rows, merge_loads, withdraw_load
 from cohort_lake.operators.relational import latest_by, lookup_key
 from cohort_lake.plans import clinical as C
@@ -26,8 +27,7 @@ from cohort_lake.plans.staging import current_patients, stg_detections, stg_even
 from cohort_lake.session import new_run_dir
 from cohort_lake.sources.audit import exclude_failed_loads
 from cohort_lake.sources.bronze import Bronze
-from cohort_lake.sources.sinks import (DEFAULT_WRITE_THREADS, FolderTable, VersionedTable, run_together,
-                                      write_parquet)
+from cohort_lake.sources.sinks import DEFAULT_WRITE_THREADS, FolderTable, run_together, write_parquet
 
 OBSERVATION_KEYS = ("germline_sample_id", "variant_key")
 TEST_BUCKETS = 16
@@ -99,10 +99,10 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
     tests = stg_tests(b.mrd_tests)
     events = stg_events(b.clinical_events)
     detections = stg_detections(b.mrd_detections)
-    history = VersionedTable(spark, f"{out}/snap_dim_patient")
+    history = HistoryTable(spark, f"{out}/snap_dim_patient", "patient_id", C.DEFAULT_CHECK_COLUMNS)
 
     def write_history() -> None:
-        history.write(C.patient_history(b.patients))
+        history.update(C.patient_extracts(b.patients))
         published["snap_dim_patient"] = history.read()
 
     def run_checks_step() -> None:

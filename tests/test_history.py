@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cohort_lake.operators.history import scd2_apply, scd2_dimension, scd2_history
+from cohort_lake.operators.history import HistoryTable, scd2_apply, scd2_dimension, scd2_history
 from tests.conftest import rows
 
 SCHEMA = "patient_id string, stage string, arm string, consent boolean, ingested_at timestamp, load_id string"
@@ -83,3 +83,41 @@ def test_surrogate_keys_do_not_follow_the_session_time_zone(spark):
         with setting(spark, "spark.sql.session.timeZone", zone):
             keys.add(scd2_dimension(history, "id", "sk").first()["sk"])
     assert keys == {hashlib.md5(b"p_2023-11-14 22:13:20").hexdigest()}
+
+
+def test_stored_history_keeps_closed_versions_untouched(spark, scratch):
+    """Extract by extract, two at once, again, and one that arrives late: always the history of all extracts."""
+    check, extracts = ["stage", "arm"], [spark.createDataFrame(e, SCHEMA) for e in EXTRACTS]
+
+    def upto(*numbers):
+        out = extracts[numbers[0]]
+        for n in numbers[1:]:
+            out = out.union(extracts[n])
+        return out
+
+    def closed_folders(table):
+        return {path for bucket, path in table.folders() if bucket == table.CLOSED}
+
+    def same(table, held):
+        want = scd2_history(held, "patient_id", check)
+        assert rows(table.read(), *want.columns) == rows(want)
+
+    table = HistoryTable(spark, f"{scratch}/by_one", "patient_id", check)
+    assert table.update(upto(0)) == 1
+    assert table.update(upto(0, 1)) == 1
+    same(table, upto(0, 1))
+    before = closed_folders(table)
+    assert before and table.update(upto(0, 1, 2)) == 1
+    same(table, upto(0, 1, 2))
+    assert before < closed_folders(table)
+    assert table.update(upto(0, 1, 2)) == 0
+
+    late = HistoryTable(spark, f"{scratch}/late", "patient_id", check)
+    assert late.update(upto(0, 2)) == 2
+    assert late.update(upto(0, 1, 2)) == 1
+    same(late, upto(0, 1, 2))
+
+    at_once = HistoryTable(spark, f"{scratch}/at_once", "patient_id", check)
+    at_once.update(upto(0))
+    assert at_once.update(upto(0, 1, 2)) == 2
+    same(at_once, upto(0, 1, 2))
