@@ -9,15 +9,20 @@ and rewrites only the buckets in which a load has changed; a load can therefore
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from cohort_lake.operators.relational import latest_by
 from cohort_lake.session import new_run_dir
-from cohort_lake.sources.sinks import FolderTable, write_parquet
+from cohort_lake.sources.sinks import FolderTable, write_parquet, written_out
 
+# Relative difference below which two numbers count as the same.
+ROUNDING = 1e-9
 LOAD = "load_id"
 CURRENT = "is_current"
 LEDGER = "load_id string, bucket int, n_rows bigint, last_ingested timestamp, batch bigint"
@@ -117,6 +122,47 @@ def merge_batch_once(table: FolderTable, rows: DataFrame, batch: int, keys: Sequ
     return rebuild(table, rows, None, buckets, ledger, keys, order)
 
 
+def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], unique: bool = True) -> DataFrame:
+    """The keys whose rows differ between two states of a table, and how: added, changed or removed.
+
+    Nulls equal nulls, and numbers that differ by rounding only are the same. Where several rows
+    may share a key (``unique=False``), they are compared one by one, in the order of their values.
+    """
+    values = [field for field in after.schema if field.name not in keys]
+    if not unique:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[field.name for field in values]))
+        before, after = before.withColumn("place", place), after.withColumn("place", place)
+        keys = [*keys, "place"]
+
+    def differs(name: str, kind: DataType) -> Column:
+        a, b = F.col(f"old.{name}"), F.col(f"new.{name}")
+        if not isinstance(kind, (DoubleType, FloatType)):
+            return ~a.eqNullSafe(b)
+        near = F.abs(a - b) < ROUNDING * F.greatest(F.abs(a), F.abs(b))
+        return ~(a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct(F.lit(True).alias("is_there"), *[field.name for field in values]).alias(name))
+
+    changed = reduce(lambda found, field: found | differs(field.name, field.dataType), values, F.lit(False))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(changed, "changed")
+    return packed(before, "old").join(packed(after, "new"), list(keys), "full_outer").select(*keys, change.alias("change")).where("change is not null")
+
+
+def replace_changed(table: FolderTable, rows: DataFrame, keys: Sequence[str], unique: bool = True) -> dict[str, int]:
+    """Make a stored table equal to ``rows``, writing only buckets with differences; counts them by kind."""
+    held = table.read()
+    held = rows.limit(0) if held is None else held
+    changes = written_out(row_changes(held, rows, keys, unique).groupBy("change", table.bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n")), "changes").collect()
+    buckets = sorted({row["bucket"] for row in changes})
+    if buckets:
+        table.commit(rows.where(table.bucket().isin(buckets)), buckets)
+    counts = Counter()
+    for row in changes:
+        counts[row["change"]] += row["n"]
+    return counts
+
+
 def append_unseen(table: FolderTable, batch: DataFrame, key: str) -> int:
     """Add the rows whose ``key`` the table lacks, as new files only; returns their number."""
     held = table.read()

@@ -10,6 +10,7 @@ check.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,9 +94,19 @@ BUILT_KEYS: Mapping[str, str] = {
     "dim_variant": "variant_sk",
     "fct_variant_observation": "observation_sk",
     "fct_mrd_test": "test_sk",
-    "mart_patient_timeline": "patient_sk",
+    "patient_timeline": "patient_sk",
+    "int_patients_panel": "patient_id",
+    "int_tests_with_panel": "test_id",
 }
 
+# Further columns of built tables that must be present.
+BUILT_REQUIRED: Sequence[tuple[str, str]] = (
+    ("dim_patient", "is_current"),
+    ("dim_variant", "variant_key"),
+    ("int_variants_annotated", "variant_key"),
+    ("cohort_extract", "patient_sk_masked"),
+)
+
 # Keys in built facts and the dimension that must hold them.
 BUILT_REFERENCES: Sequence[tuple[str, str, str]] = (
     ("fct_variant_observation", "patient_sk", "dim_patient"),
@@ -103,6 +114,15 @@ BUILT_REFERENCES: Sequence[tuple[str, str, str]] = (
     ("fct_mrd_test", "patient_sk", "dim_patient"),
 )
 
+# Inclusive ranges and accepted values of columns in built tables.
+BUILT_RANGES: Sequence[tuple[str, str, int, int]] = (
+    ("int_patients_panel", "panel_variant_count", 12, 20),
+    ("int_tests_with_panel", "variants_detected_count", 0, 16),
+)
+BUILT_VALUES: Sequence[tuple[str, str, Sequence[str]]] = (
+    ("int_variants_annotated", "variant_type", ("SNV", "INSERTION", "DELETION", "MNP", "OTHER")),
+)
+
 PANEL_SIZE = 16
 
 
@@ -220,29 +240,37 @@ def dq_panel_size(b: Bronze, n: int = PANEL_SIZE) -> DataFrame:
             .filter(F.col("n_variants") != n))
 
 
-def check_built_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``check_name``, ``violations`` and ``status`` of every key and reference of built tables.
+def failing_built_rows(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of built tables that break each rule; for unique keys, the keys that occur more than once.
 
-    A key's violations are the rows in which it is null or shared with another row; a
-    reference's are the rows whose key the dimension lacks. Null references are allowed.
+    Nulls break only the rules that a column must be present.
     """
-    rows = F.col("n_rows")
-
-    def counted(table: str, key: str) -> DataFrame:
-        return tables[table].groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n_rows"))
-
-    found = {f"unique:{table}.{key}": counted(table, key).filter(F.col("key").isNull() | (rows > 1))
-             for table, key in BUILT_KEYS.items()}
+    found = {f"not_null:{table}.{column}": tables[table].where(F.col(column).isNull())
+             for table, column in (*BUILT_KEYS.items(), *BUILT_REQUIRED)}
+    for table, key in BUILT_KEYS.items():
+        found[f"unique:{table}.{key}"] = tables[table].where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
     for table, key, dimension in BUILT_REFERENCES:
-        known = tables[dimension].select(F.col(key).alias("key"))
-        found[relationship_name(table, key, dimension, key)] = counted(table, key).filter(
-            F.col("key").isNotNull()).join(known, "key", "left_anti")
-    out = None
-    for name, bad in found.items():
-        part = bad.agg(F.coalesce(F.sum(rows), F.lit(0)).alias("violations")).select(
-            F.lit(name).alias("check_name"), "violations")
-        out = part if out is None else out.unionByName(part)
-    return out.withColumn("status", _status())
+        found[f"relationships:{table}.{key}"] = tables[table].where(F.col(key).isNotNull()).join(
+            tables[dimension].select(key), key, "left_anti")
+    for table, column, low, high in BUILT_RANGES:
+        found[f"accepted_range:{table}.{column}"] = tables[table].where(~F.col(column).between(low, high))
+    for table, column, values in BUILT_VALUES:
+        found[f"accepted_values:{table}.{column}"] = tables[table].where(~F.col(column).isin(*values))
+    return found
+
+
+def check_built_tables(tables: Mapping[str, DataFrame], store: str) -> DataFrame:
+    """``check_name``, ``violations`` and ``status`` of every rule for built tables; failing rows go to ``store``."""
+    found = failing_built_rows(tables)
+    rows = reduce(DataFrame.union, [bad.select(F.lit(name).alias("check_name"), F.to_json(F.struct("*")).alias("row"))
+                                    for name, bad in found.items()])
+    write_parquet(rows, store)
+    spark = rows.sparkSession
+    names = spark.createDataFrame([(name,) for name in found], "check_name string")
+    counts = spark.read.parquet(store).groupBy("check_name").agg(F.count(F.lit(1)).alias("n"))
+    return names.join(counts, "check_name", "left").select(
+        "check_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")).withColumn("status", _status())
 
 
 SINGULAR_CHECKS = {

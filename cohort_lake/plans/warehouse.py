@@ -171,7 +171,8 @@ def build_warehouse(spark: SparkSession, bronze_root: str, out_root: str,
                                                             populations)),
     ], threads)
     if run_checks:
-        publish("dq_built_tables", check_built_tables(published))
+        tables = {name.removeprefix("mart_"): table for name, table in published.items()}
+        publish("dq_built_tables", check_built_tables(tables, f"{out}/dq_built_failures"))
 
     parts = [table.agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(name).alias("table_name"), "n_rows") for name, table in published.items()]
@@ -186,7 +187,7 @@ def full_warehouse_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def built_table_checks_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then report whether its keys are unique and its references hold."""
+    """Build the warehouse, then report whether its keys, references, ranges and codes hold."""
     out = new_run_dir(spark, "warehouse")
     build_warehouse(spark, root, out)
     return spark.read.parquet(f"{out}/dq_built_tables")
