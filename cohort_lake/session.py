@@ -32,26 +32,31 @@ DEFAULT_CONF = {
 # is small next to the work, small enough that a partition's sort or hash table fits in
 # an executor core's share of memory without heavy spilling.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# A shuffle has a block for each pair of tasks on its two sides, so their number is bounded
+# and partitions of very large inputs get larger (2 GB at 100 TB), which tasks sort by spilling.
+MAX_PARTITIONS = 51_200
 
 
 def partitioning_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES,
                       min_partitions: int = 8) -> dict[str, str]:
     """Scan and shuffle sizing for a job reading about ``input_bytes`` of Parquet.
 
-    Scan splits and AQE's advisory shuffle size are set to ``target_bytes``. The
+    Scan splits and AQE's advisory shuffle size are set to ``target_bytes``, or to more
+    where that would make over ``MAX_PARTITIONS`` partitions. The
     initial shuffle partition count is sized for the whole input (decompressed
     shuffles are usually larger than the compressed scan), and AQE coalesces the
     partitions that turn out small and splits skewed ones, so one setting holds from
     a test run to a 100 TB run. Pass the result as ``conf`` to :func:`build_session`.
     """
-    partitions = max(min_partitions, -(-int(input_bytes) // int(target_bytes)))
-    size = str(int(target_bytes))
+    target_bytes = max(int(target_bytes), -(-int(input_bytes) // MAX_PARTITIONS))
+    partitions = max(min_partitions, -(-int(input_bytes) // target_bytes))
+    size = str(target_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": size,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * int(target_bytes)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
     }
 
 
