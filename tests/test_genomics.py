@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cohort_lake.functions.columns import (allele_aware_called, allele_aware_dosage,
                                            classify_variant, right_closed_bin)
-from cohort_lake.plans.genomics import (parse_region, sample_quality_report, seeded_sample_subset,
-                                        select_panel, slice_region, variants_in_gene_lists)
+from cohort_lake.plans.genomics import (annotated_rows, best_annotated, dim_variant, parse_region,
+                                        sample_quality_report, seeded_sample_subset, select_panel, slice_region,
+                                        variants_in_gene_lists)
 from tests.conftest import rows
 
 CALLS = ("sample_id string, chromosome string, position bigint, ref_allele string, alt_allele string, "
@@ -265,3 +266,20 @@ def test_variants_in_gene_lists(spark):
     lists = spark.createDataFrame([("x", "AAA"), ("x", "AAA"), ("x", None), ("y", "bbb"), ("z", "BBB")], "list_name string, gene_symbol string")
     got = rows(variants_in_gene_lists(calls, genes, notes, lists), "list_name", "position", "ensembl_id", "rsid")
     assert got == [("x", 15, "E1", "rs1")] * 2 + [("x", 15, "E2", "rs1")] * 2 + [("z", 15, "E3", "rs1")] * 2 + [("z", 500, "E3", None)]
+
+
+def test_variant_dimension_without_all_pairs_of_gene_and_record(spark):
+    """The best row comes from one gene and one record for each variant, however many genes overlap."""
+    genes = spark.createDataFrame(
+        [("chr1", 10, 50, "B", "E1", "x"), ("chr1", 20, 60, "A", "E2", "x"), ("chr1", 20, 60, "A", "E0", None),
+         ("chr1", 30, 30, None, "E3", "x"), ("chr1", 60, 250_000, "C", "E4", "x"), ("chr2", 1, 9, "D", "E5", "x")],
+        "chromosome string, start_position long, end_position long, gene_symbol string, ensembl_id string, biotype string")
+    variants = spark.createDataFrame(
+        [(f"{c}_{p}_A_T", c, p, "A", "T", "SNV") for c in ("chr1", "chr2") for p in (9, 10, 19, 20, 30, 50, 51, 60, 61, 250_000, 250_001)],
+        "variant_key string, chromosome string, position long, ref_allele string, alt_allele string, variant_type string")
+    records = spark.createDataFrame(
+        [("1", 20, "A", "T", "rs2", None, "d", "r"), ("1", 20, "A", "T", "rs1", "Benign", "d", "s"), ("1", 20, "A", "T", "rs3", "Benign", "d", None)],
+        "chromosome string, position long, ref_allele string, alt_allele string, rsid string, clnsig string, clndn string, clnrevstat string")
+    best, pairs = best_annotated(variants, genes, records), annotated_rows(variants, genes, records)
+    assert best.count() == variants.count() < pairs.count()
+    assert rows(dim_variant(best)) == rows(dim_variant(pairs))

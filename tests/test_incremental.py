@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cohort_lake.operators.incremental import (append_unseen, current_rows, merge_batch_once, merge_loads,
+from cohort_lake.operators.incremental import (append_unseen, current_rows, mark_current, merge_batch_once, merge_loads,
                                                withdraw_load)
 from cohort_lake.sources.sinks import FolderTable, publish_guarded
 from tests.conftest import rows
@@ -95,3 +95,17 @@ def test_append_unseen_writes_new_files_only(spark, scratch):
     assert before.items() <= after.items() and len([f for f in after if f not in before and f.endswith(".parquet")]) == 1
     assert table.read().count() == 1001 and rows(table.read().where("v > 1")) == [("new", 3)]
     assert append_unseen(table, late, "k") == 0 and _files(f"{scratch}/tests/folders") == after
+
+
+def test_loads_of_new_samples_rewrite_no_bucket(spark, scratch):
+    """Rows move once, to their buckets, and new samples only add files, also in a bucket with others."""
+    table = FolderTable(spark, f"{scratch}/fact", "s", buckets=1)
+    first = spark.createDataFrame([("a", "v1", 1, "L1", DAYS[0])], SCHEMA)
+    plan = mark_current(table.dealt(first), [table.BUCKET, *KEYS], ORDER)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert merge_loads(table, first, KEYS, ORDER) == 1
+    before = table.folders()
+    assert merge_loads(table, spark.createDataFrame([("b", "v1", 2, "L2", DAYS[1])], SCHEMA), KEYS, ORDER) == 1
+    assert set(before) < set(table.folders()) and rows(current_rows(table), "s", "x") == [("a", 1), ("b", 2)]
+    assert merge_loads(table, spark.createDataFrame([("b", "v1", 3, "L3", DAYS[2])], SCHEMA), KEYS, ORDER) == 1
+    assert not set(before) & set(table.folders()) and rows(current_rows(table), "s", "x") == [("a", 1), ("b", 3)]
