@@ -6,7 +6,7 @@ from datetime import datetime
 
 from cohort_lake.operators.incremental import current_rows
 from cohort_lake.plans import clinical, genomics
-from cohort_lake.plans.warehouse import build_warehouse, merge_call_loads, observation_table
+from cohort_lake.plans.warehouse import build_warehouse, merge_call_loads, merge_in_order, observation_table
 from tests.compare import multiset
 
 
@@ -73,3 +73,12 @@ def test_calls_merge_by_changed_load(spark, scratch):
     again = call(1, "L1", genotype="1/1") | {"ingested_at": datetime(2024, 5, 2)}
     assert merge([again, call(3, "L2", phase_set=7)], ", phase_set long") == 1
     assert held("genotype") == [(1, "1/1"), (3, "0/1")]
+
+
+def test_many_loads_make_few_merges_in_order(spark):
+    """Each merge reads all calls, so their number must not follow that of the loads."""
+    calls = spark.createDataFrame([(f"L{99 - i}", datetime(2024, 5, 1, i // 60, i % 60)) for i in range(90)], "load_id string, ingested_at timestamp")
+    merged = []
+    assert merge_in_order(calls, lambda part: merged.append([r[0] for r in part.orderBy("ingested_at").collect()]) or 1) == 4
+    assert [load for part in merged for load in part] == [f"L{99 - i}" for i in range(90)]
+    assert merge_in_order(calls.limit(0), lambda part: 1) == 0
