@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from cohort_lake.plans.quality import check_built_tables, check_names, run_suite
+from cohort_lake.plans.quality import check_built_tables, check_names, failing_built_rows, run_suite
 
 
 def test_suite_reports_every_check(spark, data_dir, scratch):
@@ -38,3 +38,7 @@ def test_built_tables_report_every_broken_rule(spark, scratch):
                    "accepted_range:int_patients_panel.panel_variant_count": 1}
     kept = {r.row for r in spark.read.parquet(f"{scratch}/failing").where("check_name like 'accepted_range%'").collect()}
     assert kept == {'{"patient_id":"p2","panel_variant_count":21}'}
+    # Only the few failing keys meet the rows, which stay where they are.
+    for name in ("unique:fct_variant_observation.observation_sk",):
+        plan = failing_built_rows(tables)[name]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, name
