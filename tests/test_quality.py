@@ -39,6 +39,6 @@ def test_built_tables_report_every_broken_rule(spark, scratch):
     kept = {r.row for r in spark.read.parquet(f"{scratch}/failing").where("check_name like 'accepted_range%'").collect()}
     assert kept == {'{"patient_id":"p2","panel_variant_count":21}'}
     # Only the few failing keys meet the rows, which stay where they are.
-    for name in ("unique:fct_variant_observation.observation_sk",):
+    for name in ("unique:fct_variant_observation.observation_sk", "relationships:fct_variant_observation.variant_sk"):
         plan = failing_built_rows(tables)[name]._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, name
