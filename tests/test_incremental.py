@@ -109,3 +109,12 @@ def test_loads_of_new_samples_rewrite_no_bucket(spark, scratch):
     assert set(before) < set(table.folders()) and rows(current_rows(table), "s", "x") == [("a", 1), ("b", 2)]
     assert merge_loads(table, spark.createDataFrame([("b", "v1", 3, "L3", DAYS[2])], SCHEMA), KEYS, ORDER) == 1
     assert not set(before) & set(table.folders()) and rows(current_rows(table), "s", "x") == [("a", 1), ("b", 3)]
+
+
+def test_withdrawing_a_load_moves_rows_once(spark, scratch):
+    """Taking a load back leaves samples of one bucket together, and old rows count again."""
+    table = FolderTable(spark, f"{scratch}/fact", "s", buckets=2)
+    loads = [(s, "v1", x, f"L{x}", DAYS[x]) for s in "abcdefgh" for x in (1, 2)]
+    merge_loads(table, spark.createDataFrame(loads, SCHEMA), KEYS, ORDER, derived={"twice": F.col("x") * 2})
+    assert withdraw_load(table, "L2", KEYS, ORDER) == 2
+    assert rows(current_rows(table), "s", "x", "twice") == [(s, 1, 2) for s in "abcdefgh"]
