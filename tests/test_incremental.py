@@ -85,6 +85,15 @@ def test_a_replayed_batch_changes_no_file(spark, scratch):
     assert rows(current_rows(table), "v", "x") == [("v1", 2), ("v2", 1)]
 
 
+def test_a_batch_of_new_samples_rewrites_no_bucket(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/fact", "s", buckets=1)
+    for number, sample in enumerate("abc"):
+        before = table.folders()
+        assert merge_batch_once(table, spark.createDataFrame([(sample, "v1", 1, "L1", DAYS[0])], SCHEMA), number, KEYS, ORDER) == 1
+        assert set(before) < set(table.folders())
+    assert rows(current_rows(table), "s") == [("a",), ("b",), ("c",)]
+
+
 def test_append_unseen_writes_new_files_only(spark, scratch):
     table = FolderTable(spark, f"{scratch}/tests", "k", buckets=4)
     assert append_unseen(table, spark.range(1000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v")), "k") == 1000
