@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cohort_lake.functions.columns import (allele_aware_called, allele_aware_dosage,
                                            classify_variant, right_closed_bin)
-from cohort_lake.plans.genomics import (annotated_rows, best_annotated, dim_variant, parse_region,
+from cohort_lake.plans.genomics import (annotated_rows, best_annotated, dim_variant, merged_observations, parse_region,
                                         sample_quality_report, seeded_sample_subset, select_panel, slice_region,
                                         variants_in_gene_lists)
+from cohort_lake.sources.bronze import Bronze
 from tests.conftest import rows
 
 CALLS = ("sample_id string, chromosome string, position bigint, ref_allele string, alt_allele string, "
@@ -283,3 +284,8 @@ def test_variant_dimension_without_all_pairs_of_gene_and_record(spark):
     best, pairs = best_annotated(variants, genes, records), annotated_rows(variants, genes, records)
     assert best.count() == variants.count() < pairs.count()
     assert rows(dim_variant(best)) == rows(dim_variant(pairs))
+
+
+def test_calls_are_not_sorted_before_they_reach_their_sample(spark, data_dir):
+    plan = merged_observations(Bronze(spark, f"{data_dir}/odd").genotype_calls)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
