@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohort_lake.operators import incremental
 from cohort_lake.operators.incremental import (append_unseen, current_rows, mark_current, merge_batch_once, merge_loads,
-                                               withdraw_load)
+                                               replace_changed, withdraw_load)
 from cohort_lake.sources.sinks import FolderTable, publish_guarded
 from tests.conftest import rows
 
@@ -127,3 +128,10 @@ def test_withdrawing_a_load_moves_rows_once(spark, scratch):
     merge_loads(table, spark.createDataFrame(loads, SCHEMA), KEYS, ORDER, derived={"twice": F.col("x") * 2})
     assert withdraw_load(table, "L2", KEYS, ORDER) == 2
     assert rows(current_rows(table), "s", "x", "twice") == [(s, 1, 2) for s in "abcdefgh"]
+
+
+def test_a_new_table_is_not_compared_with_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "row_changes", None)
+    table = FolderTable(spark, f"{scratch}/new", "k", buckets=4)
+    assert replace_changed(table, spark.range(9).select(F.col("id").cast("string").alias("k")), ["k"]) == {"added": 9}
+    assert table.read().count() == 9
