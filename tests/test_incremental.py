@@ -130,6 +130,29 @@ def test_withdrawing_a_load_moves_rows_once(spark, scratch):
     assert rows(current_rows(table), "s", "x", "twice") == [(s, 1, 2) for s in "abcdefgh"]
 
 
+def test_rows_that_a_withdrawn_load_leaves_alone_do_not_move(spark, scratch, monkeypatch):
+    """Only the load's own rows and replaced ones are shuffled; the best of several replaced rows counts again."""
+    table, moved, dealt = FolderTable(spark, f"{scratch}/fact", "s", buckets=2), [], FolderTable.dealt
+    loads = [(s, f"v{n}", 0, "L0", DAYS[0]) for s in "abcd" for n in range(50)]
+    loads += [("a", "v1", x, f"L{x}", DAYS[x]) for x in (1, 2, 3)] + [("b", "v1", x, f"L{x}", DAYS[x]) for x in (3, 4)] + [("e", None, 3, "L3", DAYS[3])]
+    merge_loads(table, spark.createDataFrame(loads, SCHEMA), KEYS, ORDER)
+    monkeypatch.setattr(FolderTable, "dealt", lambda self, part: moved.append(part.count()) or dealt(self, part))
+    assert withdraw_load(table, "L3", KEYS, ORDER) == len({row[0] for row in spark.createDataFrame(loads, SCHEMA).where("load_id = 'L3'").select(table.bucket()).collect()})
+    # Of a: its row of L3 and three replaced ones; of b: one replaced row, as that of L4 counts; of e: the row itself.
+    assert sum(moved) <= 6
+    held = rows(current_rows(table), "s", "v", "x", "load_id")
+    assert len(held) == 200 and [row for row in held if row[2]] == [("a", "v1", 2, "L2"), ("b", "v1", 4, "L4")]
+    assert table.read().count() == 203 and table.read().where("load_id = 'L3'").count() == 0
+
+
+def test_marking_sorts_rows_once(spark, scratch):
+    table = FolderTable(spark, f"{scratch}/fact", "s", buckets=4)
+    calls = [("a", "v1", 1, "L1", DAYS[0]), ("a", "v1", 2, "L1", DAYS[1]), ("a", "v1", 3, "L2", DAYS[0]), ("a", None, 4, "L1", None)]
+    marked = mark_current(table.dealt(spark.createDataFrame(calls, SCHEMA)), [table.BUCKET, *KEYS], ORDER)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert rows(marked, "x", "is_current") == [(2, True), (3, False), (4, True)]
+
+
 def test_a_new_table_is_not_compared_with_nothing(spark, scratch, monkeypatch):
     monkeypatch.setattr(incremental, "row_changes", None)
     table = FolderTable(spark, f"{scratch}/new", "k", buckets=4)
